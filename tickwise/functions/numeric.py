@@ -112,7 +112,7 @@ def parse_whole(text) -> Column:
 def parse_iso_date(text) -> Column:
     """Parse ``YYYY-MM-DD`` text to a date; NULL when malformed or not a real day."""
     text = col_of(text)
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def strict_double(text, what: str) -> Column:
