@@ -33,7 +33,7 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 def _norm(v):
     """Bring a cell to a comparable form: NaN to None, dates and timestamps to naive UTC."""
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -42,7 +42,7 @@ def _norm(v):
         return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
     if isinstance(v, datetime.date):
         return pd.Timestamp(v)
-    if v is pd.NaT or (isinstance(v, type(pd.NA)) and v is pd.NA):
+    if v is pd.NA:
         return None
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return v.item()

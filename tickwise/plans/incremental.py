@@ -19,6 +19,9 @@ from tickwise.sources import tables
 from tickwise.sources.keyed_table import read_if_exists
 
 BATCH_COLUMN = "batch_start"
+BAR_SCHEMA = ("payload_id bigint, symbol string, date date, open double, high double, low double, "
+              "close double, volume bigint")
+REJECT_SCHEMA = "payload_id bigint, symbol string, reason string"
 
 
 class ResumablePriceIngest:
@@ -67,7 +70,7 @@ class ResumablePriceIngest:
                 break
             batch = payloads.where(self._batch_of() == F.lit(start).cast("timestamp"))
             classified = pl.classify_price_payloads(batch).drop("payload").checkpoint(eager=True)
-            self._write_batch(pl.price_bars(classified), self.bars_path, start)
+            self._write_batch(pl.price_bars(classified).select(*PRICE_INGEST_COLUMNS), self.bars_path, start)
             self._write_batch(pl.payload_rejects(classified, "payload_id", "symbol"), self.rejects_path, start)
             (self.spark.createDataFrame([(start,)], f"{BATCH_COLUMN} timestamp")
              .write.mode("append").parquet(self.progress_path))
@@ -75,10 +78,12 @@ class ResumablePriceIngest:
         return ran
 
     def bars(self) -> DataFrame:
-        return self.spark.read.parquet(self.bars_path).select(*PRICE_INGEST_COLUMNS)
+        return self.spark.read.schema(f"{BAR_SCHEMA}, {BATCH_COLUMN} timestamp").parquet(self.bars_path) \
+            .select(*PRICE_INGEST_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_path).select("payload_id", "symbol", "reason")
+        return self.spark.read.schema(f"{REJECT_SCHEMA}, {BATCH_COLUMN} timestamp").parquet(self.rejects_path) \
+            .select("payload_id", "symbol", "reason")
 
 
 def payload_resume_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:

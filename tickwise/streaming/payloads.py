@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.plans.ingest import PRICE_INGEST_COLUMNS
 from tickwise.session import ensure_checkpoint_dir, work_dir
 from tickwise.sources import payloads as pl
-from tickwise.sources.keyed_table import read_if_exists
 from tickwise.streaming.common import run_available, stream_table, write_batch_partition
 
 BAR_SCHEMA = ("payload_id bigint, symbol string, date date, open double, high double, low double, "
@@ -32,10 +31,14 @@ def stream_payload_ingest(spark: SparkSession, source: DataFrame, root: str) ->
     return f"{root}/bars", f"{root}/rejects"
 
 
+def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a batch-partitioned sink with its explicit schema (empty when nothing was written)."""
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
+
+
 def stream_payload_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bars of price payloads flattened as a stream (rejects in their own sink)."""
     ensure_checkpoint_dir(spark)
     bars, _ = stream_payload_ingest(spark, stream_table(spark, data_dir, "price_payloads"),
                                     work_dir(spark, "stream_payloads"))
-    result = read_if_exists(spark, bars)
-    return spark.createDataFrame([], BAR_SCHEMA) if result is None else result.select(*PRICE_INGEST_COLUMNS)
+    return read_sink(spark, bars, BAR_SCHEMA).select(*PRICE_INGEST_COLUMNS)
