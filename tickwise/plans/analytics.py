@@ -221,57 +221,57 @@ def approx_distinct_symbols_monthly(prices: DataFrame) -> DataFrame:
 
 def daily_market_breadth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trading day: advancers, decliners, unchanged and the mean daily return."""
-    return daily_market_breadth(equities.equity_returns_from(spark, data_dir))
+    return daily_market_breadth(equities.daily_returns_from(spark, data_dir))
 
 
 def top_daily_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trading day: the five biggest gainers and losers."""
-    return top_daily_movers(equities.equity_returns_from(spark, data_dir))
+    return top_daily_movers(equities.daily_returns_from(spark, data_dir))
 
 
 def beta_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: beta and correlation against the broad index."""
-    return beta_to_index(equities.equity_returns_from(spark, data_dir))
+    return beta_to_index(equities.daily_returns_from(spark, data_dir))
 
 
 def rolling_correlation_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: correlation with the index over the last 30 shared dates."""
-    return rolling_correlation_to_index(equities.equity_returns_from(spark, data_dir))
+    return rolling_correlation_to_index(equities.daily_returns_from(spark, data_dir))
 
 
 def max_drawdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: largest percent fall from a running peak, with peak and trough dates."""
-    return max_drawdown(equities.current_bars_from(spark, data_dir))
+    return max_drawdown(equities.current_bars_from(spark, data_dir, ["close"]))
 
 
 def monthly_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and month: first-to-last close return."""
-    return monthly_returns(equities.current_bars_from(spark, data_dir))
+    return monthly_returns(equities.current_bars_from(spark, data_dir, ["close"]))
 
 
 def volume_spikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars with volume at least three times the previous 30 bars' mean."""
-    return volume_spikes(equities.current_bars_from(spark, data_dir))
+    return volume_spikes(equities.current_bars_from(spark, data_dir, ["volume"]))
 
 
 def return_zscore_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars whose return is more than four deviations from the previous 30 returns' mean."""
-    return return_zscore_alerts(equities.equity_returns_from(spark, data_dir))
+    return return_zscore_alerts(equities.daily_returns_from(spark, data_dir))
 
 
 def ewma_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: exponentially weighted volatility with decay 0.94."""
-    return ewma_volatility(equities.equity_returns_from(spark, data_dir))
+    return ewma_volatility(equities.daily_returns_from(spark, data_dir))
 
 
 def approx_return_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: approximate return percentiles (historical value at risk)."""
-    return approx_return_quantiles(equities.equity_returns_from(spark, data_dir))
+    return approx_return_quantiles(equities.daily_returns_from(spark, data_dir))
 
 
 def approx_cross_section_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trading day: approximate median return across symbols."""
-    return approx_cross_section_median(equities.equity_returns_from(spark, data_dir))
+    return approx_cross_section_median(equities.daily_returns_from(spark, data_dir))
 
 
 def approx_distinct_symbols_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:

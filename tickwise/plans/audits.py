@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickwise.functions.numeric import utc_date
 from tickwise.operators.series import ordered
 from tickwise.plans import equities
+from tickwise.plans.equities import TIE_BREAK
 from tickwise.session import work_dir
 from tickwise.schemas import CURRENT_BAR_COLUMNS
 from tickwise.sources import tables
@@ -66,7 +67,7 @@ def bar_restatements(prices: DataFrame) -> DataFrame:
     agg = keyed.groupBy("symbol", "date").agg(
         F.count_distinct(F.struct(*BAR_VALUES)).alias("versions"),
         F.min(F.struct("extracted_at", "extract_id", "close", "volume", "open", "high", "low")).alias("_first"),
-        F.max(F.struct("extracted_at", "extract_id", "open", "high", "low", "close", "volume")).alias("_current"))
+        F.max(F.struct("extracted_at", "extract_id", *TIE_BREAK)).alias("_current"))
     return agg.where(F.col("versions") >= 2).select(
         "symbol", "date",
         F.col("_first.close").alias("first_close"), F.col("_current.close").alias("current_close"),
@@ -187,12 +188,12 @@ def late_extract_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, trading days missing inside its span of current bars."""
-    return trading_gaps(equities.current_bars_from(spark, data_dir))
+    return trading_gaps(equities.current_bars_from(spark, data_dir, []))
 
 
 def listing_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: span, bars, missing trading days and NULL closes."""
-    return listing_spans(equities.current_bars_from(spark, data_dir))
+    return listing_spans(equities.current_bars_from(spark, data_dir, ["close"]))
 
 
 def source_not_null_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,8 @@ ranked AS (
                             close NULLS FIRST, volume NULLS FIRST, open NULLS FIRST, high NULLS FIRST,
                             low NULLS FIRST) AS first_rn,
          row_number() OVER (PARTITION BY symbol, date ORDER BY extracted_at DESC, extract_id DESC,
-                            open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
-                            close DESC NULLS LAST, volume DESC NULLS LAST) AS last_rn
+                            close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST,
+                            high DESC NULLS LAST, low DESC NULLS LAST) AS last_rn
   FROM keyed
 )
 SELECT v.symbol, v.date, f.close AS first_close, c.close AS current_close,

@@ -28,6 +28,12 @@ from tickwise.sources import tables
 
 BAR_KEY = ["symbol", "date"]
 DELIVERY_ORDER = ["extracted_at", "extract_id"]
+#: How two deliveries of one bar with equal stamps but different values are
+#: ordered: by these columns, greatest first.  Every job resolves such ties
+#: the same way, and a job carrying only some bar values carries the prefix
+#: of this order up to the last value it needs, so jobs agree on the values
+#: they share.
+TIE_BREAK = ["close", "volume", "open", "high", "low"]
 
 EQUITY_RETURN_COLUMNS = [
     "symbol", "date", "open", "high", "low", "close", "volume", "previous_close",
@@ -37,14 +43,18 @@ EQUITY_RETURN_COLUMNS = [
 ]
 
 
-def current_bars(prices: DataFrame) -> DataFrame:
+def current_bars(prices: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One bar per (symbol, date) from the latest delivery (greatest extracted_at, then extract_id).
 
     Rows with a NULL symbol or date cannot be placed and are left out; NULL
-    prices and volumes of the chosen row are kept.
+    prices and volumes of the chosen row are kept.  ``columns`` limits the
+    bar values carried through the merge (default: all of them), so a job
+    that needs only closes reads only closes from storage.
     """
-    keyed = prices.select(*CURRENT_BAR_COLUMNS).where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
-    return latest_per_key(keyed, BAR_KEY, DELIVERY_ORDER)
+    wanted = TIE_BREAK if columns is None else TIE_BREAK[:max([TIE_BREAK.index(c) + 1 for c in columns], default=0)]
+    keyed = (prices.select(*[c for c in CURRENT_BAR_COLUMNS if c in BAR_KEY + DELIVERY_ORDER + wanted])
+             .where(F.col("symbol").isNotNull() & F.col("date").isNotNull()))
+    return latest_per_key(keyed, BAR_KEY, DELIVERY_ORDER + wanted)
 
 
 def with_daily_returns(bars: DataFrame, key: str = "symbol", order: str = "date") -> DataFrame:
@@ -132,8 +142,17 @@ def latest_bar_per_symbol(returns: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def current_bars_from(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_bars(tables.equity_prices(spark, data_dir))
+def current_bars_from(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return current_bars(tables.equity_prices(spark, data_dir), columns)
+
+
+def daily_returns_from(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars reduced to closes, with previous close and daily return.
+
+    The reports that read only returns use this path: the merge carries one
+    value column, so the scan reads five of the nine landed columns.
+    """
+    return with_daily_returns(current_bars_from(spark, data_dir, ["close"]))
 
 
 def equity_returns_from(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +166,12 @@ def equity_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol count, mean, worst and best daily return from current bars."""
-    return portfolio_performance(equity_returns_from(spark, data_dir))
+    return portfolio_performance(daily_returns_from(spark, data_dir))
 
 
 def risk_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol count, mean, sample volatility and signed extreme daily returns."""
-    return risk_metrics(equity_returns_from(spark, data_dir))
+    return risk_metrics(daily_returns_from(spark, data_dir))
 
 
 def latest_bar_per_symbol_job(spark: SparkSession, data_dir: str) -> DataFrame:

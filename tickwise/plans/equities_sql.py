@@ -13,8 +13,8 @@ SELECT symbol, date, open, high, low, close, volume, extract_id, extracted_at
 FROM (
   SELECT *, row_number() OVER (
            PARTITION BY symbol, date
-           ORDER BY extracted_at DESC, extract_id DESC, open DESC NULLS LAST, high DESC NULLS LAST,
-                    low DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+           ORDER BY extracted_at DESC, extract_id DESC, close DESC NULLS LAST, volume DESC NULLS LAST,
+                    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST) AS rn
   FROM equity_prices
   WHERE symbol IS NOT NULL AND date IS NOT NULL
 ) WHERE rn = 1

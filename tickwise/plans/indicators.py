@@ -171,5 +171,5 @@ def macro_daily_forward_fill_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def bars_with_macro_asof_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current bar with the headline values known at its close."""
-    return bars_with_macro_asof(equities.current_bars_from(spark, data_dir),
+    return bars_with_macro_asof(equities.current_bars_from(spark, data_dir, ["close"]),
                                 tables.macro_indicators(spark, data_dir))

@@ -135,7 +135,7 @@ def reconcile(payload_bars: DataFrame, current: DataFrame) -> DataFrame:
 def payload_extract_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disagreements between bars delivered in payloads and the current bars table."""
     classified = pl.classify_price_payloads(tables.price_payloads(spark, data_dir))
-    return reconcile(pl.price_bars(classified), equities.current_bars_from(spark, data_dir))
+    return reconcile(pl.price_bars(classified), equities.current_bars_from(spark, data_dir, ["close", "volume"]))
 
 
 def uncatalogued_series_job(spark: SparkSession, data_dir: str) -> DataFrame:

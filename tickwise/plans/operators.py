@@ -116,7 +116,7 @@ def economic_health_signal(spark, data_dir):
 
 def safe_pct_change(spark, data_dir):
     """Unrounded close-to-close percent change; NULL for a zero or missing base."""
-    returns = equities.with_daily_returns(equities.current_bars_from(spark, data_dir))
+    returns = equities.daily_returns_from(spark, data_dir)
     return returns.select("symbol", "date", "close", "previous_close",
                           safe_pct_change(F.col("close"), F.col("previous_close")).alias("pct_change"))
 
@@ -138,7 +138,7 @@ def staging_indicators(spark, data_dir):
 
 def performance_risk_join(spark, data_dir):
     """Portfolio performance with each symbol's volatility from the risk metrics."""
-    returns = equities.equity_returns_from(spark, data_dir)
+    returns = equities.daily_returns_from(spark, data_dir)
     return summary.performance_risk_join(equities.portfolio_performance(returns), equities.risk_metrics(returns))
 
 

@@ -55,7 +55,7 @@ def current_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{work_dir(spark, 'current_bars')}/bars"
     keyed = tables.equity_prices(spark, data_dir).where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
-    keyed_table.upsert_latest(spark, keyed, path, ["symbol", "date"], ["extracted_at", "extract_id"],
+    keyed_table.upsert_latest(spark, keyed, path, equities.BAR_KEY, equities.DELIVERY_ORDER + equities.TIE_BREAK,
                               "bar_month", F.trunc("date", "month"))
     return spark.read.parquet(path).select(*EQUITY_PRICES.fieldNames())
 

@@ -47,5 +47,5 @@ def performance_risk_join(performance: DataFrame, risk: DataFrame) -> DataFrame:
 
 def executive_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per symbol: performance, volatility and the latest headline indicators."""
-    return executive_summary(equities.equity_returns_from(spark, data_dir),
+    return executive_summary(equities.daily_returns_from(spark, data_dir),
                              macro.current_observations_from(spark, data_dir))

@@ -71,4 +71,4 @@ def watchlist_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_pair_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return correlation of every pair of symbols sharing a watchlist."""
     return watchlist_pair_correlations(watchlist_select(tables.watchlists(spark, data_dir)),
-                                       equities.equity_returns_from(spark, data_dir))
+                                       equities.daily_returns_from(spark, data_dir))

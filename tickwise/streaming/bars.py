@@ -12,7 +12,7 @@ from tickwise.sources.keyed_table import read_if_exists, upsert_latest
 from tickwise.streaming.common import run_available, stream_table
 
 BAR_KEY = ["symbol", "date"]
-DELIVERY_ORDER = ["extracted_at", "extract_id"]
+DELIVERY_ORDER = equities.DELIVERY_ORDER + equities.TIE_BREAK
 #: Symbol buckets of the maintained returns table: a micro-batch rewrites only
 #: the buckets of the symbols it touches.
 SYMBOL_BUCKETS = 64
