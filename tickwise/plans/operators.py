@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickwise.functions.numeric import r4, safe_pct_change
+from tickwise.functions import numeric
 from tickwise.plans import equities, macro, summary
 from tickwise.schemas import CURRENT_BAR_COLUMNS
 from tickwise.sources import tables
@@ -118,12 +118,12 @@ def safe_pct_change(spark, data_dir):
     """Unrounded close-to-close percent change; NULL for a zero or missing base."""
     returns = equities.daily_returns_from(spark, data_dir)
     return returns.select("symbol", "date", "close", "previous_close",
-                          safe_pct_change(F.col("close"), F.col("previous_close")).alias("pct_change"))
+                          numeric.safe_pct_change(F.col("close"), F.col("previous_close")).alias("pct_change"))
 
 
 def round_measure(spark, data_dir):
     """The percent change rounded half away from zero to 4 places."""
-    return safe_pct_change(spark, data_dir).withColumn("pct_change_r4", r4(F.col("pct_change")))
+    return safe_pct_change(spark, data_dir).withColumn("pct_change_r4", numeric.r4(F.col("pct_change")))
 
 
 def staging_prices(spark, data_dir):

@@ -35,16 +35,21 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequ
     ensure_checkpoint_dir(spark)
     batch = latest_per_key(updates.withColumn(partition_col, partition_expr), keys, order)
     existing = read_if_exists(spark, path)
-    if existing is not None:
+    if existing is None:
+        # Nothing is read from the target folder, so there is no lineage to cut.
+        merged = batch
+    else:
         # The set of touched partitions is bounded by the partitioning (months,
         # buckets), not by the data, so it is safe to bring to the driver and
         # turn into a static partition filter.
+        batch = batch.persist()
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
         if not touched:
+            batch.unpersist()
             return
         current = existing.where(F.col(partition_col).isin(touched)).select(*batch.columns)
-        batch = latest_per_key(current.unionByName(batch), keys, order)
-    merged = batch.checkpoint(eager=True)
+        merged = latest_per_key(current.unionByName(batch), keys, order).checkpoint(eager=True)
+        batch.unpersist()
     # Rows stay spread by the merge key; sorting each task's rows by the
     # partition column keeps one open file per task and partition.
     (merged.sortWithinPartitions(partition_col).write.mode("overwrite")

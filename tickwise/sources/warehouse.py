@@ -26,14 +26,20 @@ def refresh_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> s
     """Replace the contents of table ``name`` with ``df``; returns the new data folder.
 
     The input is written in full to ``root/name/<new id>`` before the table
-    is switched to it.
+    is switched to it.  When the new input keeps the table's schema the
+    switch is a single ``ALTER TABLE ... SET LOCATION``; a new schema
+    re-creates the table entry over the new folder (the table is external,
+    so no data is removed either way).
     """
     location = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
-    if table_exists(spark, name):
+    written = spark.read.parquet(location).schema
+    if table_exists(spark, name) and spark.table(name).schema == written:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
+        if table_exists(spark, name):
+            spark.sql(f"DROP TABLE {name}")
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return location
 
