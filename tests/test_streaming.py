@@ -67,7 +67,7 @@ def test_macro_latest_stream(spark):
     folder = Landing(data, "macro_indicators", 3).land()
     path = macro_streams.stream_macro_latest(spark, common.stream_table(spark, folder, "macro_indicators", 1),
                                              work_dir(spark, "test_stream_macro"))
-    assert same(spark.read.parquet(path), macro.macro_summary_from(spark, data))
+    assert same(macro_streams.latest_summary(spark, path), macro.macro_summary_from(spark, data))
 
 
 def brute_force_revisions(pdf):

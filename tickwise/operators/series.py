@@ -55,10 +55,21 @@ def rolling_stddev_r4(x: Column, w: WindowSpec, rows: int) -> Column:
 
 
 def recency_rank(keys, order) -> Column:
-    """1 for the newest row of each series."""
+    """1 for the newest row of each series (its own descending sort)."""
     return F.row_number().over(ordered(keys, order, descending=True)).cast("bigint")
 
 
+def recency_rank_within(w: WindowSpec) -> Column:
+    """1 for the newest row of each series, computed in the ascending window ``w``.
+
+    Equal to numbering rows from the newest when the order is unique within a
+    series: the series' row count minus the row's position, plus one.  It
+    shares the ascending window's sort, so no second (descending) sort runs.
+    """
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (F.count(F.lit(1)).over(whole) - F.row_number().over(w) + F.lit(1)).cast("bigint")
+
+
 def latest_n(df: DataFrame, keys, order, n: int, rank_col: str = "recency_rank") -> DataFrame:
     """The ``n`` newest rows per series with their recency rank.
 

@@ -53,11 +53,11 @@ def label_bars(prices: DataFrame) -> DataFrame:
 def split_quarantine(spark: SparkSession, prices: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write usable bars and quarantined rows (with their rule) to two tables under ``out_dir``."""
     labelled_path = f"{out_dir}/labelled"
-    label_bars(prices).write.mode("overwrite").parquet(labelled_path)
+    label_bars(prices).write.mode("errorifexists").parquet(labelled_path)
     labelled = spark.read.parquet(labelled_path)
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    labelled.where(F.col("rule").isNull()).drop("rule").write.mode("overwrite").parquet(clean_path)
-    labelled.where(F.col("rule").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    labelled.where(F.col("rule").isNull()).drop("rule").write.mode("errorifexists").parquet(clean_path)
+    labelled.where(F.col("rule").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
     return clean_path, quarantine_path
 
 

@@ -21,7 +21,7 @@ from tickwise.functions.numeric import (
 )
 from tickwise.operators.current import latest_per_key
 from tickwise.operators.series import (
-    ordered, recency_rank, rolling_mean_r4, rolling_stddev_r4, running, trailing,
+    ordered, recency_rank_within, rolling_mean_r4, rolling_stddev_r4, running, trailing,
 )
 from tickwise.schemas import CURRENT_BAR_COLUMNS
 from tickwise.sources import tables
@@ -85,7 +85,7 @@ def equity_returns(bars: DataFrame) -> DataFrame:
                        F.round(F.sum("volume").over(trailing(w, 30)).cast("double")
                                / F.nullif(F.count("volume").over(trailing(w, 30)), F.lit(0)), 0) + F.lit(0.0))
            .withColumn("cumulative_return_pct", r4(safe_pct_change(F.col("close"), first_close)))
-           .withColumn("recency_rank", recency_rank("symbol", "date")))
+           .withColumn("recency_rank", recency_rank_within(w)))
     return out.select(*EQUITY_RETURN_COLUMNS)
 
 

@@ -37,11 +37,11 @@ class IngestResult:
 def _classify_and_write(spark: SparkSession, classified: DataFrame, rows: DataFrame, id_col: str,
                         name_col: str, out_dir: str) -> IngestResult:
     classified_path = f"{out_dir}/classified"
-    classified.drop("payload").write.mode("overwrite").parquet(classified_path)
+    classified.drop("payload").write.mode("errorifexists").parquet(classified_path)
     stored = spark.read.parquet(classified_path)
     extract_path, rejects_path = f"{out_dir}/extract", f"{out_dir}/rejects"
-    rows(stored).write.mode("overwrite").parquet(extract_path)
-    pl.payload_rejects(stored, id_col, name_col).write.mode("overwrite").parquet(rejects_path)
+    rows(stored).write.mode("errorifexists").parquet(extract_path)
+    pl.payload_rejects(stored, id_col, name_col).write.mode("errorifexists").parquet(rejects_path)
     written = spark.read.parquet(extract_path).count()
     rejected = spark.read.parquet(rejects_path).count()
     log.info("ingest wrote %d rows to %s and quarantined %d payloads in %s",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickwise.functions.labels import economic_health_signal, trend_direction
 from tickwise.functions.numeric import r4, safe_pct_change
 from tickwise.operators.current import latest_per_key
-from tickwise.operators.series import latest_n, ordered, recency_rank, rolling_mean6_r4
+from tickwise.operators.series import latest_n, ordered, recency_rank_within, rolling_mean6_r4
 from tickwise.schemas import HEADLINE_INDICATORS, OBSERVATION_COLUMNS, PAYLOAD_ENTRY_LIMIT
 from tickwise.sources import tables
 
@@ -47,7 +47,7 @@ def macro_signals(observations: DataFrame) -> DataFrame:
            .withColumn("pct_change", r4(safe_pct_change(value, F.col("previous_value"))))
            .withColumn("rolling_3p_avg", rolling_mean6_r4(value, w, 3))
            .withColumn("rolling_6p_avg", rolling_mean6_r4(value, w, 6))
-           .withColumn("recency_rank", recency_rank("indicator_name", ["date", "series_id"]))
+           .withColumn("recency_rank", recency_rank_within(w))
            .withColumn("trend_direction", trend_direction("absolute_change"))
            .withColumn("economic_health_signal",
                        economic_health_signal("indicator_name", "absolute_change")))

@@ -119,14 +119,13 @@ def end_to_end_refresh(spark: SparkSession, price_payloads: DataFrame, indicator
     raw_prices, raw_indicators = spark.table("raw_prices"), spark.table("raw_indicators")
 
     checks = audits.not_null_checks({"equity_prices": raw_prices, "macro_indicators": raw_indicators})
-    checks.write.mode("overwrite").parquet(f"{root}/checks/not_null")
+    checks.write.mode("errorifexists").parquet(f"{root}/checks/not_null")
 
     bars = latest_per_key(raw_prices, ["symbol", "date"], ["requested_at", "payload_id"])
     observations = latest_per_key(raw_indicators, ["indicator_name", "date"], ["requested_at", "payload_id"])
-    datasets = result_datasets(bars, observations)
-    warehouse.publish_views(spark, datasets).write.mode("overwrite").parquet(f"{root}/views/row_counts")
+    warehouse.register_views(result_datasets(bars, observations))
 
-    spark.table("executive_summary").write.mode("overwrite").parquet(f"{root}/marts/executive_summary")
+    spark.table("executive_summary").write.mode("errorifexists").parquet(f"{root}/marts/executive_summary")
     return spark.read.parquet(f"{root}/marts/executive_summary")
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tickwise.sources import ownership
+
 #: Text formats shared by writer and reader.
 CSV_OPTIONS = {
     "header": "true",
@@ -20,10 +22,13 @@ CSV_OPTIONS = {
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV parts with a header under ``path``, replacing the previous extract.
 
+    The previous extract is replaced only when this process wrote it; a
+    folder that already held something else makes the write fail instead.
     An empty input still leaves a part holding the header, so the schema
     survives an empty run.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode(ownership.write_mode(path)).options(**CSV_OPTIONS).csv(path)
+    ownership.record_created(path)
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -5,7 +5,8 @@ date).  An upsert rewrites only the partitions its batch touches: it reads
 those partitions, merges them with the batch by latest delivery per key, cuts
 the lineage with a reliable checkpoint, and overwrites the touched partitions
 (dynamic partition overwrite).  Merging is idempotent, so a batch that is
-applied again after a stop leaves the table unchanged.
+applied again after a stop leaves the table unchanged.  The only files an
+upsert replaces are partitions of its own table.
 """
 
 from __future__ import annotations

@@ -1,0 +1,24 @@
+"""Folders this process created, and the only ones it may replace.
+
+A job that replaces its own output (an extract written again in the same
+run) may overwrite a folder it created earlier in this process.  Any other
+existing folder is left alone: writing to it fails instead of deleting what
+someone else put there.
+"""
+
+from __future__ import annotations
+
+_CREATED: set[str] = set()
+
+
+def _key(path: str) -> str:
+    return path.rstrip("/")
+
+
+def write_mode(path: str) -> str:
+    """``overwrite`` for a folder this process created, ``errorifexists`` for anything else."""
+    return "overwrite" if _key(path) in _CREATED else "errorifexists"
+
+
+def record_created(path: str) -> None:
+    _CREATED.add(_key(path))

@@ -53,10 +53,18 @@ def table_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     return out
 
 
-def publish_views(spark: SparkSession, datasets: dict[str, DataFrame]) -> DataFrame:
-    """Register each dataset as a session view under its name; report each view's row count."""
+def register_views(datasets: dict[str, DataFrame]) -> None:
+    """Register each dataset as a session view under its name (no data is read)."""
     for name, df in datasets.items():
         df.createOrReplaceTempView(name)
+
+
+def publish_views(spark: SparkSession, datasets: dict[str, DataFrame]) -> DataFrame:
+    """Register each dataset as a session view under its name; report each view's row count.
+
+    The counts are a lazy DataFrame: they are computed only when it is read.
+    """
+    register_views(datasets)
     out = None
     for name in datasets:
         rows = spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}")

@@ -11,25 +11,39 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickwise.plans import macro
 from tickwise.session import ensure_checkpoint_dir, work_dir
 from tickwise.sources.keyed_table import upsert_latest
-from tickwise.streaming.common import run_available, stream_table
+from tickwise.streaming.common import run_available, stream_table, write_batch_partition
 
+SUMMARY_SCHEMA = "indicator_name string, latest_value double, latest_date date"
 ALERT_SCHEMA = "series_id string, date date, old_value double, new_value double, extract_id bigint"
 #: Last value seen for one observation; ``is_null`` marks a NULL value.
 SEEN_STATE_SCHEMA = "value double, is_null boolean"
 
 
-def refresh_macro_latest(spark: SparkSession, batch: DataFrame, observations_path: str, summary_path: str) -> None:
-    """Merge a batch of releases into current observations, then rewrite the per-indicator summary."""
+def refresh_macro_latest(spark: SparkSession, batch: DataFrame, observations_path: str, summary_path: str,
+                         batch_id: int) -> None:
+    """Merge a batch of releases into current observations, then write the summary as of this batch.
+
+    Each batch's summary lands in its own partition; the newest partition is
+    the current summary, and a replayed batch rewrites only its own.
+    """
     upsert_latest(spark, batch, observations_path, ["series_id", "date"], ["extracted_at", "extract_id"],
                   "obs_year", F.year("date"))
     current = spark.read.parquet(observations_path).drop("obs_year")
-    macro.macro_summary(current).write.mode("overwrite").parquet(summary_path)
+    write_batch_partition(macro.macro_summary(current), summary_path, batch_id)
+
+
+def latest_summary(spark: SparkSession, summary_path: str) -> DataFrame:
+    """The summary written by the newest batch."""
+    summaries = spark.read.schema(f"{SUMMARY_SCHEMA}, batch_id bigint").parquet(summary_path)
+    newest = summaries.agg(F.max("batch_id")).scalar()
+    return summaries.where(F.col("batch_id") == newest).drop("batch_id")
 
 
 def stream_macro_latest(spark: SparkSession, source: DataFrame, root: str) -> str:
     """Keep each indicator's latest value current as releases stream in; returns the summary's path."""
     observations, summary = f"{root}/current_observations", f"{root}/macro_summary"
-    writer = source.writeStream.foreachBatch(lambda df, _id: refresh_macro_latest(spark, df, observations, summary))
+    writer = source.writeStream.foreachBatch(
+        lambda df, batch_id: refresh_macro_latest(spark, df, observations, summary, batch_id))
     run_available(writer, f"{root}/checkpoint")
     return summary
 
@@ -78,7 +92,7 @@ def stream_macro_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     path = stream_macro_latest(spark, stream_table(spark, data_dir, "macro_indicators"),
                                work_dir(spark, "stream_macro"))
-    return spark.read.parquet(path).select("indicator_name", "latest_value", "latest_date")
+    return latest_summary(spark, path)
 
 
 def stream_indicator_revision_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
