@@ -257,3 +257,18 @@ def test_indicator_ar1_fit(spark):
         assert row.pairs == len(g) and close(row.slope, slope, 1e-6) and close(row.intercept, intercept, 1e-5)
         last = sig[(sig.indicator_name == name) & sig.value.notna()].sort_values(["date", "series_id"]).value.iloc[-1]
         assert close(row.next_forecast, intercept + slope * last, 1e-5)
+
+
+def test_pair_salting_does_not_change_results(spark, daily):
+    from tickwise.operators.watchlist import watchlist_select
+    from tickwise.sources import tables
+    selection = watchlist_select(tables.watchlists(spark, sf_dir(DATA)))
+    one_task = watchlists.watchlist_pairs(selection, 10**9)
+    split = watchlists.watchlist_pairs(selection, 3)
+    assert one_task.exceptAll(split).count() == 0 and split.exceptAll(one_task).count() == 0
+    a = {(r.symbol_a, r.symbol_b): (r.pairs, r.correlation)
+         for r in watchlists.watchlist_pair_correlations(selection, daily, pairs_per_task=10**9).collect()}
+    b = {(r.symbol_a, r.symbol_b): (r.pairs, r.correlation)
+         for r in watchlists.watchlist_pair_correlations(selection, daily, pairs_per_task=2).collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k][0] == b[k][0] and close(a[k][1], b[k][1], 1e-9) for k in a)

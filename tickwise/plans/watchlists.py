@@ -24,23 +24,59 @@ def watchlist_performance(selection: DataFrame, performance: DataFrame) -> DataF
         best.alias("best_symbol"))
 
 
-def watchlist_pair_correlations(selection: DataFrame, returns: DataFrame, min_pairs: int = 20) -> DataFrame:
-    """Per unordered pair of symbols sharing a watchlist: shared return dates and their correlation.
+#: Most members of one watchlist a single task pairs up; larger lists are split
+#: into hash buckets and every pair of buckets becomes its own task.
+MEMBERS_PER_BUCKET = 500
+#: Most pairs one task joins with a symbol's returns; a symbol in more pairs
+#: (the index sits on every list) has its pairs spread over several tasks.
+PAIRS_PER_TASK = 2000
+
+
+def watchlist_pairs(selection: DataFrame, members_per_bucket: int = MEMBERS_PER_BUCKET) -> DataFrame:
+    """Distinct unordered symbol pairs (symbol_a < symbol_b) that share at least one valid watchlist.
 
-    The pairs are the result's own grain (each pair sharing a list is
-    reported), so they are formed once per pair, de-duplicated across lists,
-    and each pair then meets only its two symbols' returns by equi-joins on
-    (symbol) and (symbol, date).  Adaptive execution splits the join
-    partitions of a symbol that sits on many lists (the index).
+    The pairs are the result's own grain.  A list is split into
+    ``ceil(size / members_per_bucket)`` hash buckets of its symbols and the
+    self-join runs on (list, bucket pair), so no task forms more than
+    ``members_per_bucket^2`` pairs however long one list is.
     """
     members = selection.where(F.col("valid")).select("watchlist_id", "symbol").distinct()
-    a, b = members.alias("a"), members.alias("b")
-    pairs = (a.join(b, (F.col("a.watchlist_id") == F.col("b.watchlist_id")) & (F.col("a.symbol") < F.col("b.symbol")))
-             .select(F.col("a.symbol").alias("symbol_a"), F.col("b.symbol").alias("symbol_b")).distinct())
+    sizes = members.groupBy("watchlist_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(members_per_bucket)).cast("int").alias("_buckets"))
+    bucketed = (members.join(sizes, "watchlist_id")
+                .withColumn("_bucket", F.pmod(F.xxhash64("symbol"), F.col("_buckets")).cast("int")))
+    # Each member meets every bucket of its list once as the left side.
+    left = bucketed.select("watchlist_id", F.col("symbol").alias("symbol_a"), F.col("_bucket").alias("_ba"),
+                           F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_bb"))
+    right = bucketed.select("watchlist_id", F.col("symbol").alias("symbol_b"), F.col("_bucket").alias("_bb"),
+                            F.col("_bucket").alias("_own"))
+    pairs = (left.join(right, ["watchlist_id", "_bb"])
+             .where((F.col("_own") == F.col("_bb")) & (F.col("symbol_a") < F.col("symbol_b"))))
+    return pairs.select("symbol_a", "symbol_b").distinct()
+
+
+def watchlist_pair_correlations(selection: DataFrame, returns: DataFrame, min_pairs: int = 20,
+                                pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Per unordered pair of symbols sharing a watchlist: shared return dates and their correlation.
+
+    Each pair meets its first symbol's returns on (symbol_a, salt): a symbol
+    in many pairs gets ``ceil(pairs / pairs_per_task)`` salts, its pairs are
+    spread over them by a hash of the partner symbol, and only that symbol's
+    returns are copied once per salt.  The second symbol's returns then join
+    on (symbol_b, date), a key spread by date.
+    """
+    pairs = watchlist_pairs(selection)
+    fanout = pairs.groupBy("symbol_a").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(pairs_per_task)).cast("int").alias("_salts"))
+    salted_pairs = (pairs.join(fanout, "symbol_a")
+                    .withColumn("_salt", F.pmod(F.xxhash64("symbol_b"), F.col("_salts")).cast("int"))
+                    .drop("_salts"))
     r = returns.where(F.col("daily_return_pct").isNotNull()).select("symbol", "date", "daily_return_pct")
-    ra = r.select(F.col("symbol").alias("symbol_a"), "date", F.col("daily_return_pct").alias("ra"))
+    ra = (r.select(F.col("symbol").alias("symbol_a"), "date", F.col("daily_return_pct").alias("ra"))
+          .join(fanout, "symbol_a")
+          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts"))
     rb = r.select(F.col("symbol").alias("symbol_b"), "date", F.col("daily_return_pct").alias("rb"))
-    joined = pairs.join(ra, "symbol_a").join(rb, ["symbol_b", "date"])
+    joined = salted_pairs.join(ra, ["symbol_a", "_salt"]).join(rb, ["symbol_b", "date"])
     stats = joined.groupBy("symbol_a", "symbol_b").agg(
         F.count(F.lit(1)).alias("pairs"), F.corr("ra", "rb").alias("_c"),
         F.var_samp("ra").alias("_va"), F.var_samp("rb").alias("_vb"))
