@@ -10,19 +10,21 @@ import pytest
 from tests.oracle import duckdb_frame, sf_dir
 from tickwise.plans import analytics, equities, equities_sql, indicators, macro_sql, watchlists
 
-DATA = "sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def data_name(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def returns_pd():
-    df = duckdb_frame(sf_dir(DATA), equities_sql.EQUITY_RETURNS_SQL)
+def returns_pd(data_name):
+    df = duckdb_frame(sf_dir(data_name), equities_sql.EQUITY_RETURNS_SQL)
     df["date"] = pd.to_datetime(df["date"]).dt.date
     return df.sort_values(["symbol", "date"]).reset_index(drop=True)
 
 
 @pytest.fixture(scope="module")
-def daily(spark):
-    return equities.daily_returns_from(spark, sf_dir(DATA)).cache()
+def daily(spark, data_name):
+    return equities.daily_returns_from(spark, sf_dir(data_name)).cache()
 
 
 def close(a, b, tol=1e-7):
@@ -126,23 +128,23 @@ def test_approx_cross_section_median(daily, returns_pd):
         assert row.n == len(groups[row.date]) and _rank_ok(groups[row.date], row.median_return_pct, 0.5, row.n)
 
 
-def test_approx_distinct_symbols_monthly(spark):
-    raw = pd.read_parquet(os.path.join(sf_dir(DATA), "equity_prices.parquet"))
+def test_approx_distinct_symbols_monthly(spark, data_name):
+    raw = pd.read_parquet(os.path.join(sf_dir(data_name), "equity_prices.parquet"))
     raw = raw[raw.symbol.notna() & raw.date.notna()]
     raw["month"] = pd.to_datetime(raw.date).dt.to_period("M").dt.start_time.dt.date
     exp = raw.groupby("month").agg(rows=("symbol", "size"), symbols=("symbol", "nunique"))
     from tickwise.sources import tables
-    got = analytics.approx_distinct_symbols_monthly(tables.equity_prices(spark, sf_dir(DATA))).collect()
+    got = analytics.approx_distinct_symbols_monthly(tables.equity_prices(spark, sf_dir(data_name))).collect()
     assert len(got) == len(exp)
     for row in got:
         e = exp.loc[row.month]
         assert row.rows == e.rows and abs(row.symbols - e.symbols) <= 0.05 * e.symbols
 
 
-def test_watchlist_pair_correlations(spark, daily, returns_pd):
+def test_watchlist_pair_correlations(spark, data_name, daily, returns_pd):
     from tickwise.operators.watchlist import watchlist_select
     from tickwise.sources import tables
-    selection = watchlist_select(tables.watchlists(spark, sf_dir(DATA)))
+    selection = watchlist_select(tables.watchlists(spark, sf_dir(data_name)))
     members = selection.where("valid").toPandas()
     wide = valid(returns_pd).pivot(index="date", columns="symbol", values="daily_return_pct")
     pairs = set()
@@ -165,13 +167,13 @@ def test_watchlist_pair_correlations(spark, daily, returns_pd):
 
 
 @pytest.fixture(scope="module")
-def observations_pd():
-    df = duckdb_frame(sf_dir(DATA), macro_sql.CURRENT_OBSERVATIONS_SQL)
+def observations_pd(data_name):
+    df = duckdb_frame(sf_dir(data_name), macro_sql.CURRENT_OBSERVATIONS_SQL)
     df["date"] = pd.to_datetime(df["date"]).dt.date
     return df
 
 
-def test_macro_year_over_year(spark, observations_pd):
+def test_macro_year_over_year(spark, data_name, observations_pd):
     from tickwise.plans import macro
     obs = observations_pd
     weekly = obs.groupby("series_id").date.apply(lambda s: any(d.day != 1 for d in s))
@@ -189,12 +191,12 @@ def test_macro_year_over_year(spark, observations_pd):
             b = None if pd.isna(base) else base
             expected[(r.series_id, r.date)] = None if v is None or b is None or b == 0 else (v - b) / b * 100
     got = {(x.series_id, x.date): x.yoy_pct
-           for x in indicators.macro_year_over_year(macro.current_observations_from(spark, sf_dir(DATA))).collect()}
+           for x in indicators.macro_year_over_year(macro.current_observations_from(spark, sf_dir(data_name))).collect()}
     assert set(got) == set(expected)
     assert all(close(got[k], expected[k]) for k in expected)
 
 
-def test_macro_daily_forward_fill(spark, observations_pd):
+def test_macro_daily_forward_fill(spark, data_name, observations_pd):
     from tickwise.plans import macro
     obs = observations_pd[observations_pd.indicator_name.isin(["inflation_cpi", "fed_funds_rate",
                                                                "unemployment_rate", "gdp"])
@@ -209,14 +211,14 @@ def test_macro_daily_forward_fill(spark, observations_pd):
                 current = (last.loc[d, "value"], d)
             expected[(name, d)] = current
     got = {(r.indicator_name, r.day): (r.value, r.as_of_date)
-           for r in indicators.macro_daily_forward_fill(macro.current_observations_from(spark, sf_dir(DATA))).collect()}
+           for r in indicators.macro_daily_forward_fill(macro.current_observations_from(spark, sf_dir(data_name))).collect()}
     assert got == expected
 
 
-def test_bars_with_macro_asof(spark):
-    raw = pd.read_parquet(os.path.join(sf_dir(DATA), "macro_indicators.parquet"))
+def test_bars_with_macro_asof(spark, data_name):
+    raw = pd.read_parquet(os.path.join(sf_dir(data_name), "macro_indicators.parquet"))
     raw["extracted_at"] = raw["extracted_at"].dt.tz_convert("UTC").dt.tz_localize(None)
-    bars = equities.current_bars_from(spark, sf_dir(DATA), ["close"]).select("symbol", "date").toPandas()
+    bars = equities.current_bars_from(spark, sf_dir(data_name), ["close"]).select("symbol", "date").toPandas()
     days = sorted(set(bars.date))
     expected = {}
     for name in ["inflation_cpi", "fed_funds_rate", "unemployment_rate", "gdp"]:
@@ -233,8 +235,8 @@ def test_bars_with_macro_asof(spark):
                 i += 1
             known[d] = None if best is None else best[1]
         expected[name] = known
-    got = indicators.bars_with_macro_asof(equities.current_bars_from(spark, sf_dir(DATA), ["close"]),
-                                          spark.read.parquet(os.path.join(sf_dir(DATA), "macro_indicators.parquet")))
+    got = indicators.bars_with_macro_asof(equities.current_bars_from(spark, sf_dir(data_name), ["close"]),
+                                          spark.read.parquet(os.path.join(sf_dir(data_name), "macro_indicators.parquet")))
     rows = got.collect()
     assert len(rows) == len(bars)
     for r in rows:
@@ -242,27 +244,29 @@ def test_bars_with_macro_asof(spark):
             assert close(getattr(r, name), expected[name][r.date]), (r.symbol, r.date, name)
 
 
-def test_indicator_ar1_fit(spark):
+def test_indicator_ar1_fit(spark, data_name):
     from tickwise.plans import macro
-    signals = macro.macro_signals_from(spark, sf_dir(DATA))
+    signals = macro.macro_signals_from(spark, sf_dir(data_name))
     sig = signals.toPandas()
     got = {r.indicator_name: r for r in indicators.indicator_ar1_fit(signals).collect()}
     pairs = sig[sig.previous_value.notna() & sig.value.notna()]
     for name, g in pairs.groupby("indicator_name", dropna=False):
         if len(g) < 3:
-            assert name not in got
+            assert (None if pd.isna(name) else name) not in got
             continue
-        row = got[name]
+        key = None if pd.isna(name) else name
+        row = got[key]
         slope, intercept = np.polyfit(g.previous_value, g.value, 1)
         assert row.pairs == len(g) and close(row.slope, slope, 1e-6) and close(row.intercept, intercept, 1e-5)
-        last = sig[(sig.indicator_name == name) & sig.value.notna()].sort_values(["date", "series_id"]).value.iloc[-1]
+        same_name = sig.indicator_name.isna() if key is None else sig.indicator_name == name
+        last = sig[same_name & sig.value.notna()].sort_values(["date", "series_id"]).value.iloc[-1]
         assert close(row.next_forecast, intercept + slope * last, 1e-5)
 
 
-def test_pair_salting_does_not_change_results(spark, daily):
+def test_pair_salting_does_not_change_results(spark, data_name, daily):
     from tickwise.operators.watchlist import watchlist_select
     from tickwise.sources import tables
-    selection = watchlist_select(tables.watchlists(spark, sf_dir(DATA)))
+    selection = watchlist_select(tables.watchlists(spark, sf_dir(data_name)))
     one_task = watchlists.watchlist_pairs(selection, 10**9)
     split = watchlists.watchlist_pairs(selection, 3)
     assert one_task.exceptAll(split).count() == 0 and split.exceptAll(one_task).count() == 0
