@@ -71,11 +71,14 @@ def indicator_ar1_fit(signals: DataFrame, min_pairs: int = 3) -> DataFrame:
         F.covar_samp(x, y).alias("_cov"), F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"),
         F.avg(x).alias("_mx"), F.avg(y).alias("_my"), F.corr(x, y).alias("_r"))
     newest = (signals.where(y.isNotNull()).groupBy("indicator_name")
-              .agg(F.max(F.struct("date", "series_id", "value")).getField("value").alias("_last")))
+              .agg(F.max(F.struct("date", "series_id", "value")).getField("value").alias("_last"))
+              .withColumnRenamed("indicator_name", "_name"))
     slope = F.when(F.col("_vx") != 0, F.col("_cov") / F.col("_vx"))
     intercept = F.col("_my") - F.col("slope") * F.col("_mx")
     r2 = F.when((F.col("_vx") != 0) & (F.col("_vy") != 0), F.col("_r") * F.col("_r"))
-    return (fit.where(F.col("pairs") >= min_pairs).join(newest, "indicator_name", "left")
+    # A NULL name is one indicator group, so the newest value joins null-safely.
+    fitted = fit.where(F.col("pairs") >= min_pairs)
+    return (fitted.join(newest, fitted["indicator_name"].eqNullSafe(newest["_name"]), "left")
             .withColumn("slope", slope).withColumn("intercept", intercept)
             .select("indicator_name", "pairs", "slope", "intercept", r2.alias("r2"),
                     (F.col("intercept") + F.col("slope") * F.col("_last")).alias("next_forecast")))
