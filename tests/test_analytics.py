@@ -24,7 +24,9 @@ def returns_pd(data_name):
 
 @pytest.fixture(scope="module")
 def daily(spark, data_name):
-    return equities.daily_returns_from(spark, sf_dir(data_name)).cache()
+    df = equities.daily_returns_from(spark, sf_dir(data_name)).cache()
+    yield df
+    df.unpersist()
 
 
 def close(a, b, tol=1e-7):

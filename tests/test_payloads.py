@@ -136,3 +136,13 @@ def test_indicator_ingest_rows_and_rejects_cover_every_payload(spark):
     rows = ingest.indicator_payload_ingest_job(spark, data)
     assert {r.payload_id for r in rejects}.isdisjoint({r.payload_id for r in rows.select("payload_id").collect()})
     assert len(rejects) <= len(payloads)
+
+
+def test_strict_cast_equals_ingest_on_good_payloads_and_stops_on_bad(spark):
+    data = sf_dir("sf0.01")
+    strict = ingest.strict_numeric_cast_job(spark, data)
+    lenient = ingest.price_payload_ingest_job(spark, data)
+    assert strict.exceptAll(lenient).count() == 0 and lenient.exceptAll(strict).count() == 0
+    bad = price_frame(spark, [json.dumps({"Time Series (Daily)": {"2024-01-02": entry("1", "n/a")}})])
+    with pytest.raises(Exception):
+        pl.strict_price_bars(bad).collect()

@@ -129,6 +129,13 @@ def strict_long(text, what: str) -> Column:
         F.raise_error(F.concat(F.lit(f"{what}: not a whole number: "), F.coalesce(col_of(text), F.lit("NULL")))))
 
 
+def strict_date(text, what: str) -> Column:
+    """Parse ``YYYY-MM-DD`` text to a date and stop the job with an error when it is not a real day."""
+    value = parse_iso_date(text)
+    return F.when(value.isNotNull(), value).otherwise(
+        F.raise_error(F.concat(F.lit(f"{what}: not an ISO date: "), F.coalesce(col_of(text), F.lit("NULL")))))
+
+
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -76,6 +76,12 @@ def price_payload_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result.extract_path).select(*PRICE_INGEST_COLUMNS)
 
 
+def strict_numeric_cast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of accepted price payloads parsed again with strict casts that stop on any bad field."""
+    classified = pl.classify_price_payloads(tables.price_payloads(spark, data_dir))
+    return pl.strict_price_bars(classified.where(F.col("reason").isNull()))
+
+
 def price_payload_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price payloads that yield no bars, with the reason."""
     classified = pl.classify_price_payloads(tables.price_payloads(spark, data_dir))

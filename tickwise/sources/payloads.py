@@ -22,7 +22,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tickwise.functions.numeric import parse_decimal, parse_iso_date, parse_whole
+from tickwise.functions.numeric import (
+    parse_decimal, parse_iso_date, parse_whole, strict_date, strict_double, strict_long,
+)
 from tickwise.schemas import (
     MISSING_VALUE_MARKER, OBSERVATIONS_KEY, PAYLOAD_ENTRY_LIMIT, PRICE_FIELDS, PRICE_SERIES_KEY,
 )
@@ -90,6 +92,27 @@ def price_bars(classified: DataFrame) -> DataFrame:
             .select("payload_id", "symbol", "requested_at", *PRICE_BAR_FIELDS))
 
 
+def strict_price_bars(good: DataFrame, limit: int = PAYLOAD_ENTRY_LIMIT) -> DataFrame:
+    """Parse the kept entries of price payloads with strict casts: a bad field stops the job.
+
+    Meant for payloads already accepted by :func:`classify_price_payloads`;
+    it re-reads their text and fails loudly if any kept value is malformed,
+    missing or not finite, instead of quarantining it.
+    """
+    series = F.from_json(F.col("payload"), PRICE_RESPONSE_SCHEMA).getField(PRICE_SERIES_KEY)
+    entries = good.select("payload_id", "symbol", F.inline(F.slice(F.map_entries(series), 1, limit)))
+    fields = F.from_json(F.col("value"), PRICE_ENTRY_SCHEMA)
+    return entries.select(
+        "payload_id", "symbol",
+        strict_date(F.col("key"), "date").alias("date"),
+        strict_double(fields.getItem(PRICE_FIELDS[0]), "open").alias("open"),
+        strict_double(fields.getItem(PRICE_FIELDS[1]), "high").alias("high"),
+        strict_double(fields.getItem(PRICE_FIELDS[2]), "low").alias("low"),
+        strict_double(fields.getItem(PRICE_FIELDS[3]), "close").alias("close"),
+        strict_long(fields.getItem(PRICE_FIELDS[4]), "volume").alias("volume"),
+    )
+
+
 def payload_rejects(classified: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """The quarantined payloads with their reason."""
     return classified.where(F.col("reason").isNotNull()).select(id_col, name_col, "reason")

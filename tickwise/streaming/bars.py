@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.plans import equities
-from tickwise.plans.equities import EQUITY_RETURN_COLUMNS
 from tickwise.schemas import EQUITY_PRICES
 from tickwise.session import ensure_checkpoint_dir, work_dir
 from tickwise.sources.keyed_table import read_if_exists, upsert_latest
