@@ -278,3 +278,15 @@ def test_pair_salting_does_not_change_results(spark, data_name, daily):
          for r in watchlists.watchlist_pair_correlations(selection, daily, pairs_per_task=2).collect()}
     assert a.keys() == b.keys()
     assert all(a[k][0] == b[k][0] and close(a[k][1], b[k][1], 1e-9) for k in a)
+
+
+def test_annualised_risk(daily, returns_pd):
+    got = {r.symbol: r for r in equities.annualised_risk(daily).collect()}
+    expected = {s: g.daily_return_pct for s, g in valid(returns_pd).groupby("symbol") if len(g) >= 2}
+    assert set(got) == set(expected)
+    for sym, r in expected.items():
+        row = got[sym]
+        assert row.observations == len(r)
+        assert close(row.annual_return_pct, r.mean() * 252) and close(row.annual_volatility_pct, r.std(ddof=1) * 252 ** 0.5)
+        sd = r.std(ddof=1)
+        assert close(row.return_to_risk, (r.mean() * 252) / (sd * 252 ** 0.5) if sd > 0 else None, 1e-6)

@@ -134,6 +134,27 @@ def risk_metrics(returns: DataFrame) -> DataFrame:
     ))
 
 
+#: Trading days in a year, the usual convention for annualising daily figures.
+TRADING_DAYS_PER_YEAR = 252
+
+
+def annualised_risk(returns: DataFrame, days: int = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """Per symbol with at least two returns: annualised mean return, volatility and their ratio.
+
+    Daily figures scale by ``days`` (mean) and its square root (volatility);
+    the ratio is the annualised mean over the annualised volatility, with no
+    risk-free rate, and NULL when the volatility is zero.  Unrounded.
+    """
+    ret = F.col("daily_return_pct")
+    stats = valid_returns(returns).groupBy("symbol").agg(
+        F.count(ret).alias("observations"), F.avg(ret).alias("_mean"), F.stddev_samp(ret).alias("_sd"))
+    mean = F.col("_mean") * F.lit(float(days))
+    vol = F.col("_sd") * F.lit(float(days) ** 0.5)
+    return (stats.where(F.col("observations") >= 2)
+            .select("symbol", "observations", mean.alias("annual_return_pct"), vol.alias("annual_volatility_pct"),
+                    F.when(F.col("_sd") > 0, mean / vol).alias("return_to_risk")))
+
+
 def latest_bar_per_symbol(returns: DataFrame) -> DataFrame:
     """Each symbol's newest bar with its latest daily and cumulative return."""
     return (returns.where(F.col("recency_rank") == 1)
@@ -174,6 +195,11 @@ def risk_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_metrics(daily_returns_from(spark, data_dir))
 
 
+def annualised_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-symbol annualised mean return, volatility and return-to-risk ratio."""
+    return annualised_risk(daily_returns_from(spark, data_dir))
+
+
 def latest_bar_per_symbol_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest current bar with its daily and cumulative return."""
     return latest_bar_per_symbol(equity_returns_from(spark, data_dir))
