@@ -29,10 +29,16 @@ from tickwise.schemas import (
     MISSING_VALUE_MARKER, OBSERVATIONS_KEY, PAYLOAD_ENTRY_LIMIT, PRICE_FIELDS, PRICE_SERIES_KEY,
 )
 
+#: Field that receives the text of a response the parser could not read into
+#: the schema (broken JSON, not an object, or a key of the wrong kind).
+CORRUPT_FIELD = "_unreadable"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+
 #: The price response as far as the parser reads it: the daily series object,
 #: each entry kept as raw JSON text (document order is preserved).
 PRICE_RESPONSE_SCHEMA = T.StructType([
     T.StructField(PRICE_SERIES_KEY, T.MapType(T.StringType(), T.StringType())),
+    T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 PRICE_ENTRY_SCHEMA = T.MapType(T.StringType(), T.StringType())
 
@@ -42,6 +48,7 @@ INDICATOR_RESPONSE_SCHEMA = T.StructType([
         T.StructField("date", T.StringType()),
         T.StructField("value", T.StringType()),
     ]))),
+    T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 
 PRICE_BAR_FIELDS = ["date", "open", "high", "low", "close", "volume"]
@@ -51,9 +58,17 @@ def _any_null(item: Column, fields) -> Column:
     return reduce(operator.or_, [item.getField(f).isNull() for f in fields])
 
 
-def _reason(keys: Column, key: str, data: Column, bad: Column) -> Column:
-    return (F.when(keys.isNull(), F.lit("malformed_json"))
-            .when(~F.array_contains(keys, F.lit(key)) | data.isNull(), F.lit("missing_key"))
+def _reason(payload: Column, parsed: Column, data: Column, bad: Column) -> Column:
+    """First failing reason of a parsed response; NULL for a good one.
+
+    The response is decoded once.  Only a response the decoder flagged as
+    unreadable is looked at again, to tell text that is not a JSON object
+    (malformed) from an object whose data key holds the wrong kind of value
+    (missing key).
+    """
+    unreadable = parsed.getField(CORRUPT_FIELD).isNotNull()
+    return (F.when(unreadable & F.json_object_keys(payload).isNull(), F.lit("malformed_json"))
+            .when(data.isNull(), F.lit("missing_key"))
             .when(bad, F.lit("bad_value")))
 
 
@@ -64,8 +79,6 @@ def classify_price_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_LIMI
     response keeps its oldest entries.
     """
     payload = F.col("payload")
-    keys = F.json_object_keys(payload)
-    series = F.from_json(payload, PRICE_RESPONSE_SCHEMA).getField(PRICE_SERIES_KEY)
 
     def typed(entry: Column) -> Column:
         fields = F.from_json(entry.getField("value"), PRICE_ENTRY_SCHEMA)
@@ -78,11 +91,13 @@ def classify_price_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_LIMI
             parse_whole(fields.getItem(PRICE_FIELDS[4])).alias("volume"),
         )
 
-    return (payloads.withColumn("_keys", keys).withColumn("_series", series)
-            .withColumn("bars", F.transform(F.slice(F.map_entries(F.col("_series")), 1, limit), typed))
-            .withColumn("reason", _reason(F.col("_keys"), PRICE_SERIES_KEY, F.col("_series"),
+    parsed = payloads.withColumn("_parsed", F.from_json(payload, PRICE_RESPONSE_SCHEMA, JSON_OPTIONS))
+    series = F.col("_parsed").getField(PRICE_SERIES_KEY)
+    return (parsed
+            .withColumn("bars", F.transform(F.slice(F.map_entries(series), 1, limit), typed))
+            .withColumn("reason", _reason(payload, F.col("_parsed"), series,
                                           F.exists(F.col("bars"), lambda b: _any_null(b, PRICE_BAR_FIELDS))))
-            .drop("_keys", "_series"))
+            .drop("_parsed"))
 
 
 def price_bars(classified: DataFrame) -> DataFrame:
@@ -126,8 +141,7 @@ def classify_indicator_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_
     observations may remain.
     """
     payload = F.col("payload")
-    keys = F.json_object_keys(payload)
-    obs = F.from_json(payload, INDICATOR_RESPONSE_SCHEMA).getField(OBSERVATIONS_KEY)
+    obs = F.col("_parsed").getField(OBSERVATIONS_KEY)
     # Sort by (date text, minus position) descending: newest date first, and
     # among equal dates the earlier document position first.
     positioned = F.transform(obs, lambda o, i: F.struct(o.getField("date").alias("d"), (-i).alias("p"),
@@ -136,12 +150,12 @@ def classify_indicator_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_
     present = F.filter(newest, lambda o: ~o.getField("v").eqNullSafe(F.lit(MISSING_VALUE_MARKER)))
     typed = F.transform(present, lambda o: F.struct(parse_iso_date(o.getField("d")).alias("date"),
                                                     parse_decimal(o.getField("v")).alias("value")))
-    return (payloads.withColumn("_keys", keys).withColumn("_obs", obs)
+    return (payloads.withColumn("_parsed", F.from_json(payload, INDICATOR_RESPONSE_SCHEMA, JSON_OPTIONS))
             .withColumn("observations", typed)
-            .withColumn("reason", _reason(F.col("_keys"), OBSERVATIONS_KEY, F.col("_obs"),
+            .withColumn("reason", _reason(payload, F.col("_parsed"), obs,
                                           F.exists(F.col("observations"),
                                                    lambda o: _any_null(o, ["date", "value"]))))
-            .drop("_keys", "_obs"))
+            .drop("_parsed"))
 
 
 def indicator_observations(classified: DataFrame, catalogue: DataFrame) -> DataFrame:
