@@ -13,16 +13,18 @@ from tickwise.streaming.common import run_available, stream_table
 BAR_KEY = ["symbol", "date"]
 DELIVERY_ORDER = equities.DELIVERY_ORDER + equities.TIE_BREAK
 #: Symbol buckets of the maintained returns table: a micro-batch rewrites only
-#: the buckets of the symbols it touches.
-SYMBOL_BUCKETS = 64
+#: the buckets of the symbols it touches, so a batch touching k symbols
+#: rewrites at most k / SYMBOL_BUCKETS of the table.  Raise it with the
+#: number of symbols.
+SYMBOL_BUCKETS = 256
 
 
 def _keyed(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
 
 
-def symbol_bucket():
-    return F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int")
+def symbol_bucket(buckets: int = SYMBOL_BUCKETS):
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
 
 
 def upsert_bars(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
@@ -42,27 +44,29 @@ def stream_bar_upsert(spark: SparkSession, source: DataFrame, root: str) -> str:
     return table
 
 
-def refresh_returns(spark: SparkSession, batch: DataFrame, bars_path: str, returns_path: str) -> None:
+def refresh_returns(spark: SparkSession, batch: DataFrame, bars_path: str, returns_path: str,
+                    buckets: int = SYMBOL_BUCKETS) -> None:
     """Merge a batch into the bucketed bars table, then recompute the returns of the touched buckets.
 
     Every row of a touched symbol is recomputed, because a late or restated
     bar changes the windows after it and a new bar changes every recency rank.
     """
     keyed = _keyed(batch)
-    upsert_latest(spark, keyed, bars_path, BAR_KEY, DELIVERY_ORDER, "bucket", symbol_bucket())
-    touched = [r[0] for r in keyed.select(symbol_bucket().alias("b")).distinct().collect()]
+    upsert_latest(spark, keyed, bars_path, BAR_KEY, DELIVERY_ORDER, "bucket", symbol_bucket(buckets))
+    touched = [r[0] for r in keyed.select(symbol_bucket(buckets).alias("b")).distinct().collect()]
     if not touched:
         return
     bars = spark.read.parquet(bars_path).where(F.col("bucket").isin(touched)).drop("bucket")
-    returns = equities.equity_returns(bars).withColumn("bucket", symbol_bucket()).checkpoint(eager=True)
+    returns = equities.equity_returns(bars).withColumn("bucket", symbol_bucket(buckets)).checkpoint(eager=True)
     (returns.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(returns_path))
 
 
-def stream_equity_returns(spark: SparkSession, source: DataFrame, root: str) -> str:
+def stream_equity_returns(spark: SparkSession, source: DataFrame, root: str, buckets: int = SYMBOL_BUCKETS) -> str:
     """Maintain equity returns for bars arriving as a stream; returns the result table's path."""
     bars_path, returns_path = f"{root}/bars", f"{root}/equity_returns"
-    writer = source.writeStream.foreachBatch(lambda df, _id: refresh_returns(spark, df, bars_path, returns_path))
+    writer = source.writeStream.foreachBatch(
+        lambda df, _id: refresh_returns(spark, df, bars_path, returns_path, buckets))
     run_available(writer, f"{root}/checkpoint")
     return returns_path
 
