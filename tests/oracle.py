@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with DuckDB reference SQL over the same tables."""
+"""Helpers that compare a Spark result with DuckDB cross-check SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -46,7 +46,7 @@ CASES = {
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf, name):
+def test_job_matches_cross_check_sql(spark, sf, name):
     job, sql = CASES[name]
     data = sf_dir(sf)
     assert_same_rows(job(spark, data), duckdb_frame(data, sql))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the market analytics; see ``equities_sql``."""
+"""Cross-check SQL (DuckDB dialect) for the market analytics; see ``equities_sql``."""
 
 from tickwise.plans.equities_sql import CURRENT_BARS_SQL, EQUITY_RETURNS_SQL
 

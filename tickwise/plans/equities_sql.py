@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the equity datasets.
+"""Cross-check SQL (DuckDB dialect) for the equity datasets.
 
 Each constant states, over the landed tables registered as views under their
 own names, what the matching job in ``equities`` returns.  The tests run both

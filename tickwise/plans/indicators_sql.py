@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the indicator analytics; see ``equities_sql``."""
+"""Cross-check SQL (DuckDB dialect) for the indicator analytics; see ``equities_sql``."""
 
 from tickwise.plans.macro_sql import MACRO_SIGNALS_SQL
 

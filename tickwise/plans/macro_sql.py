@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the macro datasets; see ``equities_sql``."""
+"""Cross-check SQL (DuckDB dialect) for the macro datasets; see ``equities_sql``."""
 
 #: Current observations: latest release per (series_id, date).
 CURRENT_OBSERVATIONS_SQL = """

@@ -1,4 +1,4 @@
-"""Table schemas, payload schemas and fixed reference values."""
+"""Table schemas, payload schemas and fixed lookup values."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ MARKET_INDEX_SYMBOL = "XMKT"
 #: The four headline indicators of the executive summary, in column order.
 HEADLINE_INDICATORS = ["inflation_cpi", "fed_funds_rate", "unemployment_rate", "gdp"]
 
-#: Series ids of the headline indicators in the upstream indicator API, and the
+#: Series ids of the headline indicators at the indicator API, and the
 #: names the analytics use for them.
 DEFAULT_SERIES_CATALOGUE = {
     "CPIAUCSL": "inflation_cpi",
