@@ -10,13 +10,13 @@ an unrecorded one in place, so every payload's rows appear exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tickwise.plans.ingest import PRICE_INGEST_COLUMNS
 from tickwise.session import work_dir
 from tickwise.sources import payloads as pl
 from tickwise.sources import tables
-from tickwise.sources.keyed_table import read_if_exists
+from tickwise.sources.keyed_table import read_if_exists, read_or_empty
 
 BATCH_COLUMN = "batch_start"
 BAR_SCHEMA = ("payload_id bigint, symbol string, date date, open double, high double, low double, "
@@ -78,12 +78,12 @@ class ResumablePriceIngest:
         return ran
 
     def bars(self) -> DataFrame:
-        return self.spark.read.schema(f"{BAR_SCHEMA}, {BATCH_COLUMN} timestamp").parquet(self.bars_path) \
-            .select(*PRICE_INGEST_COLUMNS)
+        schema = T.StructType.fromDDL(f"{BAR_SCHEMA}, {BATCH_COLUMN} timestamp")
+        return read_or_empty(self.spark, self.bars_path, schema).select(*PRICE_INGEST_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.schema(f"{REJECT_SCHEMA}, {BATCH_COLUMN} timestamp").parquet(self.rejects_path) \
-            .select("payload_id", "symbol", "reason")
+        schema = T.StructType.fromDDL(f"{REJECT_SCHEMA}, {BATCH_COLUMN} timestamp")
+        return read_or_empty(self.spark, self.rejects_path, schema).select("payload_id", "symbol", "reason")
 
 
 def payload_resume_after_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tickwise.operators.current import latest_per_key
 from tickwise.plans import audits, equities, ingest, macro, summary
@@ -57,7 +57,8 @@ def current_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = tables.equity_prices(spark, data_dir).where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
     keyed_table.upsert_latest(spark, keyed, path, equities.BAR_KEY, equities.DELIVERY_ORDER + equities.TIE_BREAK,
                               "bar_month", F.trunc("date", "month"))
-    return spark.read.parquet(path).select(*EQUITY_PRICES.fieldNames())
+    schema = T.StructType(EQUITY_PRICES.fields + [T.StructField("bar_month", T.DateType())])
+    return spark.read.schema(schema).parquet(path).select(*EQUITY_PRICES.fieldNames())
 
 
 def current_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def current_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed_table.upsert_latest(spark, tables.macro_indicators(spark, data_dir), path,
                               ["series_id", "date"], ["extracted_at", "extract_id"],
                               "obs_year", F.year("date"))
-    return spark.read.parquet(path).select(*MACRO_INDICATORS.fieldNames())
+    schema = T.StructType(MACRO_INDICATORS.fields + [T.StructField("obs_year", T.IntegerType())])
+    return spark.read.schema(schema).parquet(path).select(*MACRO_INDICATORS.fieldNames())
 
 
 def result_datasets(prices: DataFrame, observations: DataFrame) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tickwise.operators.current import latest_per_key
 from tickwise.session import ensure_checkpoint_dir
@@ -30,6 +30,16 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a (possibly partitioned) table with its schema; empty when nothing was ever written there.
+
+    A partitioned write of no rows leaves no data files, so the schema is
+    always given rather than inferred.
+    """
+    found = read_if_exists(spark, path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
+
+
 def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
                   order: Sequence[str], partition_col: str, partition_expr: Column) -> None:
     """Merge ``updates`` into the keyed table at ``path``, latest ``order`` winning per key."""

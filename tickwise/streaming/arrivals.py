@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tickwise.plans.audits import LATE_AFTER_DAYS, lateness_days
 from tickwise.session import ensure_checkpoint_dir, work_dir
-from tickwise.sources.keyed_table import read_if_exists
+from tickwise.sources.keyed_table import read_or_empty
 from tickwise.streaming.common import run_available, stream_table, write_batch_partition
 
-HOURLY_SCHEMA = "window_start timestamp, rows bigint, extracts bigint, symbols bigint"
 LATE_ALERT_SCHEMA = "symbol string, date date, extract_id bigint, lateness_days bigint"
 
 
@@ -35,11 +34,14 @@ def record_arrivals(batch: DataFrame, root: str, batch_id: int) -> None:
 
 def hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Combine the partials of every batch into one row per hour of arrival."""
-    rows = spark.read.parquet(f"{root}/rows").groupBy("window_start").agg(F.sum("rows").alias("rows"))
-    extracts = (spark.read.parquet(f"{root}/extracts").groupBy("window_start")
+    def partial(name: str, ddl: str) -> DataFrame:
+        return read_or_empty(spark, f"{root}/{name}", T.StructType.fromDDL(f"window_start timestamp, {ddl}, batch_id bigint"))
+
+    rows = partial("rows", "rows bigint").groupBy("window_start").agg(F.sum("rows").alias("rows"))
+    extracts = (partial("extracts", "extract_id bigint").groupBy("window_start")
                 .agg(F.count_distinct("extract_id").alias("extracts")))
-    symbols = spark.read.parquet(f"{root}/symbols")
-    symbols = symbols.groupBy("window_start").agg(F.count_distinct("symbol").alias("symbols"))
+    symbols = (partial("symbols", "symbol string").groupBy("window_start")
+               .agg(F.count_distinct("symbol").alias("symbols")))
     return (rows.join(extracts, "window_start", "left").join(symbols, "window_start", "left")
             .select("window_start", F.col("rows").cast("bigint"), F.coalesce("extracts", F.lit(0)).alias("extracts"),
                     F.coalesce("symbols", F.lit(0)).alias("symbols")))
@@ -48,8 +50,6 @@ def hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def stream_extract_arrivals_hourly(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     writer = source.writeStream.foreachBatch(lambda df, batch_id: record_arrivals(df, root, batch_id))
     run_available(writer, f"{root}/checkpoint")
-    if read_if_exists(spark, f"{root}/rows") is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
     return hourly_arrivals(spark, root)
 
 

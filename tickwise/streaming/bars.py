@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tickwise.plans import equities
 from tickwise.schemas import EQUITY_PRICES
 from tickwise.session import ensure_checkpoint_dir, work_dir
-from tickwise.sources.keyed_table import read_if_exists, upsert_latest
+from tickwise.sources.keyed_table import read_if_exists, read_or_empty, upsert_latest
 from tickwise.streaming.common import run_available, stream_table
 
 BAR_KEY = ["symbol", "date"]
@@ -56,7 +56,8 @@ def refresh_returns(spark: SparkSession, batch: DataFrame, bars_path: str, retur
     touched = [r[0] for r in keyed.select(symbol_bucket(buckets).alias("b")).distinct().collect()]
     if not touched:
         return
-    bars = spark.read.parquet(bars_path).where(F.col("bucket").isin(touched)).drop("bucket")
+    bars = (read_or_empty(spark, bars_path, BUCKETED_BARS).where(F.col("bucket").isin(touched))
+            .drop("bucket"))
     returns = equities.equity_returns(bars).withColumn("bucket", symbol_bucket(buckets)).checkpoint(eager=True)
     (returns.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(returns_path))
@@ -71,6 +72,10 @@ def stream_equity_returns(spark: SparkSession, source: DataFrame, root: str, buc
     return returns_path
 
 
+#: Stored layouts of the two bar tables the streams keep.
+MONTHLY_BARS = T.StructType(EQUITY_PRICES.fields + [T.StructField("bar_month", T.DateType())])
+BUCKETED_BARS = T.StructType(EQUITY_PRICES.fields + [T.StructField("bucket", T.IntegerType())])
+
 STREAM_RETURN_COLUMNS = ["symbol", "date", "close", "daily_return_pct", "rolling_7d_avg_return_pct",
                          "rolling_30d_avg_return_pct", "rolling_30d_volatility", "cumulative_return_pct",
                          "recency_rank"]
@@ -82,7 +87,7 @@ def stream_bar_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bars maintained from the extract rows read as a stream."""
     ensure_checkpoint_dir(spark)
     table = stream_bar_upsert(spark, stream_table(spark, data_dir, "equity_prices"), work_dir(spark, "stream_bars"))
-    return spark.read.parquet(table).select(*EQUITY_PRICES.fieldNames())
+    return read_or_empty(spark, table, MONTHLY_BARS).select(*EQUITY_PRICES.fieldNames())
 
 
 def stream_equity_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
