@@ -290,3 +290,27 @@ def test_annualised_risk(daily, returns_pd):
         assert close(row.annual_return_pct, r.mean() * 252) and close(row.annual_volatility_pct, r.std(ddof=1) * 252 ** 0.5)
         sd = r.std(ddof=1)
         assert close(row.return_to_risk, (r.mean() * 252) / (sd * 252 ** 0.5) if sd > 0 else None, 1e-6)
+
+
+def test_drawdown_recovery(spark, data_name):
+    bars = equities.current_bars_from(spark, sf_dir(data_name), ["close"])
+    pdf = bars.select("symbol", "date", "close").toPandas()
+    pdf = pdf[pdf.close.notna() & (pdf.close > 0)].sort_values(["symbol", "date"])
+    expected = {}
+    for sym, g in pdf.groupby("symbol"):
+        closes, dates = g.close.to_numpy(), list(g.date)
+        peak, peak_i, best = -1.0, 0, (0.0, 0, None)
+        for i, c in enumerate(closes):
+            if c > peak:
+                peak, peak_i = c, i
+            dd = (c / peak - 1) * 100
+            if dd < best[0]:
+                best = (dd, i, peak_i)
+        if best[2] is None:
+            expected[sym] = (None, None)
+            continue
+        trough, peak_close = best[1], closes[best[2]]
+        rec = next((j for j in range(trough + 1, len(closes)) if closes[j] >= peak_close), None)
+        expected[sym] = (None, None) if rec is None else (dates[rec], rec - trough)
+    got = {r.symbol: (r.recovery_date, r.recovery_bars) for r in analytics.drawdown_recovery(bars).collect()}
+    assert got == expected

@@ -115,6 +115,10 @@ def rolling_correlation_to_index(returns: DataFrame, rows: int = 30, min_rows: i
 
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Per symbol: the deepest fall of close below its running peak, with peak and trough dates."""
+    return _deepest_drawdown(bars).drop("_peak_close")
+
+
+def _deepest_drawdown(bars: DataFrame) -> DataFrame:
     w = ordered("symbol", "date")
     positive = bars.where(F.col("close").isNotNull() & (F.col("close") > 0)).select("symbol", "date", "close")
     # Running peak with the earliest date it was reached: max of (close, -day number).
@@ -122,12 +126,36 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     dd = positive.withColumn("_peak", peak).withColumn(
         "_dd", (F.col("close") / F.col("_peak.c") - F.lit(1.0)) * F.lit(100.0))
     worst = dd.groupBy("symbol").agg(F.min(F.struct(
-        F.col("_dd").alias("dd"), F.col("date").alias("trough"), (-F.col("_peak.d")).alias("peak_day"))).alias("_w"))
+        F.col("_dd").alias("dd"), F.col("date").alias("trough"), (-F.col("_peak.d")).alias("peak_day"),
+        F.col("_peak.c").alias("peak_close"))).alias("_w"))
     return worst.select(
         "symbol",
         (F.col("_w.dd") + F.lit(0.0)).alias("max_drawdown_pct"),
         F.when(F.col("_w.dd") < 0, F.date_from_unix_date(F.col("_w.peak_day").cast("int"))).alias("peak_date"),
-        F.col("_w.trough").alias("trough_date"))
+        F.col("_w.trough").alias("trough_date"),
+        F.col("_w.peak_close").alias("_peak_close"))
+
+
+def drawdown_recovery(bars: DataFrame) -> DataFrame:
+    """Per symbol's deepest drawdown: when (and after how many bars) the close first regained the peak.
+
+    ``recovery_date`` is the first bar after the trough whose close is at or
+    above the peak close; NULL while not recovered and for a symbol that never
+    fell.  ``recovery_bars`` counts bars from the trough to the recovery.
+    """
+    worst = _deepest_drawdown(bars)
+    positive = bars.where(F.col("close").isNotNull() & (F.col("close") > 0)).select("symbol", "date", "close")
+    after = (positive.join(worst.select("symbol", "trough_date", "_peak_close"), "symbol")
+             .where(F.col("date") > F.col("trough_date")))
+    recovered = after.groupBy("symbol").agg(
+        F.min(F.when(F.col("close") >= F.col("_peak_close"), F.col("date"))).alias("recovery_date"))
+    counted = (after.join(recovered, "symbol")
+               .groupBy("symbol").agg(F.count_if(F.col("date") <= F.col("recovery_date")).alias("_bars")))
+    return (worst.join(recovered, "symbol", "left").join(counted, "symbol", "left")
+            .select("symbol", "max_drawdown_pct", "peak_date", "trough_date",
+                    F.when(F.col("max_drawdown_pct") < 0, F.col("recovery_date")).alias("recovery_date"),
+                    F.when((F.col("max_drawdown_pct") < 0) & F.col("recovery_date").isNotNull(),
+                           F.col("_bars")).alias("recovery_bars")))
 
 
 def monthly_returns(bars: DataFrame) -> DataFrame:
@@ -244,6 +272,11 @@ def max_drawdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return max_drawdown(equities.current_bars_from(spark, data_dir, ["close"]))
 
 
+def drawdown_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: deepest drawdown and when its close first regained the peak."""
+    return drawdown_recovery(equities.current_bars_from(spark, data_dir, ["close"]))
+
+
 def monthly_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and month: first-to-last close return."""
     return monthly_returns(equities.current_bars_from(spark, data_dir, ["close"]))
