@@ -5,6 +5,7 @@ import tempfile
 
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
 
 from tests.oracle import sf_dir
 from tickwise.plans import equities, ingest, macro
@@ -41,8 +42,9 @@ class Landing:
         return self.folder
 
 
-def test_bar_upsert_stream_restarts_to_current_bars(spark):
-    data = sf_dir("sf0.001")
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_bar_upsert_stream_restarts_to_current_bars(spark, sf):
+    data = sf_dir(sf)
     landing = Landing(data, "equity_prices", 4)
     root = work_dir(spark, "test_stream_bars")
     folder = landing.land(2)
