@@ -55,13 +55,13 @@ def test_bar_upsert_stream_restarts_to_current_bars(spark, sf):
     assert same(got.select(*equities.current_bars_from(spark, data).columns), equities.current_bars_from(spark, data))
 
 
-def test_equity_returns_stream_revises_rows(spark):
-    data = sf_dir("sf0.001")
-    folder = Landing(data, "equity_prices", 3).land()
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_equity_returns_stream_revises_rows(spark, sf):
+    data = sf_dir(sf)
+    folder = Landing(data, "equity_prices", 6).land()
     path = bars.stream_equity_returns(spark, common.stream_table(spark, folder, "equity_prices", 1),
-                                      work_dir(spark, "test_stream_returns"))
-    cols = bars.STREAM_RETURN_COLUMNS
-    assert same(spark.read.parquet(path).select(*cols), equities.equity_returns_from(spark, data).select(*cols))
+                                      work_dir(spark, "test_stream_returns"), buckets=4)
+    assert same(bars.read_equity_returns(spark, path), equities.equity_returns_from(spark, data))
 
 
 def test_macro_latest_stream(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tickwise.operators.series import recency_rank
 from tickwise.plans import equities
 from tickwise.schemas import EQUITY_PRICES
 from tickwise.session import ensure_checkpoint_dir, work_dir
@@ -44,27 +45,60 @@ def stream_bar_upsert(spark: SparkSession, source: DataFrame, root: str) -> str:
     return table
 
 
+def bucket_year(buckets: int = SYMBOL_BUCKETS):
+    """Partition of a bar in the maintained tables: its symbol bucket and its year, as one number."""
+    return (symbol_bucket(buckets) * F.lit(10_000) + F.year("date")).cast("int")
+
+
 def refresh_returns(spark: SparkSession, batch: DataFrame, bars_path: str, returns_path: str,
                     buckets: int = SYMBOL_BUCKETS) -> None:
-    """Merge a batch into the bucketed bars table, then recompute the returns of the touched buckets.
-
-    Every row of a touched symbol is recomputed, because a late or restated
-    bar changes the windows after it and a new bar changes every recency rank.
+    """Merge a batch of extract rows into the bars table and revise the returns it changes.
+
+    A delivery for symbol S dated D changes only S's rows dated D or later:
+    returns and windows look backwards, and the first close (the base of the
+    cumulative return) changes only when D is S's first date, in which case
+    every row is dated D or later anyway.  So for each touched symbol the rows
+    from the year of its earliest delivered date onward are recomputed from
+    its full history, and only the (bucket, year) partitions holding them are
+    rewritten; rows of other symbols in those partitions are carried over
+    unchanged.  The recency rank, which every new bar changes, is not stored
+    but derived when the table is read.
     """
     keyed = _keyed(batch)
-    upsert_latest(spark, keyed, bars_path, BAR_KEY, DELIVERY_ORDER, "bucket", symbol_bucket(buckets))
+    upsert_latest(spark, keyed, bars_path, BAR_KEY, DELIVERY_ORDER, "part", bucket_year(buckets))
+    since = keyed.groupBy("symbol").agg(F.year(F.min("date")).alias("_from_year"))
+    # Touched buckets are bounded by the bucket count; filtering on them prunes
+    # the history scan to those buckets' partitions.
     touched = [r[0] for r in keyed.select(symbol_bucket(buckets).alias("b")).distinct().collect()]
     if not touched:
         return
-    bars = (read_or_empty(spark, bars_path, BUCKETED_BARS).where(F.col("bucket").isin(touched))
-            .drop("bucket"))
-    returns = equities.equity_returns(bars).withColumn("bucket", symbol_bucket(buckets)).checkpoint(eager=True)
-    (returns.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(returns_path))
+    history = (read_or_empty(spark, bars_path, PARTITIONED_BARS)
+               .where(F.floor(F.col("part") / F.lit(10_000)).isin(touched)).drop("part")
+               .join(since.select("symbol"), "symbol", "left_semi"))
+    revised = (equities.equity_returns(history).drop("recency_rank")
+               .join(since, "symbol")
+               .where(F.year("date") >= F.col("_from_year")).drop("_from_year")
+               .withColumn("part", bucket_year(buckets)))
+    revised = revised.checkpoint(eager=True)
+    # Partitions to rewrite are (bucket, year) pairs: bounded by the layout,
+    # not by the data, so they can be listed on the driver for pruning.
+    parts = [r[0] for r in revised.select("part").distinct().collect()]
+    if not parts:
+        return
+    stored = read_if_exists(spark, returns_path)
+    if stored is not None:
+        kept = (stored.where(F.col("part").isin(parts))
+                .join(revised.select("symbol", "part").distinct(), ["symbol", "part"], "left_anti"))
+        revised = revised.unionByName(kept.select(*revised.columns)).checkpoint(eager=True)
+    (revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("part").parquet(returns_path))
 
 
 def stream_equity_returns(spark: SparkSession, source: DataFrame, root: str, buckets: int = SYMBOL_BUCKETS) -> str:
-    """Maintain equity returns for bars arriving as a stream; returns the result table's path."""
+    """Maintain equity returns for bars arriving as a stream; returns the result table's path.
+
+    Read the result with :func:`read_equity_returns`, which adds the recency rank.
+    """
     bars_path, returns_path = f"{root}/bars", f"{root}/equity_returns"
     writer = source.writeStream.foreachBatch(
         lambda df, _id: refresh_returns(spark, df, bars_path, returns_path, buckets))
@@ -72,9 +106,18 @@ def stream_equity_returns(spark: SparkSession, source: DataFrame, root: str, buc
     return returns_path
 
 
+def read_equity_returns(spark: SparkSession, returns_path: str) -> DataFrame:
+    """The maintained returns with the recency rank derived from each symbol's current bars."""
+    stored = read_if_exists(spark, returns_path)
+    if stored is None:
+        return equities.equity_returns(spark.createDataFrame([], EQUITY_PRICES))
+    return (stored.drop("part").withColumn("recency_rank", recency_rank("symbol", "date"))
+            .select(*equities.EQUITY_RETURN_COLUMNS))
+
+
 #: Stored layouts of the two bar tables the streams keep.
 MONTHLY_BARS = T.StructType(EQUITY_PRICES.fields + [T.StructField("bar_month", T.DateType())])
-BUCKETED_BARS = T.StructType(EQUITY_PRICES.fields + [T.StructField("bucket", T.IntegerType())])
+PARTITIONED_BARS = T.StructType(EQUITY_PRICES.fields + [T.StructField("part", T.IntegerType())])
 
 STREAM_RETURN_COLUMNS = ["symbol", "date", "close", "daily_return_pct", "rolling_7d_avg_return_pct",
                          "rolling_30d_avg_return_pct", "rolling_30d_volatility", "cumulative_return_pct",
@@ -95,8 +138,4 @@ def stream_equity_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     path = stream_equity_returns(spark, stream_table(spark, data_dir, "equity_prices"),
                                  work_dir(spark, "stream_returns"))
-    result = read_if_exists(spark, path)
-    if result is None:
-        return spark.createDataFrame([], equities.equity_returns(
-            spark.createDataFrame([], EQUITY_PRICES)).select(*STREAM_RETURN_COLUMNS).schema)
-    return result.select(*STREAM_RETURN_COLUMNS)
+    return read_equity_returns(spark, path).select(*STREAM_RETURN_COLUMNS)
