@@ -86,3 +86,15 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert str(df.select(numeric.utc_date("ts")).first()[0]) == "2024-01-02"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_utc_hour_start_ignores_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        # 2024-01-02 10:45:00.5 UTC
+        df = spark.createDataFrame([(1704192300 * 10**6 + 500_000,)], "us long").select(
+            F.timestamp_micros("us").alias("ts"))
+        got = df.select(F.unix_micros(numeric.utc_hour_start("ts"))).first()[0]
+        assert got == 1704189600 * 10**6
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

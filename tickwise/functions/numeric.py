@@ -139,3 +139,9 @@ def strict_date(text, what: str) -> Column:
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour_start(ts) -> Column:
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros((F.floor(F.unix_micros(col_of(ts)) / hour) * hour).cast("bigint"))

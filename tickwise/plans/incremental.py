@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tickwise.functions.numeric import utc_date
 from tickwise.plans.ingest import PRICE_INGEST_COLUMNS
 from tickwise.session import work_dir
 from tickwise.sources import payloads as pl
@@ -45,7 +46,8 @@ class ResumablePriceIngest:
         return f"{self.state_dir}/progress"
 
     def _batch_of(self):
-        return F.date_trunc(self.period, F.col("requested_at"))
+        """First day (UTC) of the period holding each payload's request time."""
+        return F.trunc(utc_date("requested_at"), self.period)
 
     def done_batches(self) -> set:
         progress = read_if_exists(self.spark, self.progress_path)
@@ -58,7 +60,7 @@ class ResumablePriceIngest:
         return sorted(s for s in starts if s not in done)
 
     def _write_batch(self, df: DataFrame, path: str, start) -> None:
-        (df.withColumn(BATCH_COLUMN, F.lit(start).cast("timestamp"))
+        (df.withColumn(BATCH_COLUMN, F.lit(start))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(path))
 
@@ -68,21 +70,21 @@ class ResumablePriceIngest:
         for start in self.pending_batches(payloads):
             if max_batches is not None and ran >= max_batches:
                 break
-            batch = payloads.where(self._batch_of() == F.lit(start).cast("timestamp"))
+            batch = payloads.where(self._batch_of() == F.lit(start))
             classified = pl.classify_price_payloads(batch).drop("payload").checkpoint(eager=True)
             self._write_batch(pl.price_bars(classified).select(*PRICE_INGEST_COLUMNS), self.bars_path, start)
             self._write_batch(pl.payload_rejects(classified, "payload_id", "symbol"), self.rejects_path, start)
-            (self.spark.createDataFrame([(start,)], f"{BATCH_COLUMN} timestamp")
+            (self.spark.createDataFrame([(start,)], f"{BATCH_COLUMN} date")
              .write.mode("append").parquet(self.progress_path))
             ran += 1
         return ran
 
     def bars(self) -> DataFrame:
-        schema = T.StructType.fromDDL(f"{BAR_SCHEMA}, {BATCH_COLUMN} timestamp")
+        schema = T.StructType.fromDDL(f"{BAR_SCHEMA}, {BATCH_COLUMN} date")
         return read_or_empty(self.spark, self.bars_path, schema).select(*PRICE_INGEST_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        schema = T.StructType.fromDDL(f"{REJECT_SCHEMA}, {BATCH_COLUMN} timestamp")
+        schema = T.StructType.fromDDL(f"{REJECT_SCHEMA}, {BATCH_COLUMN} date")
         return read_or_empty(self.spark, self.rejects_path, schema).select("payload_id", "symbol", "reason")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tickwise.functions.numeric import utc_hour_start
 from tickwise.plans.audits import LATE_AFTER_DAYS, lateness_days
 from tickwise.session import ensure_checkpoint_dir, work_dir
 from tickwise.sources.keyed_table import read_or_empty
@@ -13,7 +14,7 @@ LATE_ALERT_SCHEMA = "symbol string, date date, extract_id bigint, lateness_days
 
 
 def _hour():
-    return F.date_trunc("hour", F.col("extracted_at")).alias("window_start")
+    return utc_hour_start("extracted_at").alias("window_start")
 
 
 def record_arrivals(batch: DataFrame, root: str, batch_id: int) -> None:
