@@ -314,3 +314,23 @@ def test_drawdown_recovery(spark, data_name):
         expected[sym] = (None, None) if rec is None else (dates[rec], rec - trough)
     got = {r.symbol: (r.recovery_date, r.recovery_bars) for r in analytics.drawdown_recovery(bars).collect()}
     assert got == expected
+
+
+def test_indicator_release_calendar(spark, data_name):
+    raw = pd.read_parquet(os.path.join(sf_dir(data_name), "macro_indicators.parquet"))
+    raw["day"] = raw["extracted_at"].dt.tz_convert("UTC").dt.date
+    first = raw.groupby(["series_id", "date"]).day.min().reset_index()
+    expected = {}
+    for sid, g in first.groupby("series_id"):
+        days = sorted(set(g.day))
+        gaps = [(b - a).days for a, b in zip(days, days[1:])]
+        med = float(np.median(gaps)) if gaps else None
+        nxt = None if med is None else days[-1] + pd.Timedelta(days=int(math.floor(med + 0.5)))
+        expected[sid] = (len(days), days[-1], med, nxt if nxt is None else nxt.date() if hasattr(nxt, "date") else nxt)
+    from tickwise.sources import tables
+    got = {r.series_id: (r.release_days, r.last_release_date, r.median_gap_days, r.next_expected_date)
+           for r in indicators.indicator_release_calendar(tables.macro_indicators(spark, sf_dir(data_name))).collect()}
+    assert got.keys() == expected.keys()
+    for sid, e in expected.items():
+        g = got[sid]
+        assert g[0] == e[0] and g[1] == e[1] and close(g[2], e[2]) and g[3] == e[3], sid

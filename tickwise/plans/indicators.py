@@ -37,6 +37,28 @@ def indicator_release_lag(indicators: DataFrame) -> DataFrame:
         F.avg("_lag").alias("mean_lag_days"))
 
 
+def indicator_release_calendar(indicators: DataFrame) -> DataFrame:
+    """Per series: release days, the median gap between them and the expected next release day.
+
+    A release day is a UTC day on which the series first published at least
+    one observation.  The next release is expected one median gap after the
+    latest release day (NULL with a single release day).
+    """
+    first = indicators.groupBy("series_id", "date").agg(utc_date(F.min("extracted_at")).alias("_day"))
+    days = first.select("series_id", "_day").distinct()
+    gaps = days.withColumn("_gap", F.datediff("_day", F.lag("_day").over(ordered("series_id", "_day"))))
+    # The exact median buffers a group's gaps; a series has at most one
+    # release day per calendar day, so the buffer is bounded by the calendar.
+    stats = gaps.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("release_days"),
+        F.max("_day").alias("last_release_date"),
+        F.median("_gap").alias("median_gap_days"))
+    return stats.withColumn(
+        "next_expected_date",
+        F.when(F.col("median_gap_days").isNotNull(),
+               F.date_add("last_release_date", F.round("median_gap_days").cast("int"))))
+
+
 def macro_year_over_year(observations: DataFrame) -> DataFrame:
     """Percent change of each observation against the same period one year earlier.
 
@@ -152,6 +174,11 @@ def indicator_release_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator_release_lag(tables.macro_indicators(spark, data_dir))
 
 
+def indicator_release_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: release days, median gap and the expected next release day."""
+    return indicator_release_calendar(tables.macro_indicators(spark, data_dir))
+
+
 def macro_year_over_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year percent change of every current observation."""
     return macro_year_over_year(macro.current_observations_from(spark, data_dir))
