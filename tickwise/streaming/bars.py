@@ -13,10 +13,10 @@ from tickwise.streaming.common import run_available, stream_table
 
 BAR_KEY = ["symbol", "date"]
 DELIVERY_ORDER = equities.DELIVERY_ORDER + equities.TIE_BREAK
-#: Symbol buckets of the maintained returns table: a micro-batch rewrites only
-#: the buckets of the symbols it touches, so a batch touching k symbols
-#: rewrites at most k / SYMBOL_BUCKETS of the table.  Raise it with the
-#: number of symbols.
+#: Symbol buckets of the maintained bar and return tables.  Both are
+#: partitioned by (bucket, year), so a micro-batch rewrites only the partitions
+#: of the symbols it touches, from each one's earliest delivered year onward.
+#: Raise it with the number of symbols.
 SYMBOL_BUCKETS = 256
 
 
@@ -25,6 +25,7 @@ def _keyed(batch: DataFrame) -> DataFrame:
 
 
 def symbol_bucket(buckets: int = SYMBOL_BUCKETS):
+    """Stable hash bucket of a symbol."""
     return F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")
 
 
