@@ -54,6 +54,20 @@ INDICATOR_RESPONSE_SCHEMA = T.StructType([
 PRICE_BAR_FIELDS = ["date", "open", "high", "low", "close", "volume"]
 
 
+def spread_for_parsing(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows over every core when they arrive in fewer partitions than that.
+
+    Decoding JSON is CPU-bound.  A landed table read as one large split (one
+    file, one row group) would otherwise be parsed by a single task; when the
+    input already has at least as many partitions as the cluster has cores,
+    it is left as it is and no shuffle is added.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def _any_null(item: Column, fields) -> Column:
     return reduce(operator.or_, [item.getField(f).isNull() for f in fields])
 
@@ -91,7 +105,8 @@ def classify_price_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_LIMI
             parse_whole(fields.getItem(PRICE_FIELDS[4])).alias("volume"),
         )
 
-    parsed = payloads.withColumn("_parsed", F.from_json(payload, PRICE_RESPONSE_SCHEMA, JSON_OPTIONS))
+    parsed = spread_for_parsing(payloads).withColumn("_parsed", F.from_json(payload, PRICE_RESPONSE_SCHEMA,
+                                                                            JSON_OPTIONS))
     series = F.col("_parsed").getField(PRICE_SERIES_KEY)
     return (parsed
             .withColumn("bars", F.transform(F.slice(F.map_entries(series), 1, limit), typed))
@@ -150,7 +165,8 @@ def classify_indicator_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_
     present = F.filter(newest, lambda o: ~o.getField("v").eqNullSafe(F.lit(MISSING_VALUE_MARKER)))
     typed = F.transform(present, lambda o: F.struct(parse_iso_date(o.getField("d")).alias("date"),
                                                     parse_decimal(o.getField("v")).alias("value")))
-    return (payloads.withColumn("_parsed", F.from_json(payload, INDICATOR_RESPONSE_SCHEMA, JSON_OPTIONS))
+    return (spread_for_parsing(payloads)
+            .withColumn("_parsed", F.from_json(payload, INDICATOR_RESPONSE_SCHEMA, JSON_OPTIONS))
             .withColumn("observations", typed)
             .withColumn("reason", _reason(payload, F.col("_parsed"), obs,
                                           F.exists(F.col("observations"),
