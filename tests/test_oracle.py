@@ -38,6 +38,10 @@ CASES = {
     "indicator_release_lag": (indicators.indicator_release_lag_job, indicators_sql.INDICATOR_RELEASE_LAG_SQL),
     "trend_transition_counts": (indicators.trend_transition_counts_job, indicators_sql.TREND_TRANSITION_COUNTS_SQL),
     "uncatalogued_series": (ingest.uncatalogued_series_job, indicators_sql.UNCATALOGUED_SERIES_SQL),
+    "macro_year_over_year": (indicators.macro_year_over_year_job, indicators_sql.MACRO_YEAR_OVER_YEAR_SQL),
+    "macro_daily_forward_fill": (indicators.macro_daily_forward_fill_job, indicators_sql.MACRO_DAILY_FORWARD_FILL_SQL),
+    "indicator_release_calendar": (indicators.indicator_release_calendar_job,
+                                   indicators_sql.INDICATOR_RELEASE_CALENDAR_SQL),
     "watchlist_select": (watchlists.watchlist_select_job, watchlists_sql.WATCHLIST_SELECT_SQL),
     "watchlist_bars": (watchlists.watchlist_bars_job, watchlists_sql.WATCHLIST_BARS_SQL),
     "watchlist_performance": (watchlists.watchlist_performance_job, watchlists_sql.WATCHLIST_PERFORMANCE_SQL),

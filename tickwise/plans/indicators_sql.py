@@ -1,6 +1,6 @@
 """Cross-check SQL (DuckDB dialect) for the indicator analytics; see ``equities_sql``."""
 
-from tickwise.plans.macro_sql import MACRO_SIGNALS_SQL
+from tickwise.plans.macro_sql import CURRENT_OBSERVATIONS_SQL, MACRO_SIGNALS_SQL
 
 #: Observations whose value changed between releases.
 INDICATOR_REVISIONS_SQL = """
@@ -53,3 +53,47 @@ SELECT i.series_id,
 FROM ids i
 WHERE i.series_id IS NOT NULL AND i.series_id NOT IN (SELECT series_id FROM series_catalogue WHERE series_id IS NOT NULL)
 """
+
+#: Year-over-year change against the same period a year earlier (364 days for weekly series).
+MACRO_YEAR_OVER_YEAR_SQL = f"""
+WITH obs AS ({CURRENT_OBSERVATIONS_SQL}),
+kind AS (SELECT series_id, bool_or(day(date) <> 1) AS weekly FROM obs GROUP BY series_id)
+SELECT o.series_id, o.date, o.value, b.value AS base_value,
+       (o.value - b.value) / nullif(b.value, 0) * 100 AS yoy_pct
+FROM obs o JOIN kind k ON k.series_id = o.series_id
+JOIN obs b ON b.series_id = o.series_id
+          AND b.date = CASE WHEN k.weekly THEN CAST(o.date - INTERVAL 364 DAY AS DATE)
+                            ELSE CAST(o.date - INTERVAL 1 YEAR AS DATE) END
+"""
+
+#: Headline indicators as daily series carrying the latest observation forward.
+MACRO_DAILY_FORWARD_FILL_SQL = f"""
+WITH points AS (
+  SELECT indicator_name, date, arg_max(value, series_id) AS value
+  FROM ({CURRENT_OBSERVATIONS_SQL})
+  WHERE indicator_name IN ('inflation_cpi', 'fed_funds_rate', 'unemployment_rate', 'gdp') AND value IS NOT NULL
+  GROUP BY indicator_name, date
+),
+days AS (
+  SELECT indicator_name, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM points GROUP BY indicator_name
+)
+SELECT d.indicator_name, d.day, p.value, p.date AS as_of_date
+FROM days d ASOF JOIN points p ON d.indicator_name = p.indicator_name AND d.day >= p.date
+"""
+
+#: Per series: release days, median gap and the expected next release day.
+INDICATOR_RELEASE_CALENDAR_SQL = """
+WITH first AS (
+  SELECT series_id, date, CAST(timezone('UTC', min(extracted_at)) AS DATE) AS day
+  FROM macro_indicators GROUP BY series_id, date
+),
+days AS (SELECT DISTINCT series_id, day FROM first),
+gaps AS (SELECT series_id, day, date_diff('day', lag(day) OVER (PARTITION BY series_id ORDER BY day), day) AS gap
+         FROM days)
+SELECT series_id, count(*) AS release_days, max(day) AS last_release_date,
+       median(gap) AS median_gap_days,
+       CASE WHEN median(gap) IS NOT NULL
+            THEN CAST(max(day) + CAST(round(median(gap)) AS INTEGER) AS DATE) END AS next_expected_date
+FROM gaps GROUP BY series_id
+"""
