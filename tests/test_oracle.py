@@ -5,7 +5,7 @@ import pytest
 from tests.oracle import assert_same_rows, duckdb_frame, sf_dir
 from tickwise.plans import (
     analytics, analytics_sql, audits, audits_sql, equities, equities_sql, indicators, indicators_sql,
-    ingest, macro, macro_sql, refresh, summary, summary_sql, watchlists, watchlists_sql,
+    ingest, ingest_sql, macro, macro_sql, refresh, summary, summary_sql, watchlists, watchlists_sql,
 )
 
 CASES = {
@@ -38,6 +38,9 @@ CASES = {
     "indicator_release_lag": (indicators.indicator_release_lag_job, indicators_sql.INDICATOR_RELEASE_LAG_SQL),
     "trend_transition_counts": (indicators.trend_transition_counts_job, indicators_sql.TREND_TRANSITION_COUNTS_SQL),
     "uncatalogued_series": (ingest.uncatalogued_series_job, indicators_sql.UNCATALOGUED_SERIES_SQL),
+    "price_payload_ingest": (ingest.price_payload_ingest_job, ingest_sql.PRICE_PAYLOAD_INGEST_SQL),
+    "price_payload_rejects": (ingest.price_payload_rejects_job, ingest_sql.PRICE_PAYLOAD_REJECTS_SQL),
+    "payload_coverage": (ingest.payload_coverage_job, ingest_sql.PAYLOAD_COVERAGE_SQL),
     "macro_year_over_year": (indicators.macro_year_over_year_job, indicators_sql.MACRO_YEAR_OVER_YEAR_SQL),
     "macro_daily_forward_fill": (indicators.macro_daily_forward_fill_job, indicators_sql.MACRO_DAILY_FORWARD_FILL_SQL),
     "indicator_release_calendar": (indicators.indicator_release_calendar_job,
