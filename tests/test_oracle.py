@@ -41,6 +41,8 @@ CASES = {
     "price_payload_ingest": (ingest.price_payload_ingest_job, ingest_sql.PRICE_PAYLOAD_INGEST_SQL),
     "price_payload_rejects": (ingest.price_payload_rejects_job, ingest_sql.PRICE_PAYLOAD_REJECTS_SQL),
     "payload_coverage": (ingest.payload_coverage_job, ingest_sql.PAYLOAD_COVERAGE_SQL),
+    "indicator_payload_ingest": (ingest.indicator_payload_ingest_job, ingest_sql.INDICATOR_PAYLOAD_INGEST_SQL),
+    "indicator_payload_rejects": (ingest.indicator_payload_rejects_job, ingest_sql.INDICATOR_PAYLOAD_REJECTS_SQL),
     "macro_year_over_year": (indicators.macro_year_over_year_job, indicators_sql.MACRO_YEAR_OVER_YEAR_SQL),
     "macro_daily_forward_fill": (indicators.macro_daily_forward_fill_job, indicators_sql.MACRO_DAILY_FORWARD_FILL_SQL),
     "indicator_release_calendar": (indicators.indicator_release_calendar_job,

@@ -83,3 +83,57 @@ covered AS (
 SELECT q.symbol, q.payloads, q.rejected, c.first_date, c.last_date, coalesce(c.distinct_dates, 0) AS distinct_dates
 FROM requests q LEFT JOIN covered c ON c.symbol = q.symbol
 """
+
+
+#: Each indicator response classified, and its newest 30 observations (markers dropped after the cap) typed.
+_INDICATOR_ENTRIES_SQL = r"""
+WITH p AS (
+  SELECT payload_id, series_id, payload,
+         CASE WHEN json_valid(payload) THEN json_type(payload) END AS doc_type
+  FROM indicator_payloads
+),
+s AS (
+  SELECT payload_id, series_id, doc_type,
+         CASE WHEN doc_type = 'OBJECT' AND json_type(payload, '$.observations') = 'ARRAY'
+              THEN json_extract(payload, '$.observations') END AS obs
+  FROM p
+),
+items AS (
+  SELECT payload_id, series_id, i,
+         json_extract_string(obs, '$[' || (i - 1) || '].date') AS d,
+         json_extract_string(obs, '$[' || (i - 1) || '].value') AS v
+  FROM s, unnest(range(1, CAST(json_array_length(obs) AS BIGINT) + 1)) AS r(i)
+  WHERE obs IS NOT NULL
+),
+newest AS (
+  SELECT *, row_number() OVER (PARTITION BY payload_id ORDER BY d DESC NULLS LAST, i) AS rank
+  FROM items
+),
+kept AS (
+  SELECT payload_id, series_id,
+         CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(d AS DATE) END AS date,
+         CASE WHEN regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(v AS DOUBLE) END AS value
+  FROM newest WHERE rank <= 30 AND v IS DISTINCT FROM '.'
+),
+reasons AS (
+  SELECT s.payload_id, s.series_id,
+         CASE WHEN s.doc_type IS DISTINCT FROM 'OBJECT' THEN 'malformed_json'
+              WHEN s.obs IS NULL THEN 'missing_key'
+              WHEN EXISTS (SELECT 1 FROM kept k WHERE k.payload_id = s.payload_id
+                           AND (k.date IS NULL OR k.value IS NULL)) THEN 'bad_value'
+         END AS reason
+  FROM s
+)
+"""
+
+#: Indicator responses that are malformed, lack observations or carry bad values.
+INDICATOR_PAYLOAD_REJECTS_SQL = _INDICATOR_ENTRIES_SQL + """
+SELECT payload_id, series_id, reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+#: Named observations of good indicator responses of catalogued series.
+INDICATOR_PAYLOAD_INGEST_SQL = _INDICATOR_ENTRIES_SQL + """
+SELECT k.payload_id, k.series_id, c.indicator_name, k.date, k.value
+FROM kept k JOIN reasons r ON r.payload_id = k.payload_id JOIN series_catalogue c ON c.series_id = k.series_id
+WHERE r.reason IS NULL
+"""
