@@ -26,6 +26,7 @@ CASES = {
     "monthly_returns": (analytics.monthly_returns_job, analytics_sql.MONTHLY_RETURNS_SQL),
     "volume_spikes": (analytics.volume_spikes_job, analytics_sql.VOLUME_SPIKES_SQL),
     "max_drawdown": (analytics.max_drawdown_job, analytics_sql.MAX_DRAWDOWN_SQL),
+    "drawdown_recovery": (analytics.drawdown_recovery_job, analytics_sql.DRAWDOWN_RECOVERY_SQL),
     "bar_quality_quarantine": (audits.bar_quality_quarantine_job, audits_sql.BAR_QUALITY_QUARANTINE_SQL),
     "bar_restatements": (audits.bar_restatements_job, audits_sql.BAR_RESTATEMENTS_SQL),
     "repeated_extract_rows": (audits.repeated_extract_rows_job, audits_sql.REPEATED_EXTRACT_ROWS_SQL),

@@ -64,3 +64,34 @@ SELECT t.symbol, t.dd + 0.0 AS max_drawdown_pct,
        t.trough_date
 FROM t WHERE rn = 1
 """
+
+
+#: Per symbol's deepest drawdown: the first later bar that regains the peak close, and the bars it took.
+DRAWDOWN_RECOVERY_SQL = f"""
+WITH b AS (
+  SELECT symbol, date, close,
+         max(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM ({CURRENT_BARS_SQL}) WHERE close IS NOT NULL AND close > 0
+), d AS (SELECT *, (close / peak - 1) * 100 AS dd FROM b),
+t AS (
+  SELECT symbol, dd, date AS trough_date, peak,
+         row_number() OVER (PARTITION BY symbol ORDER BY dd, date) AS rn FROM d
+),
+w AS (
+  SELECT t.symbol, t.dd + 0.0 AS max_drawdown_pct,
+         CASE WHEN t.dd < 0 THEN (SELECT min(b.date) FROM b WHERE b.symbol = t.symbol AND b.close = t.peak
+                                   AND b.date <= t.trough_date) END AS peak_date,
+         t.trough_date, t.peak
+  FROM t WHERE rn = 1
+),
+rec AS (
+  SELECT w.symbol, min(b.date) FILTER (WHERE b.close >= w.peak) AS recovery_date
+  FROM w JOIN b ON b.symbol = w.symbol AND b.date > w.trough_date GROUP BY w.symbol
+)
+SELECT w.symbol, w.max_drawdown_pct, w.peak_date, w.trough_date,
+       CASE WHEN w.max_drawdown_pct < 0 THEN r.recovery_date END AS recovery_date,
+       CASE WHEN w.max_drawdown_pct < 0 AND r.recovery_date IS NOT NULL THEN
+            (SELECT count(*) FROM b WHERE b.symbol = w.symbol AND b.date > w.trough_date AND b.date <= r.recovery_date)
+       END AS recovery_bars
+FROM w LEFT JOIN rec r ON r.symbol = w.symbol
+"""
