@@ -5,10 +5,15 @@ import pytest
 from tests.oracle import assert_same_rows, duckdb_frame, sf_dir
 from tickwise.plans import (
     analytics, analytics_sql, audits, audits_sql, equities, equities_sql, indicators, indicators_sql,
-    ingest, ingest_sql, macro, macro_sql, refresh, summary, summary_sql, watchlists, watchlists_sql,
+    ingest, ingest_sql, macro, macro_sql, operators, operators_sql, refresh, summary, summary_sql, watchlists, watchlists_sql,
 )
 
 CASES = {
+    "previous_close": (operators.previous_close, operators_sql.PREVIOUS_CLOSE_SQL),
+    "rolling_30d_volatility": (operators.rolling_30d_volatility, operators_sql.ROLLING_30D_VOLATILITY_SQL),
+    "pct_change": (operators.pct_change, operators_sql.PCT_CHANGE_SQL),
+    "valid_returns": (equities.valid_returns_job, operators_sql.VALID_RETURNS_SQL),
+    "staging_prices": (operators.staging_prices, operators_sql.STAGING_PRICES_SQL),
     "current_bars": (refresh.current_bars_job, equities_sql.CURRENT_BARS_SQL),
     "current_observations": (refresh.current_observations_job, macro_sql.CURRENT_OBSERVATIONS_SQL),
     "equity_returns": (equities.equity_returns_job, equities_sql.EQUITY_RETURNS_SQL),
