@@ -11,6 +11,8 @@ from tickwise.llm.exact_duplicates import exact_duplicates
 from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.quality_rules import passes, text_counts
+from tickwise.llm.sharding import shard_documents
+from tickwise.llm.token_counts import token_counts
 from tickwise.sources.tables import read_table
 
 #: The token that ends a document in packed sequences.
@@ -22,6 +24,11 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def rank_vocabulary() -> str:
+    """The byte-level rank file in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
@@ -55,3 +62,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, one row per piece with a checksum of its ids."""
     pieces = pack_documents(documents(spark, data_dir), word_vocabulary(), end_id=END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens and bytes each document has under a unigram vocabulary."""
+    return token_counts(documents(spark, data_dir), rank_vocabulary())
+
+
+def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes."""
+    return (shard_documents(documents(spark, data_dir))
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                    F.lit(None).cast("int").alias("grown_shard")))
