@@ -49,3 +49,22 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     return (rows.select("doc_id", "digest").join(winners, "digest")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.col("digest").alias("text_sha256")))
+
+
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each text: the one with the smallest id, unchanged and with all its columns.
+
+    Of rows that share both id and text, one stays.
+    """
+    kept, digest = _free_names(docs, "kept_id", "digest")
+    # A null id is a key of its own here, so rows without an id are compared like any other.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
+    dropped = exact_duplicates(docs).where("not kept").select(key.alias(kept), F.col("text_sha256").alias(digest)).distinct()
+    return (docs.withColumns({kept: key, digest: F.sha2(normalised("text"), 256)})
+            .join(dropped, [kept, digest], "left_anti").dropDuplicates([kept, digest]).select(*docs.columns))
+
+
+def _free_names(docs: DataFrame, *names: str) -> list[str]:
+    """The names, made longer where a column of ``docs`` has them."""
+    taken = {name.lower() for name in docs.columns}
+    return [name + "_" * max((len(t) for t in taken if t.startswith(name)), default=0) for name in names]

@@ -68,6 +68,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates; its columns stay as they are."""
+    dropped = near_duplicates(docs, shingle_words, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def _sketches(docs: DataFrame, shingle_words: int, band_rows: int, band_count: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickwise.llm.bpe import encode_texts
 from tickwise.llm.exact_duplicates import exact_duplicates
+from tickwise.llm.language_id import fit_language_model, identify_languages
 from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.quality_rules import passes, text_counts
 from tickwise.llm.sharding import shard_documents
+from tickwise.llm.shared_passages import shared_passages
 from tickwise.llm.token_counts import token_counts
 from tickwise.sources.tables import read_table
 
@@ -74,3 +76,20 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return (shard_documents(documents(spark, data_dir))
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def held_out() -> Column:
+    """The third of all documents that no language is learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that has seen two thirds of them."""
+    docs = documents(spark, data_dir)
+    model = fit_language_model(docs.where(~held_out()))
+    return identify_languages(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one, exactly or nearly."""
+    return shared_passages(documents(spark, data_dir))

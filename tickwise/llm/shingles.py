@@ -51,15 +51,21 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, and the n + 1 word offsets of the texts."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+def word_places(data: np.ndarray, offsets: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in the bytes of texts cut at ``offsets``."""
     solid = np.concatenate(([False], ~_IS_SPACE[data], [False]))
     cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[offsets] = True
+    cut[[0, len(data)] if offsets is None else offsets] = True
     starts = np.flatnonzero(solid[1:-1] & (~solid[:-2] | cut[:-1]))
     ends = np.flatnonzero(solid[1:-1] & (~solid[2:] | cut[1:])) + 1
+    return starts, ends
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, and the n + 1 word offsets of the texts."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_places(data, offsets)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[_LOWER[data]] * _powers(_BASE, len(data)), out=sums[1:])
     # Dividing by the power of its start makes a word's hash independent of where it stands.
