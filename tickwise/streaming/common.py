@@ -11,13 +11,13 @@ from tickwise.schemas import TABLE_SCHEMAS
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the landed table ``name`` under ``data_dir`` as a stream of its Parquet files.
 
-    New files that land in the folder are picked up by later micro-batches.
+    The table may be one file, several files whose names start with its name,
+    or a folder of parts.  What lands later is picked up by later micro-batches.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
