@@ -14,6 +14,12 @@ from tickwise.sources import ownership
 #: Text formats shared by writer and reader.
 CSV_OPTIONS = {
     "header": "true",
+    # Keep blanks, line breaks, quotes and the difference between NULL and empty text.
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+    "escape": "\"",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }

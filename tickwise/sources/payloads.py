@@ -32,7 +32,8 @@ from tickwise.schemas import (
 #: Field that receives the text of a response the parser could not read into
 #: the schema (broken JSON, not an object, or a key of the wrong kind).
 CORRUPT_FIELD = "_unreadable"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+STRICT_JSON = {"allowSingleQuotes": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, **STRICT_JSON}
 
 #: The price response as far as the parser reads it: the daily series object,
 #: each entry kept as raw JSON text (document order is preserved).
@@ -72,20 +73,36 @@ def _any_null(item: Column, fields) -> Column:
     return reduce(operator.or_, [item.getField(f).isNull() for f in fields])
 
 
-def _reason(payload: Column, parsed: Column, data: Column, bad: Column) -> Column:
+def _reason(payload: Column, parsed: Column, data: Column, bad: Column, unreadable_entries: Column) -> Column:
     """First failing reason of a parsed response; NULL for a good one.
 
-    The response is decoded once.  Only a response the decoder flagged as
-    unreadable is looked at again, to tell text that is not a JSON object
-    (malformed) from an object whose data key holds the wrong kind of value
-    (missing key).
+    The decoder stops at the end of the first JSON value, so the text must also
+    be one value in all: as the only item of an array it has length 1.  A
+    response the decoder flagged as unreadable is looked at again, to tell text
+    that is not a JSON object (malformed) from an object whose data key holds
+    entries of the wrong kind (``unreadable_entries``, a bad value) or no
+    entries at all (missing key).
     """
-    unreadable = parsed.getField(CORRUPT_FIELD).isNotNull()
-    return (F.when(unreadable & F.json_object_keys(payload).isNull(), F.lit("malformed_json"))
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+    unreadable = parsed.isNull() | parsed.getField(CORRUPT_FIELD).isNotNull()
+    no_object = F.from_json(payload, PRICE_ENTRY_SCHEMA, STRICT_JSON).isNull()
+    return (F.when(~one_value | (unreadable & no_object), F.lit("malformed_json"))
+            .when(unreadable & unreadable_entries, F.lit("bad_value"))
             .when(data.isNull(), F.lit("missing_key"))
             .when(bad, F.lit("bad_value")))
 
 
+def first_entries(series: Column, limit: int) -> Column:
+    """The first ``limit`` entries of a map in document order; a repeated key stands first, with its last value."""
+    keys, entries = F.array_distinct(F.map_keys(series)), F.map_entries(series)
+
+    def last(key: Column) -> Column:
+        return F.element_at(F.filter(entries, lambda entry: entry.getField("key") == key), -1)
+
+    return (F.when(F.size(keys) < F.size(entries), F.transform(F.slice(keys, 1, limit), last))
+            .otherwise(F.slice(entries, 1, limit)))
+
+
 def classify_price_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_LIMIT) -> DataFrame:
     """Add ``reason`` (NULL for a good payload) and ``bars``, the typed first ``limit`` entries.
 
@@ -109,9 +126,9 @@ def classify_price_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_LIMI
                                                                             JSON_OPTIONS))
     series = F.col("_parsed").getField(PRICE_SERIES_KEY)
     return (parsed
-            .withColumn("bars", F.transform(F.slice(F.map_entries(series), 1, limit), typed))
+            .withColumn("bars", F.transform(first_entries(series, limit), typed))
             .withColumn("reason", _reason(payload, F.col("_parsed"), series,
-                                          F.exists(F.col("bars"), lambda b: _any_null(b, PRICE_BAR_FIELDS))))
+                                          F.exists(F.col("bars"), lambda b: _any_null(b, PRICE_BAR_FIELDS)), F.lit(False)))
             .drop("_parsed"))
 
 
@@ -130,7 +147,7 @@ def strict_price_bars(good: DataFrame, limit: int = PAYLOAD_ENTRY_LIMIT) -> Data
     missing or not finite, instead of quarantining it.
     """
     series = F.from_json(F.col("payload"), PRICE_RESPONSE_SCHEMA).getField(PRICE_SERIES_KEY)
-    entries = good.select("payload_id", "symbol", F.inline(F.slice(F.map_entries(series), 1, limit)))
+    entries = good.select("payload_id", "symbol", F.inline(first_entries(series, limit)))
     fields = F.from_json(F.col("value"), PRICE_ENTRY_SCHEMA)
     return entries.select(
         "payload_id", "symbol",
@@ -170,7 +187,9 @@ def classify_indicator_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_
             .withColumn("observations", typed)
             .withColumn("reason", _reason(payload, F.col("_parsed"), obs,
                                           F.exists(F.col("observations"),
-                                                   lambda o: _any_null(o, ["date", "value"]))))
+                                                   lambda o: _any_null(o, ["date", "value"])),
+                                          F.coalesce(F.get_json_object(payload, f"$.{OBSERVATIONS_KEY}").startswith("["),
+                                                     F.lit(False))))
             .drop("_parsed"))
 
 

@@ -37,9 +37,13 @@ def refresh_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> s
     if table_exists(spark, name) and spark.table(name).schema == written:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
+    elif table_exists(spark, name):
+        # The successor exists in full before the old entry goes.
+        successor = f"{name}_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE TABLE {successor} USING parquet LOCATION '{location}'")
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
     else:
-        if table_exists(spark, name):
-            spark.sql(f"DROP TABLE {name}")
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return location
 
