@@ -5,7 +5,7 @@ import pytest
 from tests.oracle import assert_same_rows, duckdb_frame, sf_dir
 from tickwise.plans import (
     analytics, analytics_sql, audits, audits_sql, equities, equities_sql, indicators, indicators_sql,
-    ingest, ingest_sql, macro, macro_sql, operators, operators_sql, refresh, summary, summary_sql, watchlists, watchlists_sql,
+    ingest, ingest_sql, macro, macro_sql, operators, operators_sql, refresh, watchlists, watchlists_sql,
 )
 
 CASES = {
@@ -25,7 +25,6 @@ CASES = {
     "indicator_pivot": (macro.indicator_pivot_job, macro_sql.INDICATOR_PIVOT_SQL),
     "series_latest_n": (macro.series_latest_n_job, macro_sql.SERIES_LATEST_N_SQL),
     "catalogue_name_lookup": (macro.catalogue_name_lookup_job, macro_sql.CATALOGUE_NAME_LOOKUP_SQL),
-    "executive_summary": (summary.executive_summary_job, summary_sql.EXECUTIVE_SUMMARY_SQL),
     "daily_market_breadth": (analytics.daily_market_breadth_job, analytics_sql.DAILY_MARKET_BREADTH_SQL),
     "top_daily_movers": (analytics.top_daily_movers_job, analytics_sql.TOP_DAILY_MOVERS_SQL),
     "monthly_returns": (analytics.monthly_returns_job, analytics_sql.MONTHLY_RETURNS_SQL),

@@ -49,13 +49,15 @@ def safe_pct_change(x, base) -> Column:
 
 
 def units4(x) -> Column:
-    """A 4-place measure as a whole number of 1/10000 units (64-bit)."""
-    return F.round(col_of(x) * F.lit(float(UNITS_4)), 0).cast("bigint")
+    """A 4-place measure as a whole number of 1/10000 units (64-bit); NULL when it is not finite."""
+    x = col_of(x)
+    return F.round(F.when(finite(x), x) * F.lit(float(UNITS_4)), 0).cast("bigint")
 
 
 def units6(x) -> Column:
-    """A value as a whole number of 1/1000000 units (64-bit)."""
-    return F.round(col_of(x) * F.lit(float(UNITS_6)), 0).cast("bigint")
+    """A value in exact 1/1000000 units, with room for any amount of money; NULL when it is not finite."""
+    x = col_of(x)
+    return F.when(finite(x), x).cast("decimal(38,10)") * F.lit(UNITS_6)
 
 
 def exact_mean_r4(unit_sum: Column, n: Column) -> Column:
@@ -71,8 +73,18 @@ def exact_mean6_r4(unit_sum: Column, n: Column) -> Column:
 
 def mean_r4(x) -> Column:
     """Aggregate: exact mean of 4-place values, r4."""
-    x = col_of(x)
-    return exact_mean_r4(F.sum(units4(x)), F.count(x))
+    units = units4(x)
+    return exact_mean_r4(F.sum(units), F.count(units))
+
+
+def correlation(x, y, over=None) -> Column:
+    """Aggregate: Pearson correlation; NULL when either side never varies.
+
+    With ``over``, a window, it is computed over that window's rows.
+    """
+    parts = [F.covar_samp(x, y), F.stddev_samp(x), F.stddev_samp(y)]
+    covariance, sx, sy = [part.over(over) for part in parts] if over is not None else parts
+    return covariance / F.nullif(sx * sy, F.lit(0.0))
 
 
 def whole_mean(x) -> Column:

@@ -40,13 +40,13 @@ def running(w: WindowSpec) -> WindowSpec:
 def rolling_mean_r4(x: Column, w: WindowSpec, rows: int) -> Column:
     """Exact mean of the 4-place values in the trailing frame, r4; NULLs skipped."""
     frame = trailing(w, rows)
-    return exact_mean_r4(F.sum(units4(x)).over(frame), F.count(x).over(frame))
+    return exact_mean_r4(F.sum(units4(x)).over(frame), F.count(units4(x)).over(frame))
 
 
 def rolling_mean6_r4(x: Column, w: WindowSpec, rows: int) -> Column:
-    """Exact mean of values with up to 6 decimals in the trailing frame, r4."""
+    """Exact mean of values with up to 10 decimals in the trailing frame, r4."""
     frame = trailing(w, rows)
-    return exact_mean6_r4(F.sum(units6(x)).over(frame), F.count(x).over(frame))
+    return exact_mean6_r4(F.sum(units6(x)).over(frame), F.count(units6(x)).over(frame))
 
 
 def rolling_stddev_r4(x: Column, w: WindowSpec, rows: int) -> Column:

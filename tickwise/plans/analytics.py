@@ -12,7 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from tickwise.functions.numeric import mean_r4
+from tickwise.functions.numeric import correlation, mean_r4
 from tickwise.operators.series import ordered, preceding, running, trailing
 from tickwise.plans import equities
 from tickwise.schemas import MARKET_INDEX_SYMBOL
@@ -70,11 +70,10 @@ def index_returns(returns: DataFrame, index_symbol: str = MARKET_INDEX_SYMBOL) -
 def paired_with_index(returns: DataFrame, index_symbol: str = MARKET_INDEX_SYMBOL) -> DataFrame:
     """Each other symbol's returns beside the index return of the same date.
 
-    The index side holds one row per trading day (a century is under 40,000
-    rows), a proven bound, so it is broadcast and the symbol side never
-    shuffles for this join.
+    The index side holds one row per trading day; Spark broadcasts it while its
+    measured size allows.
     """
-    idx = F.broadcast(index_returns(returns, index_symbol))
+    idx = index_returns(returns, index_symbol)
     return (_returns(returns).where(F.col("symbol") != index_symbol)
             .join(idx, "date", "inner"))
 
@@ -95,7 +94,7 @@ def beta_to_index(returns: DataFrame, min_pairs: int = 20) -> DataFrame:
         F.covar_samp(r, m).alias("_cov"),
         F.var_samp(m).alias("_vm"),
         F.var_samp(r).alias("_vr"),
-        F.corr(r, m).alias("_corr"))
+        correlation(r, m).alias("_corr"))
     return (stats.where(F.col("pairs") >= min_pairs).select(
         "symbol", "pairs",
         _null_if_flat(F.col("_cov") / F.col("_vm"), F.col("_vm")).alias("beta"),
@@ -107,7 +106,7 @@ def rolling_correlation_to_index(returns: DataFrame, rows: int = 30, min_rows: i
     frame = trailing(ordered("symbol", "date"), rows)
     r, m = F.col("daily_return_pct"), F.col("index_return")
     n = F.count(F.lit(1)).over(frame)
-    corr = F.corr(r, m).over(frame)
+    corr = correlation(r, m, frame)
     flat = (F.var_samp(r).over(frame) == 0) | (F.var_samp(m).over(frame) == 0)
     return (paired_with_index(returns)
             .select("symbol", "date", F.when((n >= min_rows) & ~flat, corr).alias("correlation")))

@@ -107,15 +107,14 @@ def trading_gaps(bars: DataFrame) -> DataFrame:
 
     Each bar is paired with the symbol's next bar; the calendar days strictly
     between them are generated and kept when they are trading days.  The
-    candidate days per symbol are bounded by its span, and the trading-day
-    set is bounded by the calendar (one row per day), which makes it safe to
-    broadcast; no range or cross join is needed.
+    candidate days per symbol are bounded by its span; no range or cross join
+    is needed.
     """
     nxt = F.lead("date").over(ordered("symbol", "date"))
     steps = (bars.select("symbol", "date").withColumn("_next", nxt)
              .where(F.col("_next").isNotNull() & (F.datediff("_next", "date") > 1)))
     candidates = steps.select("symbol", F.explode(F.sequence(F.date_add("date", 1), F.date_sub("_next", 1))).alias("date"))
-    return candidates.join(F.broadcast(trading_days(bars)), "date", "left_semi").select("symbol", "date")
+    return candidates.join(trading_days(bars), "date", "left_semi").select("symbol", "date")
 
 
 def listing_spans(bars: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tickwise.functions.numeric import safe_pct_change, utc_date
+from tickwise.functions.numeric import correlation, safe_pct_change, utc_date
 from tickwise.operators.series import ordered
 from tickwise.plans import equities, macro
 from tickwise.schemas import HEADLINE_INDICATORS
@@ -62,13 +62,16 @@ def indicator_release_calendar(indicators: DataFrame) -> DataFrame:
 def macro_year_over_year(observations: DataFrame) -> DataFrame:
     """Percent change of each observation against the same period one year earlier.
 
-    Monthly, quarterly and annual periods start on the 1st of a month, so the
-    base is the same month and day a year earlier; a series with any other
-    period start is weekly and its base is 364 days earlier (same weekday).
+    The base has the same month and day a year earlier.  A series is weekly when
+    more than half of the gaps between its neighbouring dates are 7 days; its
+    base is 364 days earlier (same weekday).
     """
-    weekly = F.max((F.dayofmonth("date") != 1).cast("int")).over(Window.partitionBy("series_id")) == 1
-    rows = observations.select("series_id", "date", "value").withColumn(
-        "_base_date", F.when(weekly, F.date_sub("date", 364)).otherwise(F.add_months("date", -12)))
+    gap = F.datediff("date", F.lag("date").over(ordered("series_id", "date")))
+    weekly = F.avg((F.col("_gap") == 7).cast("int")).over(Window.partitionBy("series_id")) > 0.5
+    year_ago = F.add_months("date", -12)
+    rows = observations.select("series_id", "date", "value").withColumn("_gap", gap).withColumn(
+        "_base_date", F.when(weekly, F.date_sub("date", 364))
+        .when(F.dayofmonth(year_ago) == F.dayofmonth("date"), year_ago))
     base = observations.select("series_id", F.col("date").alias("_base_date"), F.col("value").alias("base_value"))
     return (rows.join(base, ["series_id", "_base_date"], "inner")
             .select("series_id", "date", "value", "base_value",
@@ -91,7 +94,7 @@ def indicator_ar1_fit(signals: DataFrame, min_pairs: int = 3) -> DataFrame:
     fit = pairs.groupBy("indicator_name").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.covar_samp(x, y).alias("_cov"), F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"),
-        F.avg(x).alias("_mx"), F.avg(y).alias("_my"), F.corr(x, y).alias("_r"))
+        F.avg(x).alias("_mx"), F.avg(y).alias("_my"), correlation(x, y).alias("_r"))
     newest = (signals.where(y.isNotNull()).groupBy("indicator_name")
               .agg(F.max(F.struct("date", "series_id", "value")).getField("value").alias("_last"))
               .withColumnRenamed("indicator_name", "_name"))
@@ -153,12 +156,12 @@ def macro_known_daily(indicators: DataFrame, until) -> DataFrame:
 def bars_with_macro_asof(bars: DataFrame, indicators: DataFrame) -> DataFrame:
     """Every current bar with the headline indicator values known at the close of its day.
 
-    The known values form one row per calendar day, a proven bound, so they
-    are broadcast and the bars never shuffle for the attachment.
+    The known values form one row per calendar day; Spark broadcasts them while
+    their measured size allows.
     """
     last_bar_day = bars.agg(F.max("date")).scalar()
     known = macro_known_daily(indicators, last_bar_day).withColumnRenamed("day", "date")
-    return (bars.select("symbol", "date", "close").join(F.broadcast(known), "date", "left")
+    return (bars.select("symbol", "date", "close").join(known, "date", "left")
             .select("symbol", "date", "close", *HEADLINE_INDICATORS))
 
 

@@ -57,7 +57,9 @@ WHERE i.series_id IS NOT NULL AND i.series_id NOT IN (SELECT series_id FROM seri
 #: Year-over-year change against the same period a year earlier (364 days for weekly series).
 MACRO_YEAR_OVER_YEAR_SQL = f"""
 WITH obs AS ({CURRENT_OBSERVATIONS_SQL}),
-kind AS (SELECT series_id, bool_or(day(date) <> 1) AS weekly FROM obs GROUP BY series_id)
+gaps AS (SELECT series_id, date - lag(date) OVER (PARTITION BY series_id ORDER BY date) AS gap FROM obs),
+kind AS (SELECT series_id, coalesce(avg(CASE WHEN gap = 7 THEN 1 WHEN gap IS NOT NULL THEN 0 END), 0) > 0.5 AS weekly
+         FROM gaps GROUP BY series_id)
 SELECT o.series_id, o.date, o.value, b.value AS base_value,
        (o.value - b.value) / nullif(b.value, 0) * 100 AS yoy_pct
 FROM obs o JOIN kind k ON k.series_id = o.series_id

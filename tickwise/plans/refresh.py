@@ -114,11 +114,11 @@ def end_to_end_refresh(spark: SparkSession, price_payloads: DataFrame, indicator
     csv_extracts.write_csv_extract(obs_extract, f"{root}/extracts/indicators")
 
     warehouse.refresh_table(spark, csv_extracts.read_csv_extract(spark, f"{root}/extracts/prices", bar_extract.schema),
-                            "raw_prices", f"{root}/tables")
+                            "ingested_prices", f"{root}/tables")
     warehouse.refresh_table(spark, csv_extracts.read_csv_extract(spark, f"{root}/extracts/indicators",
                                                                  obs_extract.schema),
-                            "raw_indicators", f"{root}/tables")
-    raw_prices, raw_indicators = spark.table("raw_prices"), spark.table("raw_indicators")
+                            "ingested_indicators", f"{root}/tables")
+    raw_prices, raw_indicators = spark.table("ingested_prices"), spark.table("ingested_indicators")
 
     checks = audits.not_null_checks({"equity_prices": raw_prices, "macro_indicators": raw_indicators})
     checks.write.mode("errorifexists").parquet(f"{root}/checks/not_null")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tickwise.functions.numeric import correlation
 from tickwise.operators.watchlist import select_symbols, watchlist_select, watchlist_symbols
 from tickwise.plans import equities
 from tickwise.sources import tables
@@ -78,7 +79,7 @@ def watchlist_pair_correlations(selection: DataFrame, returns: DataFrame, min_pa
     rb = r.select(F.col("symbol").alias("symbol_b"), "date", F.col("daily_return_pct").alias("rb"))
     joined = salted_pairs.join(ra, ["symbol_a", "_salt"]).join(rb, ["symbol_b", "date"])
     stats = joined.groupBy("symbol_a", "symbol_b").agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr("ra", "rb").alias("_c"),
+        F.count(F.lit(1)).alias("pairs"), correlation("ra", "rb").alias("_c"),
         F.var_samp("ra").alias("_va"), F.var_samp("rb").alias("_vb"))
     return (stats.where(F.col("pairs") >= min_pairs)
             .select("symbol_a", "symbol_b", "pairs",

@@ -79,15 +79,6 @@ MARKET_INDEX_SYMBOL = "XMKT"
 #: The four headline indicators of the executive summary, in column order.
 HEADLINE_INDICATORS = ["inflation_cpi", "fed_funds_rate", "unemployment_rate", "gdp"]
 
-#: Series ids of the headline indicators at the indicator API, and the
-#: names the analytics use for them.
-DEFAULT_SERIES_CATALOGUE = {
-    "CPIAUCSL": "inflation_cpi",
-    "FEDFUNDS": "fed_funds_rate",
-    "UNRATE": "unemployment_rate",
-    "GDP": "gdp",
-}
-
 #: Key of the daily series object in a price API response, and the five text
 #: fields of each daily entry, in order.
 PRICE_SERIES_KEY = "Time Series (Daily)"
