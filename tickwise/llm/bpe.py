@@ -19,7 +19,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,6 +26,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from tickwise.llm.worker_state import held
+
 #: Longer words take a heap instead of a scan for the lowest rank.
 SHORT = 64
 #: Entries that a worker remembers before it starts afresh.
@@ -218,10 +219,9 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in prints else next(spare)) for b in range(256)]
 
 
-@lru_cache(maxsize=2)
 def encoder(spec: str) -> WordBpe:
     """The encoder of a vocabulary, built once per worker with what it remembers."""
-    return WordBpe(spec)
+    return held(("word BPE", spec), lambda: WordBpe(spec))
 
 
 def read_vocabulary(tokenizer_file: str) -> str:

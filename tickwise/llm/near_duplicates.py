@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tickwise.llm.components import connected_components, reliable
 from tickwise.llm.shingles import mix, shingle_sets
 from tickwise.llm.superminhash import bands, signatures
+from tickwise.llm.worker_state import release
 
 #: Texts hashed together; bounds a Python worker's memory whatever the Arrow batch holds.
 TEXTS_AT_ONCE = 500
@@ -76,6 +77,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
 
 def _sketches(docs: DataFrame, shingle_words: int, band_rows: int, band_count: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
@@ -167,6 +169,7 @@ def _blocks(rows: DataFrame, probes: DataFrame) -> DataFrame:
 def _confirm(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links (``a``, ``b``) between probes and rows of other labels that the full sets confirm, one per label."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             links = [link for block in batch.column(0) for link in _links(block.values, percent)]
             a, b = zip(*links) if links else ((), ())

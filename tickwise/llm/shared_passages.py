@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tickwise.llm.components import reliable
 from tickwise.llm.shingles import mix, text_buffers, word_hashes, word_places
+from tickwise.llm.worker_state import release
 
 #: Words in a seed, and successive seeds of which one is kept.
 SEED, WINDOW = 8, 16
@@ -93,6 +94,7 @@ def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 def _matches(docs: DataFrame) -> DataFrame:
     """Each document's seeds that a document of a smaller id has as well: ``doc_id`` and a list of places."""
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)

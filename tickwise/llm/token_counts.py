@@ -14,12 +14,13 @@ from __future__ import annotations
 import base64
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from tickwise.llm.worker_state import held
+
 #: How the vocabulary's authors cut texts into pre-tokens.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts counted together, and pre-tokens a worker remembers before it starts afresh.
@@ -78,9 +79,9 @@ class UnigramCounter:
         return found
 
 
-@lru_cache(maxsize=2)
 def counter(ranks: str) -> UnigramCounter:
-    return UnigramCounter(ranks)
+    """The counter of a vocabulary, built once per worker with what it remembers."""
+    return held(("unigram", ranks), lambda: UnigramCounter(ranks))
 
 
 def token_counts(docs: DataFrame, rank_file: str) -> DataFrame:
