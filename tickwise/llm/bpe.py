@@ -26,14 +26,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from tickwise.llm.batches import text_parts
 from tickwise.llm.worker_state import held
 
 #: Longer words take a heap instead of a scan for the lowest rank.
 SHORT = 64
 #: Entries that a worker remembers before it starts afresh.
 REMEMBERED = 800_000
-#: Texts encoded together; bounds a Python worker's memory whatever the Arrow batch holds.
-TEXTS_AT_ONCE = 500
 #: The merge table has this many bits of slots, several for each merge.
 TABLE_BITS = 18
 _NONE = np.int32((1 << 31) - 1)
@@ -241,14 +240,12 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, decoded: bool = False) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(spec.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                ids = bpe.encode(part.column(1).to_pylist())
-                columns = [part.column(0), pa.array(ids, pa.binary())]
-                if decoded:
-                    columns.append(pa.array([bpe.decode(x).decode() for x in ids], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"][: len(columns)])
+        for part in text_parts(batches):
+            ids = bpe.encode(part.column(1).to_pylist())
+            columns = [part.column(0), pa.array(ids, pa.binary())]
+            if decoded:
+                columns.append(pa.array([bpe.decode(x).decode() for x in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"][: len(columns)])
 
     schema = "doc_id bigint, ids binary" + ", decoded string" * decoded
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, schema)

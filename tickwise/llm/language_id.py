@@ -22,13 +22,13 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tickwise.llm.batches import text_parts
 from tickwise.llm.worker_state import release
 
 BITS = 16
 ORDERS = (2, 3)
 #: Characters hashed at once; longer texts go through in slices that overlap by an n-gram.
 SLICE = 1 << 20
-TEXTS_AT_ONCE = 500
 #: Shares of a text are small; in this unit the penalties and steps have the usual size.
 SCALE = 10
 UNKNOWN = "und"
@@ -95,18 +95,11 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000, updates: i
     return LanguageModel(labels, (weights * idf[:, None] * SCALE).astype(np.float32), bias, temperature)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that few texts are Python strings at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield batch.slice(start, TEXTS_AT_ONCE)
-
-
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's texts each n-gram occurs."""
     release()
     total = np.zeros(1 << BITS, dtype=np.int64)
-    for batch in _parts(batches):
+    for batch in text_parts(batches, 0):
         for text in batch.column(0).to_pylist():
             seen = np.zeros(1 << BITS, dtype=bool)
             for keys in grams(text):
@@ -118,7 +111,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The n-grams of each text and how often they occur, per n-gram of the text."""
-    for batch in _parts(batches):
+    for batch in text_parts(batches, 2):
         places, shares = [], []
         for text in batch.column(2).to_pylist():
             counts = sum(np.bincount(keys, minlength=1 << BITS) for keys in grams(text))
@@ -188,7 +181,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, weights, bias, temperature = shared.value
         columns = np.ascontiguousarray(weights.T)
-        for batch in _parts(batches):
+        for batch in text_parts(batches, "text"):
             names, scores = [], []
             for text in batch.column("text").to_pylist():
                 if not labels or text is None or not _LETTER(text):

@@ -21,13 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tickwise.llm.batches import text_parts
 from tickwise.llm.components import connected_components, reliable
 from tickwise.llm.shingles import mix, shingle_sets
 from tickwise.llm.superminhash import bands, signatures
 from tickwise.llm.worker_state import release
 
-#: Texts hashed together; bounds a Python worker's memory whatever the Arrow batch holds.
-TEXTS_AT_ONCE = 500
 #: Documents of a component, and outsiders, that one block compares.
 BLOCK = 2000
 
@@ -78,21 +77,19 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
 def _sketches(docs: DataFrame, shingle_words: int, band_rows: int, band_count: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                values, cuts = shingle_sets(part.column(1), shingle_words)
-                sizes = np.diff(cuts)
-                sums = np.zeros((2, len(values) + 1), dtype=np.uint64)
-                np.cumsum(values, out=sums[0, 1:])
-                np.cumsum(mix(values + np.uint64(1)), out=sums[1, 1:])
-                keys = (sums[:, cuts[1:]] - sums[:, cuts[:-1]]).astype(np.int64)
-                found = bands(signatures(values, cuts, band_rows * band_count), band_rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, band_count, dtype=np.int32)),
-                                              pa.array(found.reshape(-1)))],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+        for part in text_parts(batches):
+            values, cuts = shingle_sets(part.column(1), shingle_words)
+            sizes = np.diff(cuts)
+            sums = np.zeros((2, len(values) + 1), dtype=np.uint64)
+            np.cumsum(values, out=sums[0, 1:])
+            np.cumsum(mix(values + np.uint64(1)), out=sums[1, 1:])
+            keys = (sums[:, cuts[1:]] - sums[:, cuts[:-1]]).astype(np.int64)
+            found = bands(signatures(values, cuts, band_rows * band_count), band_rows)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sizes), pa.array(keys[0]), pa.array(keys[1]),
+                 pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, band_count, dtype=np.int32)),
+                                          pa.array(found.reshape(-1)))],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         sketch, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>")
@@ -101,12 +98,10 @@ def _sketches(docs: DataFrame, shingle_words: int, band_rows: int, band_count: i
 def _sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each document's shingle set, as packed sorted 64-bit hashes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                values, cuts = shingle_sets(part.column(1), shingle_words)
-                packed = [values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], names=["doc_id", "shingles"])
+        for part in text_parts(batches):
+            values, cuts = shingle_sets(part.column(1), shingle_words)
+            packed = [values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], names=["doc_id", "shingles"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, "doc_id bigint, shingles binary")
 

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from tickwise.llm.bpe import TEXTS_AT_ONCE, encoder, read_vocabulary
+from tickwise.llm.batches import text_parts
+from tickwise.llm.bpe import encoder, read_vocabulary
 
 #: Sequences that are balanced together.
 BLOCK = 256
@@ -80,22 +81,20 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         """Blocks of pieces (document, start, ids, tokens of the document); whole sequences come alone."""
         bpe, block, held = encoder(spec.value), [], 0
-        for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(first, TEXTS_AT_ONCE)
-                for doc, ids in zip(part.column(0).to_pylist(), bpe.encode(part.column(1).to_pylist())):
-                    ids += end
-                    tokens = len(ids) // 4
-                    for start in range(0, tokens, capacity):
-                        piece = (doc, start, ids[4 * start : 4 * (start + capacity)], tokens)
-                        if tokens - start >= capacity:
-                            yield [piece]
-                            continue
-                        block.append(piece)
-                        held += tokens - start
-                    if held >= BLOCK * capacity:
-                        yield block
-                        block, held = [], 0
+        for part in text_parts(batches):
+            for doc, ids in zip(part.column(0).to_pylist(), bpe.encode(part.column(1).to_pylist())):
+                ids += end
+                tokens = len(ids) // 4
+                for start in range(0, tokens, capacity):
+                    piece = (doc, start, ids[4 * start : 4 * (start + capacity)], tokens)
+                    if tokens - start >= capacity:
+                        yield [piece]
+                        continue
+                    block.append(piece)
+                    held += tokens - start
+                if held >= BLOCK * capacity:
+                    yield block
+                    block, held = [], 0
         if block:
             yield block
 

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tickwise.llm.batches import text_parts
 from tickwise.llm.components import reliable
 from tickwise.llm.shingles import mix, text_buffers, word_hashes, word_places
 from tickwise.llm.worker_state import release
@@ -31,7 +32,6 @@ from tickwise.llm.worker_state import release
 SEED, WINDOW = 8, 16
 #: What a word between two matches costs a chain; a match is worth SEED.
 GAP_COST = 0.1
-TEXTS_AT_ONCE = 500
 #: Sides of chains that are cut from one copy of a text.
 CUTS_AT_ONCE = 1000
 _GREATEST = np.iinfo(np.uint64).max
@@ -95,13 +95,11 @@ def _matches(docs: DataFrame) -> DataFrame:
     """Each document's seeds that a document of a smaller id has as well: ``doc_id`` and a list of places."""
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                runs, owner, place, first = seeds(part.column(1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs.astype(np.int64)), part.column(0).take(pa.array(owner)), pa.array(place, pa.int32()), pa.array(first)],
-                    names=["seed", "doc_id", "place", "first"])
+        for part in text_parts(batches):
+            runs, owner, place, first = seeds(part.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(runs.astype(np.int64)), part.column(0).take(pa.array(owner)), pa.array(place, pa.int32()), pa.array(first)],
+                names=["seed", "doc_id", "place", "first"])
 
     found = docs.mapInArrow(seed, "seed bigint, doc_id bigint, place int, first boolean")
     sources = (found.where("first").groupBy("seed")
@@ -179,18 +177,16 @@ def _chained(min_words: int):
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hashed words of each side of a chain."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(start, TEXTS_AT_ONCE)
-            words, cuts = word_hashes(*text_buffers(part.column(1)))
-            rows = []
-            for i, wanted in enumerate(part.column(2)):
-                own = words[cuts[i] : cuts[i + 1]].astype(np.uint32)
-                chains, sides, starts, ends = (wanted.values.field(k).to_pylist() for k in range(4))
-                rows += [(chain, side, first, own[first:end].tobytes()) for chain, side, first, end in zip(chains, sides, starts, ends)]
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 4, kinds)],
-                                             names=["chain", "side", "first", "words"])
+    for part in text_parts(batches):
+        words, cuts = word_hashes(*text_buffers(part.column(1)))
+        rows = []
+        for i, wanted in enumerate(part.column(2)):
+            own = words[cuts[i] : cuts[i + 1]].astype(np.uint32)
+            chains, sides, starts, ends = (wanted.values.field(k).to_pylist() for k in range(4))
+            rows += [(chain, side, first, own[first:end].tobytes()) for chain, side, first, end in zip(chains, sides, starts, ends)]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 4, kinds)],
+                                         names=["chain", "side", "first", "words"])
 
 
 def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, int]:
@@ -255,7 +251,7 @@ def without_shared_passages(docs: DataFrame, min_words: int = 50, percent: int =
                         .agg(F.collect_list(F.struct("start", "end")).alias(spans)))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, "text"):
             texts = [_removed(text, found) if text else text
                      for text, found in zip(batch.column("text").to_pylist(), batch.column(spans).to_pylist())]
             at = batch.schema.get_field_index("text")

@@ -19,12 +19,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from tickwise.llm.batches import text_parts
 from tickwise.llm.worker_state import held
 
 #: How the vocabulary's authors cut texts into pre-tokens.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts counted together, and pre-tokens a worker remembers before it starts afresh.
-TEXTS_AT_ONCE = 500
+#: Pre-tokens a worker remembers before it starts afresh.
 REMEMBERED = 600_000
 
 
@@ -95,13 +95,11 @@ def token_counts(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigram = counter(ranks.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                texts = part.column(1).to_pylist()
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(unigram.count(texts), pa.int64()),
-                     pa.array([len((text or "").encode()) for text in texts], pa.int64())],
-                    names=["doc_id", "n_tokens", "n_bytes"])
+        for part in text_parts(batches):
+            texts = part.column(1).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(unigram.count(texts), pa.int64()),
+                 pa.array([len((text or "").encode()) for text in texts], pa.int64())],
+                names=["doc_id", "n_tokens", "n_bytes"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(count, "doc_id bigint, n_tokens bigint, n_bytes bigint")
