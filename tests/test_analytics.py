@@ -334,3 +334,34 @@ def test_indicator_release_calendar(spark, data_name):
     for sid, e in expected.items():
         g = got[sid]
         assert g[0] == e[0] and g[1] == e[1] and close(g[2], e[2]) and g[3] == e[3], sid
+
+
+def test_rolling_beta_to_index(daily, returns_pd):
+    r = valid(returns_pd)
+    idx = r[r.symbol == "XMKT"][["date", "daily_return_pct"]].rename(columns={"daily_return_pct": "m"})
+    expected = {}
+    for symbol, group in r[r.symbol != "XMKT"].merge(idx, on="date").groupby("symbol"):
+        group = group.sort_values("date")
+        x, y = group["m"].to_numpy(), group["daily_return_pct"].to_numpy()
+        for i, date in enumerate(group["date"]):
+            mx, my = x[max(0, i - 59) : i + 1], y[max(0, i - 59) : i + 1]
+            beta = np.cov(my, mx)[0, 1] / np.var(mx, ddof=1) if len(mx) >= 20 and mx.min() < mx.max() else None
+            expected[symbol, date] = (len(mx), beta)
+    got = {(g.symbol, g.date): (g.pairs, g.beta) for g in analytics.rolling_beta_to_index(daily).collect()}
+    assert set(got) == set(expected)
+    assert all(got[k][0] == v[0] and close(got[k][1], v[1]) for k, v in expected.items())
+
+
+def test_watchlist_daily_index(spark, daily, returns_pd, data_name):
+    selection = watchlists.watchlist_select(watchlists.tables.watchlists(spark, sf_dir(data_name)))
+    members = selection.where("valid").toPandas()[["watchlist_id", "symbol"]].drop_duplicates()
+    members = members[members.watchlist_id.isin(sorted(members.watchlist_id.unique())[:20])]
+    days = valid(returns_pd).merge(members, on="symbol").groupby(["watchlist_id", "date"])["daily_return_pct"].agg(symbols="count", mean="mean")
+    days["level"] = (1 + days["mean"] / 100).groupby(level=0).cumprod() * 100
+    chosen = selection.where(selection.watchlist_id.isin(members.watchlist_id.unique().tolist()))
+    got = {(g.watchlist_id, g.date): g for g in watchlists.watchlist_daily_index(chosen, daily).collect()}
+    assert set(got) == set(days.index)
+    for key, row in zip(days.index, days.itertuples()):
+        g = got[key]
+        assert g.symbols == row.symbols
+        assert close(g.mean_return_pct, row.mean, 1e-9) and close(g.index_level, row.level)

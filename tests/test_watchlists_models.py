@@ -99,6 +99,6 @@ def test_models_cover_their_inputs(spark):
     assert len(clusters) == with_vol and all(0 <= r.cluster < models.PROFILE_CLUSTERS for r in clusters)
     regimes = models.volatility_regimes_job(spark, data)
     assert regimes.where("(regime = 'turbulent') != (rolling_30d_volatility > threshold)").count() == 0
-    report = {r.split: r for r in models.next_day_direction_model_job(spark, data).collect()}
-    assert set(report) == {"train", "test"}
-    assert all(0.0 <= r.accuracy <= 1.0 and r.examples > 0 for r in report.values())
+    predictions = models.next_day_direction_model_job(spark, data).collect()
+    assert len({(r.symbol, r.date) for r in predictions}) == len(predictions) > 0
+    assert all(0.0 <= r.probability_up <= 1.0 for r in predictions)

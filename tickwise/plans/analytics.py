@@ -112,6 +112,21 @@ def rolling_correlation_to_index(returns: DataFrame, rows: int = 30, min_rows: i
             .select("symbol", "date", F.when((n >= min_rows) & ~flat, corr).alias("correlation")))
 
 
+def rolling_beta_to_index(returns: DataFrame, rows: int = 60, min_rows: int = 20) -> DataFrame:
+    """Per symbol and shared date: beta against the index over the last ``rows`` shared dates.
+
+    Beta is NULL while there are fewer than ``min_rows`` dates, and when the
+    index's returns are all equal.
+    """
+    frame = trailing(ordered("symbol", "date"), rows)
+    r, m = F.col("daily_return_pct"), F.col("index_return")
+    moves = F.min(m).over(frame) < F.max(m).over(frame)
+    beta = F.covar_samp(r, m).over(frame) / F.nullif(F.var_samp(m).over(frame), F.lit(0.0))
+    return (paired_with_index(returns)
+            .select("symbol", "date", F.count(F.lit(1)).over(frame).alias("pairs"), F.when(moves, beta).alias("beta"))
+            .withColumn("beta", F.when(F.col("pairs") >= min_rows, F.col("beta"))))
+
+
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Per symbol: the deepest fall of close below its running peak, with peak and trough dates."""
     return _deepest_drawdown(bars).drop("_peak_close")
@@ -309,3 +324,8 @@ def approx_cross_section_median_job(spark: SparkSession, data_dir: str) -> DataF
 def approx_distinct_symbols_monthly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: landed rows and the approximate number of distinct symbols."""
     return approx_distinct_symbols_monthly(tables.equity_prices(spark, data_dir))
+
+
+def rolling_beta_to_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's beta against the index over its last 60 shared dates, per bar."""
+    return rolling_beta_to_index(equities.daily_returns_from(spark, data_dir))

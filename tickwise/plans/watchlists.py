@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.functions.numeric import correlation
+from tickwise.operators.series import ordered, running
 from tickwise.operators.watchlist import select_symbols, watchlist_select, watchlist_symbols
 from tickwise.plans import equities
 from tickwise.sources import tables
@@ -25,6 +26,15 @@ def watchlist_performance(selection: DataFrame, performance: DataFrame) -> DataF
         best.alias("best_symbol"))
 
 
+def watchlist_daily_index(selection: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per watchlist and trading day: the mean return of its symbols, and the index level this compounds to from 100."""
+    members = selection.where(F.col("valid")).select("watchlist_id", "symbol").distinct()
+    days = (returns.where(F.col("daily_return_pct").isNotNull()).join(members, "symbol").groupBy("watchlist_id", "date")
+            .agg(F.count(F.lit(1)).alias("symbols"), F.avg("daily_return_pct").alias("mean_return_pct")))
+    growth = F.product(1 + F.col("mean_return_pct") / 100).over(running(ordered("watchlist_id", "date")))
+    return days.withColumn("index_level", growth * 100)
+
+
 #: Most members of one watchlist a single task pairs up; larger lists are split
 #: into hash buckets and every pair of buckets becomes its own task.
 MEMBERS_PER_BUCKET = 500
@@ -109,3 +119,9 @@ def watchlist_pair_correlations_job(spark: SparkSession, data_dir: str) -> DataF
     """Return correlation of every pair of symbols sharing a watchlist."""
     return watchlist_pair_correlations(watchlist_select(tables.watchlists(spark, data_dir)),
                                        equities.daily_returns_from(spark, data_dir))
+
+
+def watchlist_daily_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An equal-weighted index of each watchlist's symbols, per trading day."""
+    return watchlist_daily_index(watchlist_select(tables.watchlists(spark, data_dir)),
+                                 equities.daily_returns_from(spark, data_dir))

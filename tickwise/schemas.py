@@ -56,6 +56,15 @@ WATCHLISTS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+CORPORATE_ACTIONS = T.StructType([
+    T.StructField("action_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("ex_date", T.DateType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("announced_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
     "equity_prices": EQUITY_PRICES,
     "macro_indicators": MACRO_INDICATORS,
@@ -63,6 +72,7 @@ TABLE_SCHEMAS = {
     "indicator_payloads": INDICATOR_PAYLOADS,
     "series_catalogue": SERIES_CATALOGUE,
     "watchlists": WATCHLISTS,
+    "corporate_actions": CORPORATE_ACTIONS,
 }
 
 #: Daily bar as published: the first seven columns of an extract.

@@ -46,3 +46,7 @@ def series_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watchlists")
+
+
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "corporate_actions")
