@@ -102,9 +102,11 @@ def _matches(docs: DataFrame) -> DataFrame:
                 names=["seed", "doc_id", "place", "first"])
 
     found = docs.mapInArrow(seed, "seed bigint, doc_id bigint, place int, first boolean")
-    sources = (found.where("first").groupBy("seed")
-               .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("last"))
-               .where("source_id < last").drop("last"))
+    # Written first, so that the join below reads both sides from plain shuffles: Spark can then split a popular seed's rows.
+    sources = reliable(found.where("first").groupBy("seed")
+                       .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"),
+                            F.max("doc_id").alias("last"))
+                       .where("source_id < last").drop("last"))
     # A document has each of its places once, so its list is bounded by its length.
     return (found.join(sources, "seed").where("doc_id <> source_id").groupBy("doc_id")
             .agg(F.collect_list(F.struct("source_id", "place", "source_place")).alias("matches")))
