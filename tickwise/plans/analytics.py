@@ -9,8 +9,7 @@ every symbol; its size is bounded by the calendar, not by the data.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tickwise.functions.numeric import correlation, mean_r4
 from tickwise.operators.series import ordered, preceding, running, trailing
@@ -20,6 +19,8 @@ from tickwise.sources import tables
 
 #: Decay of the exponentially weighted variance (the RiskMetrics daily value).
 EWMA_DECAY = 0.94
+#: Bars that are weighted against one another directly.
+EWMA_BLOCK = 256
 #: Quantiles reported per symbol; the 1st and 5th serve as historical value at risk.
 RETURN_QUANTILES = {"q01": 0.01, "q05": 0.05, "q50": 0.5, "q95": 0.95, "q99": 0.99}
 #: Accuracy of the approximate percentile sketch: rank error at most n / accuracy.
@@ -208,32 +209,27 @@ def return_zscore_alerts(returns: DataFrame, rows: int = 30, min_rows: int = 10,
             .select("symbol", "date", "daily_return_pct", "zscore"))
 
 
-EWMA_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("ewma_volatility", T.DoubleType()),
-])
 
 
 def ewma_volatility(returns: DataFrame, decay: float = EWMA_DECAY) -> DataFrame:
     """Exponentially weighted volatility of daily returns, recursive through each symbol's history.
 
     v1 = r1^2, then v_t = decay * v_(t-1) + (1 - decay) * r_t^2 in date order;
-    the result is sqrt(v) in percent units.  The recursion has no closed form
-    that stays finite over long histories (the weights underflow), so each
-    symbol's returns run through pandas' vectorised EWM inside one task.  A
-    symbol has at most one return per trading day, so a group is bounded by
-    the calendar.
+    the result is sqrt(v) in percent units.  Weights over a long history would
+    leave the range of a double, so they are summed in blocks of bars: each bar
+    adds its own block so far to what the full blocks before it have left.
     """
-    alpha = 1.0 - decay
-
-    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        variance = (pdf["daily_return_pct"].astype("float64") ** 2).ewm(alpha=alpha, adjust=False).mean()
-        return pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "date": pdf["date"].to_numpy(),
-                             "ewma_volatility": variance.pow(0.5).to_numpy()})
-
-    return _returns(returns).groupBy("symbol").applyInPandas(per_symbol, EWMA_SCHEMA)
+    by_date = ordered("symbol", "date")
+    place = F.col("n") % EWMA_BLOCK
+    weight = F.when(F.col("n") == 0, 1.0).otherwise(1.0 - decay) * F.pow(F.lit(decay), -place)
+    in_block = F.sum(F.col("daily_return_pct") * F.col("daily_return_pct") * weight).over(running(ordered(["symbol", "block"], "date")))
+    rows = (_returns(returns).withColumn("n", F.row_number().over(by_date) - 1)
+            .withColumn("block", F.floor(F.col("n") / EWMA_BLOCK))
+            .withColumn("in_block", in_block * F.pow(F.lit(decay), place)))
+    ends = F.collect_list(F.when(place == EWMA_BLOCK - 1, F.col("in_block"))).over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    left = F.aggregate(ends, F.lit(0.0), lambda total, end: total * decay ** EWMA_BLOCK + end)
+    variance = F.col("in_block") + left * F.pow(F.lit(decay), place + 1)
+    return rows.select("symbol", "date", F.sqrt(variance).alias("ewma_volatility"))
 
 
 def approx_return_quantiles(returns: DataFrame) -> DataFrame:
