@@ -56,8 +56,10 @@ def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) ->
         .withColumn("chain", F.monotonically_increasing_id()))
     sides = (chains.select("chain", F.lit(0).alias("side"), "doc_id", "start", "end")
              .union(chains.select("chain", F.lit(1), "source_id", "source_start", "source_end")))
-    parts = sides.groupBy("doc_id").agg(F.ceil(F.count("*") / CUTS_AT_ONCE).alias("parts"))
-    cuts = (sides.join(parts, "doc_id").groupBy("doc_id", F.pmod(F.xxhash64("chain", "side"), "parts").alias("part"))
+    # Few documents are the source of so many passages; a small table of them joins without moving the sides.
+    parts = reliable(sides.groupBy("doc_id").agg(F.ceil(F.count("*") / CUTS_AT_ONCE).alias("parts")).where("parts > 1"))
+    part = F.pmod(F.xxhash64("chain", "side"), F.coalesce("parts", F.lit(1)))
+    cuts = (sides.join(parts, "doc_id", "left").groupBy("doc_id", part.alias("part"))
             .agg(F.collect_list(F.struct("chain", "side", "start", "end")).alias("cuts")).drop("part"))
     words = docs.join(cuts, "doc_id").mapInArrow(_cut, "chain bigint, side int, first int, words binary")
     pairs = words.groupBy("chain").agg(*[
