@@ -222,6 +222,17 @@ def test_shared_passages_are_found_and_removed(spark):
     assert left[2] == " ".join(rows[1][1][:10]) + " " and 6 not in left and left[1] == " ".join(rows[0][1]) and 8 in left and None in left
 
 
+def test_own_words_between_shared_passages_stay(spark):
+    first, second, long, longer = words(21, 60), words(22, 60), words(23, 100), words(24, 100)
+    rows = [(1, first + words(25, 100) + second), (2, first + words(26, 100) + second),
+            (3, long + words(27, 40) + longer), (4, long + words(28, 40) + longer)]
+    frame = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id bigint, text string")
+    found = sorted((row.doc_id, row.start, row.end) for row in shared_passages(frame).collect())
+    assert found == [(2, 0, 60), (2, 160, 220), (4, 0, 100), (4, 140, 240)]
+    left = {row.doc_id: row.text.split() for row in without_shared_passages(frame).collect()}
+    assert left[2] == words(26, 100) and left[4] == words(28, 40)
+
+
 def test_chains_go_forward_in_both_texts():
     line = [(i, i + 100) for i in range(0, 50, 5)]
     assert best_chains(line + [(12, 5), (300, 20)])[0] == ((0, 100), (45, 145))

@@ -9,13 +9,16 @@
    all pairs of them.
 3. A document's matches with a source are chained: in both texts they must go
    forward, and gaps cost.  A Fenwick tree over the places in the source gives
-   the best chain that a match can continue.
-4. The words of both sides of a chain are fetched and aligned.  What is long
-   and similar enough is a passage.
+   the best chain that a match can continue.  However long a chain is, it
+   bridges no more than ``REACH`` words without matches.
+4. The words of both sides of a chain are fetched and aligned.  The alignment is
+   split where words without a match stand between passages, and each part that
+   is long and similar enough is a passage.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -32,6 +35,10 @@ from tickwise.llm.worker_state import release
 SEED, WINDOW = 8, 16
 #: What a word between two matches costs a chain; a match is worth SEED.
 GAP_COST = 0.1
+#: Words without a match, on both sides together, that a chain can bridge.
+REACH = 100
+#: Equal words in a row at which two texts are aligned.
+RUN = 4
 #: Sides of chains that are cut from one copy of a text.
 CUTS_AT_ONCE = 1000
 _GREATEST = np.iinfo(np.uint64).max
@@ -43,8 +50,9 @@ def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) ->
     ``docs`` needs ``doc_id`` (bigint) and ``text``; other columns are ignored.
     Returns one row per passage: ``doc_id``, ``start``, ``end`` (words, from 0,
     ``end`` not included), ``source_id``, ``source_start``, ``source_end`` and
-    ``matched`` (words in common order).  ``matched`` is ``percent`` or more of
-    the longer side.
+    ``matched`` (words in common order).  The longer side has ``min_words`` or
+    more, and ``matched`` is ``percent`` or more of it.  Passages with other
+    words between them are judged and returned each by itself.
 
     Upper and lower case (A to Z) count as equal.  Null and short texts share
     nothing, and neither do rows without an id.  Rows that repeat an id count as
@@ -129,7 +137,7 @@ def best_chains(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
         if waiting and places[waiting[0]][0] < x:
             # Only now, as a chain has one match at each place.
             for j in waiting:
-                entry, at = (scores[j] + GAP_COST * sum(places[j]), j), rank[places[j][1]]
+                entry, at = (min(scores[j], GAP_COST * REACH) + GAP_COST * sum(places[j]), j), rank[places[j][1]]
                 while at < len(tree):
                     if entry > tree[at]:
                         tree[at] = entry
@@ -142,7 +150,8 @@ def best_chains(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
             at -= at & -at
         gain = best[0] - GAP_COST * (x + y)
         if best[1] >= 0 and gain > 0:
-            scores[i], before[i] = SEED + gain, best[1]
+            # What the chain before has gained beyond its reach counts for its rank, not for bridging.
+            scores[i], before[i] = SEED + gain + max(0.0, scores[best[1]] - GAP_COST * REACH), best[1]
         else:
             scores[i] = SEED
         waiting.append(i)
@@ -193,28 +202,38 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["chain", "side", "first", "words"])
 
 
-def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, int]:
-    """The common passage of two runs of words: its start and end in both, and the words in common order.
+def equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Runs of ``RUN`` or more equal words, forward in both texts: place in each, and length.
 
-    It starts and ends with SEED equal words, at the outermost ones that keep the order.
+    After each run the next one is that with the fewest words in between.
     """
-    def runs(words: np.ndarray) -> list[bytes]:
-        data = words.tobytes()
-        return [data[4 * i : 4 * (i + SEED)] for i in range(len(words) - SEED + 1)]
-
-    left, right = runs(a), runs(b)
-    at: dict[bytes, int] = {}
-    for i in range(len(right) - 1, -1, -1):
-        at[right[i]] = i
-    start = next(((i, at[run]) for i, run in enumerate(left) if run in at), None)
-    if start is None:
-        return 0, 0, 0, 0, 0
-    at.update((run, i) for i, run in enumerate(right))
-    end = next((i + SEED, at[left[i]] + SEED) for i in range(len(left) - 1, -1, -1) if left[i] in at)
-    a, b = a[start[0] : end[0]], b[start[1] : end[1]]
-    if len(a) == len(b) and (a == b).all():
-        return start[0], end[0], start[1], end[1], len(a)
-    # The longest common subsequence, with one bit for each word of a.
+    if len(a) == len(b) >= RUN and (a == b).all():
+        return [(0, 0, len(a))]
+    left, right = a.tobytes(), b.tobytes()
+    at: dict[bytes, list[int]] = {}
+    for j in range(len(b) - RUN + 1):
+        at.setdefault(right[4 * j : 4 * (j + RUN)], []).append(j)
+    found, i, j = [], 0, 0
+    while True:
+        best = (len(a) + len(b), 0, 0)
+        for x in range(i, len(a) - RUN + 1):
+            if x - i >= best[0]:
+                break
+            places = at.get(left[4 * x : 4 * (x + RUN)])
+            if places and places[-1] >= j:
+                y = places[bisect_left(places, j)]
+                best = min(best, (x - i + y - j, x, y))
+        distance, x, y = best
+        if distance == len(a) + len(b):
+            return found
+        i, j = x + RUN, y + RUN
+        while i < len(a) and j < len(b) and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        found.append((x, y, i - x))
+
+
+def common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """The length of the longest common subsequence, with one bit for each word of a."""
     places: dict[int, int] = {}
     for i, word in enumerate(a.tolist()):
         places[word] = places.get(word, 0) | 1 << i
@@ -223,7 +242,46 @@ def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, int]:
     for word in b.tolist():
         common = row & places.get(word, 0)
         row = (row + common | row - common) & full
-    return start[0], end[0], start[1], end[1], len(a) - row.bit_count()
+    return len(a) - row.bit_count()
+
+
+def common_passages(a: np.ndarray, b: np.ndarray, min_words: int, percent: int) -> list[tuple[int, int, int, int, int]]:
+    """The common passages of two runs of words: start and end in both, and the words in common order.
+
+    Each starts and ends with ``RUN`` equal words.  More words without a match
+    than a passage of ``min_words`` may have in all stand between passages, not
+    in one; only parts that are no passage by themselves are joined over them.
+    """
+    runs = equal_runs(a, b)
+    if not runs:
+        return []
+    x, y, n = np.array(runs).T
+    gaps = np.maximum(x[1:] - x[:-1] - n[:-1], y[1:] - y[:-1] - n[:-1])
+    wide = gaps > min_words * (100 - percent) // 100
+    between = [0 if far else common_words(a[i:k], b[j:m])
+               for far, i, k, j, m in zip(wide, x[:-1] + n[:-1], x[1:], y[:-1] + n[:-1], y[1:])]
+    # Matched words up to the end of each run.
+    matched = np.cumsum(n + np.concatenate(([0], between)).astype(np.int64))
+
+    def longest(low: int, high: int) -> list[tuple[int, int]]:
+        """The longest passage among the runs from low to high (not included), and those on both sides of it."""
+        best = (min_words - 1, 0, 0)
+        for first in range(low, high):
+            if max(x[high - 1] + n[high - 1] - x[first], y[high - 1] + n[high - 1] - y[first]) <= best[0]:
+                break
+            sides = np.maximum(x[first:high] + n[first:high] - x[first], y[first:high] + n[first:high] - y[first])
+            good = np.flatnonzero(100 * (matched[first:high] - matched[first] + n[first]) >= percent * sides)
+            if sides[good[-1]] > best[0]:
+                best = (sides[good[-1]], first, first + int(good[-1]) + 1)
+        _, first, end = best
+        return longest(low, first) + [(first, end)] + longest(end, high) if end else []
+
+    cuts = [0, *(np.flatnonzero(wide) + 1).tolist(), len(runs)]
+    passages = [passage for low, high in zip(cuts, cuts[1:]) for passage in longest(low, high)]
+    edges = [0, *[edge for passage in passages for edge in passage], len(runs)]
+    passages += [passage for low, high in zip(edges[::2], edges[1::2]) for passage in longest(low, high)]
+    return [(int(x[i]), int(x[k - 1] + n[k - 1]), int(y[i]), int(y[k - 1] + n[k - 1]), int(matched[k - 1] - matched[i] + n[i]))
+            for i, k in sorted(passages)]
 
 
 def _aligned(min_words: int, percent: int):
@@ -232,9 +290,8 @@ def _aligned(min_words: int, percent: int):
             rows = []
             for chain, first, words, source_first, source_words in zip(*[column.to_pylist() for column in batch.columns]):
                 a, b = np.frombuffer(words or b"", np.uint32), np.frombuffer(source_words or b"", np.uint32)
-                start, end, source_start, source_end, matched = align(a, b)
-                if matched >= min_words and 100 * matched >= percent * max(end - start, source_end - source_start):
-                    rows.append((chain, first + start, first + end, source_first + source_start, source_first + source_end, matched))
+                rows += [(chain, first + start, first + end, source_first + source_start, source_first + source_end, matched)
+                         for start, end, source_start, source_end, matched in common_passages(a, b, min_words, percent)]
             kinds = [pa.int64()] + [pa.int32()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)],
                                              names=["chain", "start", "end", "source_start", "source_end", "matched"])
