@@ -192,6 +192,15 @@ def test_shards_are_near_equal_and_gapless(spark):
     assert all(sorted(own) == list(range(len(own))) for _, own in found.groupby("shard")["slot"])
 
 
+def test_equal_texts_that_fit_into_a_shard_stay_together(spark):
+    rows = [(i, f"copy {i % 3} " * 20 if i % 10 < 3 else f"text {i} " * (1 + i % 40)) for i in range(3000)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), shards=5).toPandas()
+    sizes = found.groupby("shard")["size"].sum()
+    copies = found[found["doc_id"] % 10 < 3].groupby("text_crc32")
+    assert (copies["size"].sum() > sizes.mean() / 5).all() and (copies["size"].sum() < sizes.mean()).all()
+    assert (copies["shard"].nunique() == 1).all() and sizes.max() / sizes.mean() < 1.02
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert sharding.best_fit_decreasing([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
 

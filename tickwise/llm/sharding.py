@@ -7,9 +7,9 @@ this fits into the given number of shards makes them near equal.
 
 Only a bounded number of items is packed, whatever the size of the corpus:
 
-- a group larger than a ``grain`` (a fixed share of all bytes) is an item; one
-  that is larger than ``split`` grains is cut into several, as no shard could
-  hold it without outgrowing the others;
+- a group larger than a ``grain`` (a fixed share of all bytes) is an item; only
+  one that is larger than a shard's fair share is cut into several, as no shard
+  could hold it without outgrowing the others;
 - smaller groups are dealt by digest into as many bundles as there are grains,
   and each bundle is an item.
 """
@@ -64,8 +64,9 @@ def shard_documents(docs: DataFrame, shards: int = 24, split: int = 20) -> DataF
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text and 8 more),
     ``text_crc32``, ``shard`` (from 0) and ``slot`` (the place in the shard,
     without gaps from 0).  A null text counts as empty.  Equal texts share a
-    shard, unless all of them take more than ``split`` grains, a tenth of a
-    shard by default: such a group is cut into parts of at most about that size.
+    shard, unless all of them take more than a shard's fair share of the bytes:
+    such a group is cut into parts of about ``split`` grains at most, a tenth of
+    a shard by default.
     """
     text = F.coalesce("text", F.lit(""))
     rows = reliable(docs.select(F.col("doc_id").cast("bigint"), (F.octet_length(text) + OVERHEAD).cast("bigint").alias("size"),
@@ -74,8 +75,8 @@ def shard_documents(docs: DataFrame, shards: int = 24, split: int = 20) -> DataF
     grain = max(1, total // (GRAINS * shards))
 
     groups = rows.groupBy("digest").agg(F.sum("size").alias("bytes"))
-    large = reliable(groups.where(F.col("bytes") > grain)
-                     .select("digest", F.ceil(F.col("bytes") / (split * grain)).cast("int").alias("parts")))
+    parts = F.when(F.col("bytes") * shards > total, F.ceil(F.col("bytes") / (split * grain))).otherwise(1)
+    large = reliable(groups.where(F.col("bytes") > grain).select("digest", parts.cast("int").alias("parts")))
     bundle = F.pmod(F.xxhash64("digest"), F.lit(GRAINS * shards)).cast("string")
     part = F.concat_ws("/", "digest", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     placed = rows.join(large, "digest", "left").withColumn("item", F.when(F.col("parts").isNull(), bundle).otherwise(part))
