@@ -242,6 +242,15 @@ def test_own_words_between_shared_passages_stay(spark):
     assert left[2] == words(26, 100) and left[4] == words(28, 40)
 
 
+def test_passages_are_found_whole_though_earlier_documents_have_parts(spark):
+    passage, other = words(31, 70), words(32, 70)
+    rows = [(5, words(33, 20) + passage[:49]), (10, passage + words(34, 30)), (20, words(35, 15) + passage),
+            (28, other[:40]), (29, other[30:]), (30, other[:45]), (31, other[25:]), (32, other + words(36, 9)), (33, words(37, 8) + other)]
+    frame = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id bigint, text string")
+    found = {(row.doc_id, row.start, row.end, row.source_id) for row in shared_passages(frame).collect()}
+    assert found == {(20, 15, 85, 10), (33, 8, 78, 32)}
+
+
 def test_chains_go_forward_in_both_texts():
     line = [(i, i + 100) for i in range(0, 50, 5)]
     assert best_chains(line + [(12, 5), (300, 20)])[0] == ((0, 100), (45, 145))

@@ -1,19 +1,24 @@
 """Passages that documents share, exactly or nearly, found by chaining common seeds.
 
-1. Seeds are hashed runs of ``SEED`` words.  Of each ``WINDOW`` successive runs
-   the one with the least hash is kept, so two texts that share ``SEED +
-   WINDOW - 1`` words in a row share a seed, and only an eighth of all runs
-   is ever shuffled.
+1. Seeds are all hashed runs of ``SEED`` words.  A text of which every fifth word
+   was replaced still has one seed between any two of them.
 2. Each occurrence of a seed is joined with the first document that has it.  A
    passage that a million documents repeat thus gives a million matches, not
-   all pairs of them.
+   all pairs of them.  Where too few seeds stand near each other for a passage,
+   they are left out.
 3. A document's matches with a source are chained: in both texts they must go
    forward, and gaps cost.  A Fenwick tree over the places in the source gives
    the best chain that a match can continue.  However long a chain is, it
    bridges no more than ``REACH`` words without matches.
-4. The words of both sides of a chain are fetched and aligned.  The alignment is
-   split where words without a match stand between passages, and each part that
-   is long and similar enough is a passage.
+4. The words of both sides are fetched as far as seeds of any source go on, and
+   aligned from the chain outwards.  The alignment is split where words without
+   a match stand between passages, and each part that is long and similar enough
+   is a passage.
+5. Where seeds are left that no passage covers, their documents are joined once
+   more by whole runs of ``min_words``, so that an exact passage is found whatever
+   parts of it other documents have.  Then the seeds that are still left are
+   joined with the next document that has them, and so on until no new passage
+   is found.
 """
 
 from __future__ import annotations
@@ -31,17 +36,17 @@ from tickwise.llm.components import reliable
 from tickwise.llm.shingles import mix, text_buffers, word_hashes, word_places
 from tickwise.llm.worker_state import release
 
-#: Words in a seed, and successive seeds of which one is kept.
-SEED, WINDOW = 8, 16
+#: Words in a seed, and in a row at which two texts are aligned.
+SEED = 4
 #: What a word between two matches costs a chain; a match is worth SEED.
 GAP_COST = 0.1
 #: Words without a match, on both sides together, that a chain can bridge.
 REACH = 100
-#: Equal words in a row at which two texts are aligned.
-RUN = 4
+#: Of a run of successive matches, each so many-th and the last are chained.
+STEP = 8
 #: Sides of chains that are cut from one copy of a text.
 CUTS_AT_ONCE = 1000
-_GREATEST = np.iinfo(np.uint64).max
+_MATCH = "struct<seed:bigint,place:int,first:boolean,low:int,high:int,source_id:bigint,source_place:int>"
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -> DataFrame:
@@ -59,22 +64,44 @@ def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) ->
     one document, which is not compared with itself.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    chains = reliable(_matches(docs).mapInArrow(
-        _chained(min_words), "doc_id bigint, start int, end int, source_id bigint, source_start int, source_end int")
+    matches = holders = reliable(_matches(docs))
+    found = reliable(_passages(docs, matches, min_words, percent))
+    runs = reliable(_left(matches, found, min_words, percent, min_words - SEED + 1))
+    new = reliable(_passages(docs, _by_document(runs.drop("source_id").join(_first_holders(runs), "seed")), min_words, percent))
+    found = found.union(new)
+    new = found
+    while True:
+        left = reliable(_left(matches, new, min_words, percent))
+        # All that is left of a seed was joined with the same document, so the next one is the same for all as well.
+        tried = left.groupBy("seed").agg(F.max("source_id").alias("tried"))
+        sources = (holders.select("doc_id", F.explode("matches").alias("match")).where("match.first")
+                   .select("doc_id", "match.seed", "match.place").join(tried, "seed").where("doc_id > tried")
+                   .groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place")))
+        matches = reliable(_by_document(left.drop("source_id").join(sources, "seed")))
+        new = reliable(_passages(docs, matches, min_words, percent))
+        if new.isEmpty():
+            return found
+        found = found.union(new)
+
+
+def _passages(docs: DataFrame, matches: DataFrame, min_words: int, percent: int) -> DataFrame:
+    """The passages around the chains of the given matches."""
+    chains = reliable(matches.mapInArrow(
+        _chained(min_words, percent), "doc_id bigint, start int, end int, at int, source_id bigint, source_start int, source_end int, source_at int")
         .withColumn("chain", F.monotonically_increasing_id()))
-    sides = (chains.select("chain", F.lit(0).alias("side"), "doc_id", "start", "end")
-             .union(chains.select("chain", F.lit(1), "source_id", "source_start", "source_end")))
+    sides = (chains.select("chain", F.lit(0).alias("side"), "doc_id", "start", "end", "at")
+             .union(chains.select("chain", F.lit(1), "source_id", "source_start", "source_end", "source_at")))
     # Few documents are the source of so many passages; a small table of them joins without moving the sides.
     parts = reliable(sides.groupBy("doc_id").agg(F.ceil(F.count("*") / CUTS_AT_ONCE).alias("parts")).where("parts > 1"))
     part = F.pmod(F.xxhash64("chain", "side"), F.coalesce("parts", F.lit(1)))
     cuts = (sides.join(parts, "doc_id", "left").groupBy("doc_id", part.alias("part"))
-            .agg(F.collect_list(F.struct("chain", "side", "start", "end")).alias("cuts")).drop("part"))
-    words = docs.join(cuts, "doc_id").mapInArrow(_cut, "chain bigint, side int, first int, words binary")
+            .agg(F.collect_list(F.struct("chain", "side", "start", "end", "at")).alias("cuts")).drop("part"))
+    words = docs.join(cuts, "doc_id").mapInArrow(_cut, "chain bigint, side int, first int, at int, words binary")
     pairs = words.groupBy("chain").agg(*[
-        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{name}_{side}") for side in (0, 1) for name in ("first", "words")])
+        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{name}_{side}") for side in (0, 1) for name in ("first", "at", "words")])
     aligned = pairs.mapInArrow(_aligned(min_words, percent), "chain bigint, start int, end int, source_start int, source_end int, matched int")
     return (chains.select("chain", "doc_id", "source_id").join(aligned, "chain")
-            .select("doc_id", "start", "end", "source_id", "source_start", "source_end", "matched"))
+            .select("doc_id", "start", "end", "source_id", "source_start", "source_end", "matched").distinct())
 
 
 def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -88,13 +115,6 @@ def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     owner = np.repeat(np.arange(len(lengths)), lengths)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     runs = runs[cuts[owner] + place]
-    # With a window of empty places after each text, no choice depends on its neighbours.
-    spread = np.full(len(runs) + WINDOW * (len(lengths) + 1), _GREATEST, dtype=np.uint64)
-    at = np.arange(len(runs)) + WINDOW * (owner + 1)
-    spread[at] = runs
-    least = np.lib.stride_tricks.sliding_window_view(spread, WINDOW).min(axis=1)
-    chosen = np.lib.stride_tricks.sliding_window_view(least, WINDOW).max(axis=1)[at - WINDOW + 1] == runs
-    runs, owner, place = runs[chosen], owner[chosen], place[chosen]
     order = np.lexsort((place, runs, owner))
     first = np.ones(len(runs), dtype=bool)
     first[order[1:]] = (runs[order[1:]] != runs[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
@@ -113,13 +133,77 @@ def _matches(docs: DataFrame) -> DataFrame:
 
     found = docs.mapInArrow(seed, "seed bigint, doc_id bigint, place int, first boolean")
     # Written first, so that the join below reads both sides from plain shuffles: Spark can then split a popular seed's rows.
-    sources = reliable(found.where("first").groupBy("seed")
-                       .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"),
-                            F.max("doc_id").alias("last"))
-                       .where("source_id < last").drop("last"))
+    sources = reliable(_first_holders(found))
+    return _by_document(found.withColumns({"low": F.lit(None).cast("int"), "high": F.lit(None).cast("int")}).join(sources, "seed"))
+
+
+def _first_holders(found: DataFrame) -> DataFrame:
+    """The smallest document with each seed that others have as well."""
+    return (found.where("first").groupBy("seed")
+            .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("last"))
+            .where("source_id < last").drop("last"))
+
+
+def _by_document(linked: DataFrame) -> DataFrame:
     # A document has each of its places once, so its list is bounded by its length.
-    return (found.join(sources, "seed").where("doc_id <> source_id").groupBy("doc_id")
-            .agg(F.collect_list(F.struct("source_id", "place", "source_place")).alias("matches")))
+    return (linked.where("doc_id > source_id").groupBy("doc_id")
+            .agg(F.collect_list(F.struct("seed", "place", "first", "low", "high", "source_id", "source_place").cast(_MATCH)).alias("matches")))
+
+
+def _columns(matches: pa.Scalar, min_words: int, percent: int) -> dict[str, np.ndarray]:
+    """A document's matches by place, where seeds stand near enough for a passage; ``low`` to ``high`` is how far they go on."""
+    own = {field.name: matches.values.field(field.name).to_numpy(zero_copy_only=False) for field in matches.values.type}
+    order = np.argsort(own["place"], kind="stable")
+    own = {name: column[order] for name, column in own.items()}
+    if matches.values.field("low").null_count:
+        place = own["place"].astype(np.int64)
+        # Each edit takes SEED seeds from a passage at most, so the shortest one still has this many.
+        least = max(1, min_words - SEED + 1 - SEED * (min_words * (100 - percent) // 100))
+        dense = np.flatnonzero(place[least - 1 :] - place[: max(0, len(place) - least + 1)] + SEED <= min_words)
+        ends = np.zeros(len(place) + 1, dtype=np.int64)
+        ends[dense] += 1
+        ends[dense + least] -= 1
+        near = np.cumsum(ends[:-1]) > 0
+        own, place = {name: column[near] for name, column in own.items()}, place[near]
+        if not len(place):
+            return own
+        cuts = np.concatenate(([0], np.flatnonzero(np.diff(place) > SEED + min_words // 2) + 1, [len(place)]))
+        own["low"] = np.repeat(place[cuts[:-1]], np.diff(cuts))
+        own["high"] = np.repeat(place[cuts[1:] - 1] + SEED, np.diff(cuts))
+    return own
+
+
+def _left(matches: DataFrame, passages: DataFrame, min_words: int, percent: int, run: int = 1) -> DataFrame:
+    """The matches that no passage covers, one row each; or every ``run`` successive ones of them as one longer seed."""
+    names = ["seed", "doc_id", "place", "first", "low", "high", "source_id"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.int32(), pa.int64()]
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, found, covered in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                own = _columns(found, min_words, percent)
+                free = np.ones(len(own["place"]), dtype=bool)
+                for span in covered or ():
+                    free[np.searchsorted(own["place"], span["start"]) : np.searchsorted(own["place"], span["end"])] = False
+                if run > 1:
+                    n = max(0, len(free) - run + 1)
+                    seeds = np.zeros(n, dtype=np.uint64)
+                    for j in range(run if n else 0):
+                        seeds = mix(seeds + own["seed"][j : j + n].astype(np.uint64))
+                    # A run counts as long as a part of it is not covered.
+                    before = np.concatenate(([0], np.cumsum(free)))
+                    free = (before[len(before) - n :] > before[:n]) & (own["place"][len(free) - n :] - own["place"][:n] == run - 1)
+                    own = {name: column[:n] for name, column in own.items()} | {"seed": seeds.astype(np.int64)}
+                own = {name: column[free] for name, column in own.items()}
+                if run > 1:
+                    own["first"] = np.isin(np.arange(len(own["seed"])), np.unique(own["seed"], return_index=True)[1])
+                own["doc_id"] = np.full(len(own["seed"]), doc)
+                if len(own["seed"]):
+                    yield pa.RecordBatch.from_arrays([pa.array(own[name], kind) for name, kind in zip(names, kinds)], names=names)
+
+    covered = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+    return matches.join(covered, "doc_id", "left").mapInArrow(
+        keep, "seed bigint, doc_id bigint, place int, first boolean, low int, high int, source_id bigint")
 
 
 def best_chains(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -166,24 +250,49 @@ def best_chains(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chains
 
 
-def _chained(min_words: int):
-    """Chains that may reach ``min_words``, with the room around them where a passage could go on."""
-    margin = SEED + WINDOW
+def _chained(min_words: int, percent: int):
+    """Chains, with the room around them where a passage could go on, and where to align from."""
+    def chains_of(own: dict[str, np.ndarray]) -> Iterator[tuple[int, ...]]:
+        x, y, source = own["place"].astype(np.int64), own["source_place"].astype(np.int64), own["source_id"]
+        order = np.lexsort((x, x - y, source))
+        x, y, source, low, high = x[order], y[order], source[order], own["low"][order], own["high"][order]
+        new = np.ones(len(x) + 1, dtype=bool)
+        new[1:-1] = (np.diff(x) != 1) | (np.diff(y) != 1) | (np.diff(source) != 0)
+        starts = np.flatnonzero(new)
+        since = np.arange(len(x)) - np.repeat(starts[:-1], np.diff(starts))
+        thin = (since % STEP == 0) | new[1:]
+        room = dict(zip(x.tolist(), zip(low.tolist(), high.tolist())))
+        chains = []
+        edges = [0, *(np.flatnonzero(np.diff(source)) + 1).tolist(), len(x)]
+        for i, k in zip(edges, edges[1:]):
+            places = np.sort(x[i:k])
+            for (a, b), (c, d) in best_chains(list(zip(x[i:k][thin[i:k]].tolist(), y[i:k][thin[i:k]].tolist()))):
+                n = int(np.searchsorted(places, c, side="right") - np.searchsorted(places, a))
+                chains.append((-n, int(source[i]), a, b, c + SEED, d + SEED))
+        covered: list[tuple[int, int]] = []
+        for n, other, a, b, c, d in sorted(chains):
+            if any(first <= a and c <= end for first, end in covered):
+                continue
+            start, end = room[a][0], room[c - SEED][1]
+            # Into what is a passage already, no further than a passage needs.
+            start = min(a, max([start, *[last - min_words for _, last in covered if last <= a + SEED]]))
+            end = max(c, min([end, *[first + min_words for first, _ in covered if first >= c - SEED]]))
+            more = [(a - start) * 100 // percent + SEED, (end - c) * 100 // percent + SEED]
+            yield max(0, start - SEED), end + SEED, a, other, max(0, b - more[0]), d + more[1], b
+            if c - a >= min_words and -100 * n >= percent * max(c - a, d - b):
+                covered.append((a, c))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, matches in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sources, places, theirs = (matches.values.field(k).to_pylist() for k in range(3))
-                for source, group in groupby(sorted(zip(sources, places, theirs)), key=lambda match: match[0]):
-                    for (x, y), (last_x, last_y) in best_chains([match[1:] for match in group]):
-                        if min(last_x - x, last_y - y) + SEED + 2 * margin >= min_words:
-                            rows.append((doc, max(0, x - margin), last_x + SEED + margin,
-                                         source, max(0, y - margin), last_y + SEED + margin))
-            columns = zip(*rows) if rows else [()] * 6
-            kinds = [pa.int64(), pa.int32(), pa.int32()] * 2
+                own = _columns(matches, min_words, percent)
+                if len(own["place"]):
+                    rows += [(doc, *row) for row in chains_of(own)]
+            columns = zip(*rows) if rows else [()] * 8
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()] * 2
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)],
-                                             names=["doc_id", "start", "end", "source_id", "source_start", "source_end"])
+                                             names=["doc_id", "start", "end", "at", "source_id", "source_start", "source_end", "source_at"])
 
     return chain
 
@@ -195,38 +304,38 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for i, wanted in enumerate(part.column(2)):
             own = words[cuts[i] : cuts[i + 1]].astype(np.uint32)
-            chains, sides, starts, ends = (wanted.values.field(k).to_pylist() for k in range(4))
-            rows += [(chain, side, first, own[first:end].tobytes()) for chain, side, first, end in zip(chains, sides, starts, ends)]
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 4, kinds)],
-                                         names=["chain", "side", "first", "words"])
+            columns = [wanted.values.field(k).to_pylist() for k in range(5)]
+            rows += [(chain, side, first, at - first, own[first:end].tobytes()) for chain, side, first, end, at in zip(*columns)]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 5, kinds)],
+                                         names=["chain", "side", "first", "at", "words"])
 
 
 def equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
-    """Runs of ``RUN`` or more equal words, forward in both texts: place in each, and length.
+    """Runs of ``SEED`` or more equal words, forward in both texts: place in each, and length.
 
-    After each run the next one is that with the fewest words in between.
+    After each run the next one is that with the fewest words in between, up to ``REACH``.
     """
-    if len(a) == len(b) >= RUN and (a == b).all():
+    if len(a) == len(b) >= SEED and (a == b).all():
         return [(0, 0, len(a))]
     left, right = a.tobytes(), b.tobytes()
     at: dict[bytes, list[int]] = {}
-    for j in range(len(b) - RUN + 1):
-        at.setdefault(right[4 * j : 4 * (j + RUN)], []).append(j)
+    for j in range(len(b) - SEED + 1):
+        at.setdefault(right[4 * j : 4 * (j + SEED)], []).append(j)
     found, i, j = [], 0, 0
     while True:
-        best = (len(a) + len(b), 0, 0)
-        for x in range(i, len(a) - RUN + 1):
+        best = (REACH, 0, 0)
+        for x in range(i, len(a) - SEED + 1):
             if x - i >= best[0]:
                 break
-            places = at.get(left[4 * x : 4 * (x + RUN)])
+            places = at.get(left[4 * x : 4 * (x + SEED)])
             if places and places[-1] >= j:
                 y = places[bisect_left(places, j)]
                 best = min(best, (x - i + y - j, x, y))
         distance, x, y = best
-        if distance == len(a) + len(b):
+        if distance == REACH:
             return found
-        i, j = x + RUN, y + RUN
+        i, j = x + SEED, y + SEED
         while i < len(a) and j < len(b) and a[i] == b[j]:
             i, j = i + 1, j + 1
         found.append((x, y, i - x))
@@ -245,14 +354,18 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def common_passages(a: np.ndarray, b: np.ndarray, min_words: int, percent: int) -> list[tuple[int, int, int, int, int]]:
-    """The common passages of two runs of words: start and end in both, and the words in common order.
+def common_passages(a: np.ndarray, b: np.ndarray, at: tuple[int, int], min_words: int, percent: int) -> list[tuple[int, int, int, int, int]]:
+    """The common passages of two texts, aligned from a place in each: start and end in both, and the words in common order.
 
-    Each starts and ends with ``RUN`` equal words.  More words without a match
+    Each starts and ends with ``SEED`` equal words.  More words without a match
     than a passage of ``min_words`` may have in all stand between passages, not
     in one; only parts that are no passage by themselves are joined over them.
     """
-    runs = equal_runs(a, b)
+    i, j = at
+    while i and j and a[i - 1] == b[j - 1]:
+        i, j = i - 1, j - 1
+    runs = [(i - x - n, j - y - n, n) for x, y, n in reversed(equal_runs(a[:i][::-1], b[:j][::-1]))]
+    runs += [(i + x, j + y, n) for x, y, n in equal_runs(a[i:], b[j:])]
     if not runs:
         return []
     x, y, n = np.array(runs).T
@@ -288,10 +401,10 @@ def _aligned(min_words: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for chain, first, words, source_first, source_words in zip(*[column.to_pylist() for column in batch.columns]):
+            for chain, first, at, words, source_first, source_at, source_words in zip(*[column.to_pylist() for column in batch.columns]):
                 a, b = np.frombuffer(words or b"", np.uint32), np.frombuffer(source_words or b"", np.uint32)
                 rows += [(chain, first + start, first + end, source_first + source_start, source_first + source_end, matched)
-                         for start, end, source_start, source_end, matched in common_passages(a, b, min_words, percent)]
+                         for start, end, source_start, source_end, matched in common_passages(a, b, (at, source_at), min_words, percent)]
             kinds = [pa.int64()] + [pa.int32()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)],
                                              names=["chain", "start", "end", "source_start", "source_end", "matched"])
