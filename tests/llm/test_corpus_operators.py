@@ -251,6 +251,18 @@ def test_passages_are_found_whole_though_earlier_documents_have_parts(spark):
     assert found == {(20, 15, 85, 10), (33, 8, 78, 32)}
 
 
+@pytest.mark.parametrize("every", [5, 6, 8, 12])
+def test_passages_with_frequent_edits_are_found(spark, every):
+    rows = []
+    for i in range(0, 40, 2):
+        passage = words(100 + i, 55 + 5 * i)
+        rows += [(i, words(200 + i, 30) + passage), (i + 1, edited(passage, every) + words(300 + i, 30))]
+    frame = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id bigint, text string")
+    found = {row.doc_id: row for row in shared_passages(frame).collect()}
+    assert set(found) == set(range(1, 40, 2))
+    assert all(row.source_id == i - 1 and row.end - row.start >= 50 + 5 * (i - 1) for i, row in found.items())
+
+
 def test_chains_go_forward_in_both_texts():
     line = [(i, i + 100) for i in range(0, 50, 5)]
     assert best_chains(line + [(12, 5), (300, 20)])[0] == ((0, 100), (45, 145))
