@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tickwise.llm.bpe import encode_texts
 from tickwise.llm.exact_duplicates import exact_duplicates
+from tickwise.llm.fingerprints import similar_fingerprints
 from tickwise.llm.language_id import fit_language_model, identify_languages
 from tickwise.llm.near_duplicates import near_duplicates
 from tickwise.llm.packing import pack_documents
@@ -15,6 +16,7 @@ from tickwise.llm.quality_rules import passes, text_counts
 from tickwise.llm.sharding import shard_documents
 from tickwise.llm.shared_passages import shared_passages
 from tickwise.llm.token_counts import token_counts
+from tickwise.llm.whitening import quantised, whitened_components
 from tickwise.sources.tables import read_table
 
 #: The token that ends a document in packed sequences.
@@ -93,3 +95,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one, exactly or nearly."""
     return shared_passages(documents(spark, data_dir))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document, and the smallest id among those it is linked with in steps of 4 bits."""
+    return similar_fingerprints(documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the 16 directions in which all of them vary most, in steps of a 64th."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return whitened_components(embeddings.select("vec_id", quantised("embedding", offset=1_000_000).alias("vector")))
