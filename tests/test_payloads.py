@@ -138,11 +138,24 @@ def test_indicator_ingest_rows_and_rejects_cover_every_payload(spark):
     assert len(rejects) <= len(payloads)
 
 
-def test_strict_cast_equals_ingest_on_good_payloads_and_stops_on_bad(spark):
+def test_strict_load_equals_ingest_and_stops_on_a_bad_field(spark):
     data = sf_dir("sf0.01")
     strict = ingest.strict_numeric_cast_job(spark, data)
     lenient = ingest.price_payload_ingest_job(spark, data)
     assert strict.exceptAll(lenient).count() == 0 and lenient.exceptAll(strict).count() == 0
-    bad = price_frame(spark, [json.dumps({"Time Series (Daily)": {"2024-01-02": entry("1", "n/a")}})])
-    with pytest.raises(Exception):
-        pl.strict_price_bars(bad).collect()
+    names = ", ".join(f"{name} string" for name in ingest.PRICE_INGEST_COLUMNS)
+    good = ["1", "A", "2024-01-02", "1.5", "2", "1", "1.25", "300"]
+    assert pl.strict_price_bars(spark.createDataFrame([good], names)).count() == 1
+    for at, bad in [(0, "x"), (2, "2024-02-30"), (3, "n/a"), (6, None), (6, "NaN"), (7, "1.5")]:
+        with pytest.raises(Exception):
+            pl.strict_price_bars(spark.createDataFrame([good[:at] + [bad] + good[at + 1:]], names)).collect()
+
+
+def test_payloads_are_parsed_once(spark):
+    """No filter on what the parser found moves below the point where payloads are spread, to parse them there as well."""
+    payloads = price_frame(spark, ["{}"] * 3)
+    for result in (pl.payload_rejects(pl.classify_price_payloads(payloads), "payload_id", "symbol"),
+                   pl.price_bars(pl.classify_price_payloads(payloads))):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        above, below = plan.split("Repartition", 1)
+        assert "from_json" in above and "from_json" not in below and "Filter" not in below

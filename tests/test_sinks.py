@@ -1,5 +1,9 @@
 """CSV extracts, raw-table refresh, keyed upserts and views."""
 
+import os
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from tests.oracle import sf_dir
 from tickwise.plans import equities, refresh
 from tickwise.schemas import EQUITY_PRICES
 from tickwise.session import work_dir
-from tickwise.sources import csv_extracts, keyed_table, tables, warehouse
+from tickwise.sources import csv_extracts, keyed_table, tables, versions, warehouse
 
 
 def same(a, b):
@@ -27,7 +31,7 @@ def test_csv_round_trip_is_exact_and_idempotent(spark):
 def test_empty_extract_keeps_header(spark, tmp_path):
     path = f"{work_dir(spark, 'test_csv_empty')}/x"
     csv_extracts.write_csv_extract(spark.createDataFrame([], EQUITY_PRICES), path)
-    text = spark.read.text(path).collect()
+    text = spark.read.text(csv_extracts.extract_folder(spark, path)).collect()
     assert [r.value for r in text] == [",".join(EQUITY_PRICES.fieldNames())]
 
 
@@ -64,8 +68,8 @@ def test_keyed_upsert_is_idempotent_and_order_free(spark):
     late, early = prices.where(F.col("extracted_at") >= cut), prices.where(F.col("extracted_at") < cut)
     for part in (late, early, late):
         keyed_table.upsert_latest(spark, part, path, ["symbol", "date"], ["extracted_at", "extract_id"],
-                                  "bar_month", F.trunc("date", "month"))
-    got = spark.read.parquet(path).select(*EQUITY_PRICES.fieldNames())
+                                  F.trunc("date", "month"))
+    got = versions.read_parts(spark, path, EQUITY_PRICES)
     assert same(got, equities.current_bars(prices))
 
 
@@ -74,3 +78,39 @@ def test_views_report_row_counts(spark):
     assert set(counts) == {"prices", "indicators", "equity_returns", "macro_signals", "portfolio_performance",
                            "risk_metrics", "macro_summary", "executive_summary"}
     assert counts["prices"] == counts["equity_returns"] == spark.sql("SELECT count(*) FROM prices").first()[0]
+
+
+def test_detected_types_keep_every_text(spark):
+    # Symbols made of digits only, as some exchanges use them.
+    path = f"{work_dir(spark, 'test_detect')}/x"
+    rows = [("007", "12", "1.5", "2020-01-31", None, "x"), ("010", "-3", "2.0", "2021-02-28", None, ""), (None, None, None, None, None, "1")]
+    names = ["symbol", "whole", "part", "day", "none", "mixed"]
+    csv_extracts.write_csv_extract(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)), path)
+    loaded = csv_extracts.load_csv_inferred(spark, path)
+    assert [kind for _, kind in loaded.dtypes] == ["string", "bigint", "double", "date", "string", "string"]
+    assert {row.symbol for row in loaded.collect()} == {"007", "010", None}
+
+
+def test_a_second_process_replaces_the_extract_of_the_first(spark, tmp_path):
+    path = f"{tmp_path}/extract"
+    first, second = spark.range(3).selectExpr("id"), spark.range(10, 12).selectExpr("id")
+    csv_extracts.write_csv_extract(first, path)
+    script = f"""
+from tickwise.session import build_session
+from tickwise.sources import csv_extracts
+spark = build_session(master="local[1]", shuffle_partitions=1)
+old = csv_extracts.read_csv_extract(spark, {path!r}, spark.range(0).schema)
+assert old.count() == 3
+csv_extracts.write_csv_extract(spark.range(10, 12), {path!r})
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert same(csv_extracts.read_csv_extract(spark, path, first.schema), second)
+
+
+def test_a_stopped_write_changes_nothing(spark, tmp_path):
+    path = f"{tmp_path}/extract"
+    csv_extracts.write_csv_extract(spark.range(3), path)
+    with pytest.raises(Exception):
+        csv_extracts.write_csv_extract(spark.range(5).selectExpr("if(id = 4, raise_error('stopped'), id) as id"), path)
+    assert csv_extracts.read_csv_extract(spark, path, spark.range(0).schema).count() == 3

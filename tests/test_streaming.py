@@ -12,7 +12,7 @@ from tickwise.plans import equities, ingest, macro
 from tickwise.session import work_dir
 from tickwise.streaming import arrivals, bars, common, macro as macro_streams, payloads
 from tickwise.plans.incremental import ResumablePriceIngest
-from tickwise.sources import tables
+from tickwise.sources import tables, versions
 
 
 def same(a, b):
@@ -51,7 +51,7 @@ def test_bar_upsert_stream_restarts_to_current_bars(spark, sf):
     bars.stream_bar_upsert(spark, common.stream_table(spark, folder, "equity_prices", 1), root)
     landing.land()
     table = bars.stream_bar_upsert(spark, common.stream_table(spark, folder, "equity_prices", 1), root)
-    got = spark.read.parquet(table).drop("bar_month")
+    got = versions.read_parts(spark, table, tables.TABLE_SCHEMAS["equity_prices"])
     assert same(got.select(*equities.current_bars_from(spark, data).columns), equities.current_bars_from(spark, data))
 
 

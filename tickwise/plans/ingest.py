@@ -11,13 +11,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tickwise.operators.current import latest_per_key
 from tickwise.plans import equities
 from tickwise.session import work_dir
 from tickwise.sources import payloads as pl
-from tickwise.sources import tables
+from tickwise.sources import csv_extracts, tables
 
 log = logging.getLogger(__name__)
 
@@ -77,9 +77,11 @@ def price_payload_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_numeric_cast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars of accepted price payloads parsed again with strict casts that stop on any bad field."""
-    classified = pl.classify_price_payloads(tables.price_payloads(spark, data_dir))
-    return pl.strict_price_bars(classified.where(F.col("reason").isNull()))
+    """The bars of the price payloads, extracted to CSV and loaded with casts that stop on any bad field."""
+    path = f"{work_dir(spark, 'strict_load')}/prices"
+    csv_extracts.write_csv_extract(price_payload_ingest_job(spark, data_dir), path)
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in PRICE_INGEST_COLUMNS])
+    return pl.strict_price_bars(csv_extracts.read_csv_extract(spark, path, texts))
 
 
 def price_payload_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:

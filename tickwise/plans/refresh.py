@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.operators.current import latest_per_key
 from tickwise.plans import audits, equities, ingest, macro, summary
 from tickwise.schemas import BAR_COLUMNS, EQUITY_PRICES, MACRO_INDICATORS
 from tickwise.session import work_dir
-from tickwise.sources import csv_extracts, keyed_table, tables, warehouse
+from tickwise.sources import csv_extracts, keyed_table, tables, versions, warehouse
 
 log = logging.getLogger(__name__)
 
@@ -50,15 +50,14 @@ def raw_table_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every extract into a current bars table keyed by (symbol, date) and return the table.
 
-    The table is partitioned by bar month; re-applying the same extracts, or
+    The table is divided by bar month; re-applying the same extracts, or
     applying them in another order, leaves it unchanged.
     """
     path = f"{work_dir(spark, 'current_bars')}/bars"
     keyed = tables.equity_prices(spark, data_dir).where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
     keyed_table.upsert_latest(spark, keyed, path, equities.BAR_KEY, equities.DELIVERY_ORDER + equities.TIE_BREAK,
-                              "bar_month", F.trunc("date", "month"))
-    schema = T.StructType(EQUITY_PRICES.fields + [T.StructField("bar_month", T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(*EQUITY_PRICES.fieldNames())
+                              F.trunc("date", "month"))
+    return versions.read_parts(spark, path, EQUITY_PRICES)
 
 
 def current_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +65,8 @@ def current_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'current_observations')}/observations"
     keyed_table.upsert_latest(spark, tables.macro_indicators(spark, data_dir), path,
                               ["series_id", "date"], ["extracted_at", "extract_id"],
-                              "obs_year", F.year("date"))
-    schema = T.StructType(MACRO_INDICATORS.fields + [T.StructField("obs_year", T.IntegerType())])
-    return spark.read.schema(schema).parquet(path).select(*MACRO_INDICATORS.fieldNames())
+                              F.year("date"))
+    return versions.read_parts(spark, path, MACRO_INDICATORS)
 
 
 def result_datasets(prices: DataFrame, observations: DataFrame) -> dict[str, DataFrame]:

@@ -30,16 +30,23 @@ def indicator_surprise(indicators: DataFrame) -> DataFrame:
     Each series is gone through once in the order of its releases, in one task;
     its length is bounded by the calendar and the number of its releases.
     """
+    return first_releases(indicators).drop("last_known", "known_before")
+
+
+def first_releases(indicators: DataFrame) -> DataFrame:
+    """``indicator_surprise`` with the two newest values that were known before each release."""
     rows = indicators.where(F.col("series_id").isNotNull() & F.col("date").isNotNull()).select(
         "series_id", "indicator_name", F.unix_date("date").alias("day"), F.unix_micros("extracted_at").alias("released"),
         "extract_id", "value")
     found = rows.groupBy("series_id").applyInPandas(
-        _surprises, "series_id string, indicator_name string, day int, released bigint, first_value double, forecast double")
-    first, forecast = (F.when(~F.isnan(name), F.col(name)) for name in ("first_value", "forecast"))
+        _surprises, "series_id string, indicator_name string, day int, released bigint, first_value double, forecast double, "
+        "last_known double, known_before double")
+    first, forecast, *known = (F.when(~F.isnan(name), F.col(name)).alias(name)
+                               for name in ("first_value", "forecast", "last_known", "known_before"))
     surprise = first - forecast
     return found.select("series_id", "indicator_name", F.date_from_unix_date("day").alias("date"),
-                        F.timestamp_micros("released").alias("released_at"), first.alias("first_value"), forecast.alias("forecast"),
-                        F.when(F.abs(surprise) < NO_SURPRISE, 0.0).otherwise(surprise).alias("surprise"))
+                        F.timestamp_micros("released").alias("released_at"), first, forecast,
+                        F.when(F.abs(surprise) < NO_SURPRISE, 0.0).otherwise(surprise).alias("surprise"), *known)
 
 
 def _surprises(series: pd.DataFrame) -> pd.DataFrame:
@@ -48,14 +55,17 @@ def _surprises(series: pd.DataFrame) -> pd.DataFrame:
     released, values = series["released"].to_numpy(), series["value"].to_numpy(dtype=float)
     latest, known = np.full(len(series), np.nan), np.zeros(len(series), dtype=bool)
     first = ~series["day"].duplicated().to_numpy()
-    forecasts, done = [], 0
+    forecasts, newest, done = [], np.full((first.sum(), 2), np.nan), 0
     for row in np.flatnonzero(first):
         while released[done] < released[row]:
             latest[places[done]], known[places[done]] = values[done], True
             done += 1
-        forecasts.append(_next_value(latest[: places[row]][known[: places[row]]]))
+        before = latest[: places[row]][known[: places[row]]]
+        values_known = before[~np.isnan(before)][-2:][::-1]
+        newest[len(forecasts), : len(values_known)] = values_known
+        forecasts.append(_next_value(before))
     found = series.loc[first, ["series_id", "indicator_name", "day", "released"]]
-    return found.assign(first_value=values[first], forecast=forecasts)
+    return found.assign(first_value=values[first], forecast=forecasts, last_known=newest[:, 0], known_before=newest[:, 1])
 
 
 def _next_value(values: np.ndarray) -> float:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tickwise.sources import ownership
+from tickwise.sources import versions
 
 #: Text formats shared by writer and reader.
 CSV_OPTIONS = {
@@ -24,31 +24,51 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+#: Types that a load detects, in order of preference: how a text is read as one, and written again.
+DETECTED = {
+    "bigint": (lambda text: text.try_cast("bigint"), lambda text: text.try_cast("bigint").cast("string")),
+    "double": (lambda text: text.try_cast("double"), lambda text: text.try_cast("double").cast("string")),
+    "date": (lambda text: text.try_cast("date"), lambda text: text.try_cast("date").cast("string")),
+    "timestamp": (lambda text: F.try_to_timestamp(text, F.lit(CSV_OPTIONS["timestampFormat"])),
+                  lambda text: F.date_format(F.try_to_timestamp(text, F.lit(CSV_OPTIONS["timestampFormat"])), CSV_OPTIONS["timestampFormat"])),
+}
+
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV parts with a header under ``path``, replacing the previous extract.
+    """Write ``df`` as CSV parts with a header, and make them the extract at ``path`` in place of the previous one.
 
-    The previous extract is replaced only when this process wrote it; a
-    folder that already held something else makes the write fail instead.
-    An empty input still leaves a part holding the header, so the schema
-    survives an empty run.
+    The previous extract is replaced whoever wrote it, once the new one is
+    complete, so ``df`` may read it.  An empty input still leaves a part holding
+    the header, so the schema survives an empty run.
     """
-    df.write.mode(ownership.write_mode(path)).options(**CSV_OPTIONS).csv(path)
-    ownership.record_created(path)
+    versions.replace(df.sparkSession, path, lambda folder: df.write.options(**CSV_OPTIONS).csv(folder))
+
+
+def extract_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the CSV files of the extract at ``path``; a plain folder or file of CSV is its own."""
+    return versions.current(spark, path) or path
 
 
-def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an extract with an explicit schema; a malformed field stops the read."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+def read_csv_extract(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read one extract, or several as one with all their rows; a malformed field stops the read."""
+    folders = [extract_folder(spark, p) for p in ([path] if isinstance(path, str) else path)]
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(folders)
 
 
 def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV with one header row, detecting column types; whole numbers widen to 64 bits.
+    """Read a CSV with one header row, detecting column types.
 
-    A path that does not exist raises an error instead of returning rows.
+    A column gets the first of the types bigint, double, date and timestamp
+    through which all its texts come back unchanged.  So ``007`` stays text, and
+    no value is altered by loading it.  Other columns, and those without any
+    value, are strings.  A path that does not exist raises an error instead of
+    returning rows.
     """
-    df = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").option("mode", "FAILFAST")
-          .csv(path))
-    widened = [F.col(f.name).cast("bigint").alias(f.name) if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
-               else F.col(f.name) for f in df.schema.fields]
-    return df.select(*widened)
+    texts = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(extract_folder(spark, path))
+    names = [F.col(f"`{name}`") for name in texts.columns]
+    kept = [(F.count(name) > 0) & F.coalesce(F.bool_and(back(name).eqNullSafe(name)), F.lit(False))
+            for name in names for _, back in DETECTED.values()]
+    found = texts.agg(F.array(*kept)).first()[0] if names else []
+    kinds = [dict(zip(DETECTED, found[i:])) for i in range(0, len(found), len(DETECTED))]
+    typed = [next((DETECTED[kind][0](name) for kind, same in own.items() if same), name) for name, own in zip(names, kinds)]
+    return texts.select(*[value.alias(name) for value, name in zip(typed, texts.columns)])

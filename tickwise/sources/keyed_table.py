@@ -1,33 +1,21 @@
 """A Parquet table kept current by key: upsert of a batch of deliveries.
 
-The table is partitioned by a coarse column (for bars, the month of the bar
-date).  An upsert rewrites only the partitions its batch touches: it reads
-those partitions, merges them with the batch by latest delivery per key, cuts
-the lineage with a reliable checkpoint, and overwrites the touched partitions
-(dynamic partition overwrite).  Merging is idempotent, so a batch that is
-applied again after a stop leaves the table unchanged.  The only files an
-upsert replaces are partitions of its own table.
+The table is divided by a coarse expression (for bars, the month of the bar
+date).  An upsert reads only the parts its batch touches, merges them with the
+batch by latest delivery per key, and replaces them at once (see ``versions``):
+a run that stops halfway leaves the table as it was.  Merging is idempotent, so
+a batch that is applied again leaves the table unchanged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, types as T
 
 from tickwise.operators.current import latest_per_key
-from tickwise.session import ensure_checkpoint_dir
-
-
-def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+from tickwise.sources import versions
+from tickwise.sources.versions import read_if_exists
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -41,28 +29,20 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-                  order: Sequence[str], partition_col: str, partition_expr: Column) -> None:
-    """Merge ``updates`` into the keyed table at ``path``, latest ``order`` winning per key."""
-    ensure_checkpoint_dir(spark)
-    batch = latest_per_key(updates.withColumn(partition_col, partition_expr), keys, order)
-    existing = read_if_exists(spark, path)
-    if existing is None:
-        # Nothing is read from the target folder, so there is no lineage to cut.
-        merged = batch
-    else:
-        # The set of touched partitions is bounded by the partitioning (months,
-        # buckets), not by the data, so it is safe to bring to the driver and
-        # turn into a static partition filter.
+                  order: Sequence[str], part: Column) -> None:
+    """Merge ``updates`` into the keyed table at ``path``, latest ``order`` winning per key.
+
+    ``part`` says which part of the table a key belongs to.  Read the table with
+    ``versions.read_parts``.
+    """
+    batch = latest_per_key(updates, keys, order)
+    if versions.current_folders(spark, path)[0]:
         batch = batch.persist()
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-        if not touched:
-            batch.unpersist()
-            return
-        current = existing.where(F.col(partition_col).isin(touched)).select(*batch.columns)
-        merged = latest_per_key(current.unionByName(batch), keys, order).checkpoint(eager=True)
+        # Parts are bounded by the layout (months, buckets), not by the data.
+        touched = [row[0] for row in batch.select(part.cast("string")).distinct().collect()]
+        stored = versions.read_parts(spark, path, updates.schema, touched)
+        versions.replace_parts(spark, latest_per_key(stored.unionByName(batch), keys, order)
+                               .withColumn(versions.PART, part.cast("string")), path)
         batch.unpersist()
-    # Rows stay spread by the merge key; sorting each task's rows by the
-    # partition column keeps one open file per task and partition.
-    (merged.sortWithinPartitions(partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    else:
+        versions.replace_parts(spark, batch.withColumn(versions.PART, part.cast("string")), path)

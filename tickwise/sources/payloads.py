@@ -134,35 +134,27 @@ def classify_price_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_LIMI
 
 def price_bars(classified: DataFrame) -> DataFrame:
     """One typed bar per kept entry of each good price payload."""
-    return (classified.where(F.col("reason").isNull())
-            .select("payload_id", "symbol", "requested_at", F.inline("bars"))
+    # Filtered by what is taken apart, not by the reason: Spark would move such a filter below the parser and parse twice.
+    return (classified.select("payload_id", "symbol", "requested_at", F.inline(F.when(F.col("reason").isNull(), F.col("bars"))))
             .select("payload_id", "symbol", "requested_at", *PRICE_BAR_FIELDS))
 
 
-def strict_price_bars(good: DataFrame, limit: int = PAYLOAD_ENTRY_LIMIT) -> DataFrame:
-    """Parse the kept entries of price payloads with strict casts: a bad field stops the job.
+def strict_price_bars(texts: DataFrame) -> DataFrame:
+    """Give an extract of bars, read as text, its types: a malformed, missing or infinite field stops the job.
 
-    Meant for payloads already accepted by :func:`classify_price_payloads`;
-    it re-reads their text and fails loudly if any kept value is malformed,
-    missing or not finite, instead of quarantining it.
+    Where ``classify_price_payloads`` puts a bad response aside, this is for
+    extracts that are expected to be clean.
     """
-    series = F.from_json(F.col("payload"), PRICE_RESPONSE_SCHEMA).getField(PRICE_SERIES_KEY)
-    entries = good.select("payload_id", "symbol", F.inline(first_entries(series, limit)))
-    fields = F.from_json(F.col("value"), PRICE_ENTRY_SCHEMA)
-    return entries.select(
-        "payload_id", "symbol",
-        strict_date(F.col("key"), "date").alias("date"),
-        strict_double(fields.getItem(PRICE_FIELDS[0]), "open").alias("open"),
-        strict_double(fields.getItem(PRICE_FIELDS[1]), "high").alias("high"),
-        strict_double(fields.getItem(PRICE_FIELDS[2]), "low").alias("low"),
-        strict_double(fields.getItem(PRICE_FIELDS[3]), "close").alias("close"),
-        strict_long(fields.getItem(PRICE_FIELDS[4]), "volume").alias("volume"),
-    )
+    return texts.select(
+        strict_long("payload_id", "payload_id").alias("payload_id"), "symbol", strict_date("date", "date").alias("date"),
+        *[strict_double(name, name).alias(name) for name in ("open", "high", "low", "close")],
+        strict_long("volume", "volume").alias("volume"))
 
 
 def payload_rejects(classified: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """The quarantined payloads with their reason."""
-    return classified.where(F.col("reason").isNotNull()).select(id_col, name_col, "reason")
+    reasons = F.when(F.col("reason").isNotNull(), F.array("reason"))
+    return classified.select(id_col, name_col, F.explode(reasons).alias("reason"))
 
 
 def classify_indicator_payloads(payloads: DataFrame, limit: int = PAYLOAD_ENTRY_LIMIT) -> DataFrame:

@@ -8,7 +8,8 @@ from tickwise.operators.series import recency_rank
 from tickwise.plans import equities
 from tickwise.schemas import EQUITY_PRICES
 from tickwise.session import ensure_checkpoint_dir, work_dir
-from tickwise.sources.keyed_table import read_if_exists, read_or_empty, upsert_latest
+from tickwise.sources import versions
+from tickwise.sources.keyed_table import upsert_latest
 from tickwise.streaming.common import run_available, stream_table
 
 BAR_KEY = ["symbol", "date"]
@@ -19,6 +20,10 @@ DELIVERY_ORDER = equities.DELIVERY_ORDER + equities.TIE_BREAK
 #: Raise it with the number of symbols.
 SYMBOL_BUCKETS = 256
 
+#: The maintained returns as stored: all but the recency rank, as doubles where they are no bar values.
+STORED_RETURNS = T.StructType([next((field for field in EQUITY_PRICES.fields if field.name == name), T.StructField(name, T.DoubleType()))
+                               for name in equities.EQUITY_RETURN_COLUMNS if name != "recency_rank"])
+
 
 def _keyed(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
@@ -30,8 +35,8 @@ def symbol_bucket(buckets: int = SYMBOL_BUCKETS):
 
 
 def upsert_bars(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
-    """Merge a batch of extract rows into the current bars table (partitioned by bar month)."""
-    upsert_latest(spark, _keyed(batch), table_path, BAR_KEY, DELIVERY_ORDER, "bar_month", F.trunc("date", "month"))
+    """Merge a batch of extract rows into the current bars table (divided by bar month)."""
+    upsert_latest(spark, _keyed(batch), table_path, BAR_KEY, DELIVERY_ORDER, F.trunc("date", "month"))
 
 
 def stream_bar_upsert(spark: SparkSession, source: DataFrame, root: str) -> str:
@@ -66,33 +71,29 @@ def refresh_returns(spark: SparkSession, batch: DataFrame, bars_path: str, retur
     but derived when the table is read.
     """
     keyed = _keyed(batch)
-    upsert_latest(spark, keyed, bars_path, BAR_KEY, DELIVERY_ORDER, "part", bucket_year(buckets))
+    upsert_latest(spark, keyed, bars_path, BAR_KEY, DELIVERY_ORDER, bucket_year(buckets))
     since = keyed.groupBy("symbol").agg(F.year(F.min("date")).alias("_from_year"))
     # Touched buckets are bounded by the bucket count; filtering on them prunes
     # the history scan to those buckets' partitions.
     touched = [r[0] for r in keyed.select(symbol_bucket(buckets).alias("b")).distinct().collect()]
     if not touched:
         return
-    history = (read_or_empty(spark, bars_path, PARTITIONED_BARS)
-               .where(F.floor(F.col("part") / F.lit(10_000)).isin(touched)).drop("part")
+    stored = [part for part in versions.current_folders(spark, bars_path)[0] if int(part) // 10_000 in set(touched)]
+    history = (versions.read_parts(spark, bars_path, EQUITY_PRICES, stored)
                .join(since.select("symbol"), "symbol", "left_semi"))
     revised = (equities.equity_returns(history).drop("recency_rank")
                .join(since, "symbol")
                .where(F.year("date") >= F.col("_from_year")).drop("_from_year")
-               .withColumn("part", bucket_year(buckets)))
+               .withColumn("part", bucket_year(buckets).cast("string")))
     revised = revised.checkpoint(eager=True)
     # Partitions to rewrite are (bucket, year) pairs: bounded by the layout,
     # not by the data, so they can be listed on the driver for pruning.
     parts = [r[0] for r in revised.select("part").distinct().collect()]
     if not parts:
         return
-    stored = read_if_exists(spark, returns_path)
-    if stored is not None:
-        kept = (stored.where(F.col("part").isin(parts))
-                .join(revised.select("symbol", "part").distinct(), ["symbol", "part"], "left_anti"))
-        revised = revised.unionByName(kept.select(*revised.columns)).checkpoint(eager=True)
-    (revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("part").parquet(returns_path))
+    stored = versions.read_parts(spark, returns_path, STORED_RETURNS, parts).withColumn("part", bucket_year(buckets).cast("string"))
+    kept = stored.join(revised.select("symbol", "part").distinct(), ["symbol", "part"], "left_anti")
+    versions.replace_parts(spark, revised.unionByName(kept), returns_path)
 
 
 def stream_equity_returns(spark: SparkSession, source: DataFrame, root: str, buckets: int = SYMBOL_BUCKETS) -> str:
@@ -109,17 +110,10 @@ def stream_equity_returns(spark: SparkSession, source: DataFrame, root: str, buc
 
 def read_equity_returns(spark: SparkSession, returns_path: str) -> DataFrame:
     """The maintained returns with the recency rank derived from each symbol's current bars."""
-    stored = read_if_exists(spark, returns_path)
-    if stored is None:
-        return equities.equity_returns(spark.createDataFrame([], EQUITY_PRICES))
-    return (stored.drop("part").withColumn("recency_rank", recency_rank("symbol", "date"))
+    return (versions.read_parts(spark, returns_path, STORED_RETURNS).withColumn("recency_rank", recency_rank("symbol", "date"))
             .select(*equities.EQUITY_RETURN_COLUMNS))
 
 
-#: Stored layouts of the two bar tables the streams keep.
-MONTHLY_BARS = T.StructType(EQUITY_PRICES.fields + [T.StructField("bar_month", T.DateType())])
-PARTITIONED_BARS = T.StructType(EQUITY_PRICES.fields + [T.StructField("part", T.IntegerType())])
-
 STREAM_RETURN_COLUMNS = ["symbol", "date", "close", "daily_return_pct", "rolling_7d_avg_return_pct",
                          "rolling_30d_avg_return_pct", "rolling_30d_volatility", "cumulative_return_pct",
                          "recency_rank"]
@@ -131,7 +125,7 @@ def stream_bar_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bars maintained from the extract rows read as a stream."""
     ensure_checkpoint_dir(spark)
     table = stream_bar_upsert(spark, stream_table(spark, data_dir, "equity_prices"), work_dir(spark, "stream_bars"))
-    return read_or_empty(spark, table, MONTHLY_BARS).select(*EQUITY_PRICES.fieldNames())
+    return versions.read_parts(spark, table, EQUITY_PRICES)
 
 
 def stream_equity_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:

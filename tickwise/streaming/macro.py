@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickwise.plans import macro
 from tickwise.schemas import MACRO_INDICATORS
 from tickwise.session import ensure_checkpoint_dir, work_dir
-from tickwise.sources.keyed_table import read_or_empty, upsert_latest
+from tickwise.sources import versions
+from tickwise.sources.keyed_table import upsert_latest
 from tickwise.streaming.common import run_available, stream_table, write_batch_partition
 
-STORED_OBSERVATIONS = T.StructType(MACRO_INDICATORS.fields + [T.StructField("obs_year", T.IntegerType())])
 SUMMARY_SCHEMA = "indicator_name string, latest_value double, latest_date date"
 ALERT_SCHEMA = "series_id string, date date, old_value double, new_value double, extract_id bigint"
 #: Last value seen for one observation; ``is_null`` marks a NULL value.
@@ -29,8 +29,8 @@ def refresh_macro_latest(spark: SparkSession, batch: DataFrame, observations_pat
     the current summary, and a replayed batch rewrites only its own.
     """
     upsert_latest(spark, batch, observations_path, ["series_id", "date"], ["extracted_at", "extract_id"],
-                  "obs_year", F.year("date"))
-    current = read_or_empty(spark, observations_path, STORED_OBSERVATIONS).drop("obs_year")
+                  F.year("date"))
+    current = versions.read_parts(spark, observations_path, MACRO_INDICATORS)
     write_batch_partition(macro.macro_summary(current), summary_path, batch_id)
 
 
