@@ -56,17 +56,13 @@ PRICE_BAR_FIELDS = ["date", "open", "high", "low", "close", "volume"]
 
 
 def spread_for_parsing(payloads: DataFrame) -> DataFrame:
-    """Spread payload rows over every core when they arrive in fewer partitions than that.
+    """Deal payloads out by id before the costly parsing.
 
-    Decoding JSON is CPU-bound.  A landed table read as one large split (one
-    file, one row group) would otherwise be parsed by a single task; when the
-    input already has at least as many partitions as the cluster has cores,
-    it is left as it is and no shuffle is added.
+    Responses differ in length by a factor of 50, and a landed file may come as a
+    single split.  Parsing takes much longer than moving the text.  The number of
+    tasks is fixed, as Spark would otherwise merge them by the size of the text.
     """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < cores:
-        return payloads.repartition(cores)
-    return payloads
+    return payloads.repartition(int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions")), "payload_id")
 
 
 def _any_null(item: Column, fields) -> Column:
