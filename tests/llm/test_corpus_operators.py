@@ -263,6 +263,19 @@ def test_passages_with_frequent_edits_are_found(spark, every):
     assert all(row.source_id == i - 1 and row.end - row.start >= 50 + 5 * (i - 1) for i, row in found.items())
 
 
+def test_inexact_passages_are_found_though_earlier_documents_have_parts(spark):
+    """Each part of the passages stands in two earlier documents, too short to be a passage there."""
+    rows = []
+    for i in range(0, 200, 10):
+        passage = words(400 + i, 80)
+        rows += [(i + k, words(600 + i + k, 20) + passage[start : start + 30]) for k, start in enumerate((0, 0, 25, 25, 50, 50))]
+        rows += [(i + 6, passage + words(800 + i, 30)), (i + 7, words(900 + i, 10) + edited(passage, 15))]
+    frame = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id bigint, text string")
+    found = {row.doc_id: row for row in shared_passages(frame).collect()}
+    assert set(found) == set(range(7, 200, 10))
+    assert all(row.source_id == i - 1 and (row.start, row.source_start) == (10, 0) and row.end >= 84 for i, row in found.items())
+
+
 def test_chains_go_forward_in_both_texts():
     line = [(i, i + 100) for i in range(0, 50, 5)]
     assert best_chains(line + [(12, 5), (300, 20)])[0] == ((0, 100), (45, 145))

@@ -2,23 +2,22 @@
 
 1. Seeds are all hashed runs of ``SEED`` words.  A text of which every fifth word
    was replaced still has one seed between any two of them.
-2. Each occurrence of a seed is joined with the first document that has it.  A
-   passage that a million documents repeat thus gives a million matches, not
-   all pairs of them.  Where too few seeds stand near each other for a passage,
-   they are left out.
-3. A document's matches with a source are chained: in both texts they must go
+2. All occurrences of a seed meet, in the order of their documents, and each is
+   linked with the first.  A passage that a million documents repeat thus gives a
+   million links, not all pairs of them.  Seeds move once, and only links go on:
+   those of a document are packed into runs of successive places.
+3. A document's links with a source are chained: in both texts they must go
    forward, and gaps cost.  A Fenwick tree over the places in the source gives
-   the best chain that a match can continue.  However long a chain is, it
-   bridges no more than ``REACH`` words without matches.
+   the best chain that a link can continue.  However long a chain is, it
+   bridges no more than ``REACH`` words without links.
 4. The words of both sides are fetched as far as seeds of any source go on, and
    aligned from the chain outwards.  The alignment is split where words without
    a match stand between passages, and each part that is long and similar enough
    is a passage.
-5. Where seeds are left that no passage covers, their documents are joined once
-   more by whole runs of ``min_words``, so that an exact passage is found whatever
-   parts of it other documents have.  Then the seeds that are still left are
-   joined with the next document that has them, and so on until no new passage
-   is found.
+5. The first document with a seed may have only a part of the passage.  So where
+   enough links are left that no passage covers, documents are linked once more,
+   by what such parts cannot hold: whole runs of ``min_words``, and pairs of seeds
+   that stand ``APART``.
 """
 
 from __future__ import annotations
@@ -46,7 +45,11 @@ REACH = 100
 STEP = 8
 #: Sides of chains that are cut from one copy of a text.
 CUTS_AT_ONCE = 1000
-_MATCH = "struct<seed:bigint,place:int,first:boolean,low:int,high:int,source_id:bigint,source_place:int>"
+#: Words from the start of one seed to that of the other, for pairs of seeds.
+APART = (16, 30, 45)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a seed's hash; alignment tells apart what they do not.
+_BITS = np.uint64((1 << 48) - 1)
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -> DataFrame:
@@ -64,30 +67,22 @@ def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) ->
     one document, which is not compared with itself.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    matches = holders = reliable(_matches(docs))
-    found = reliable(_passages(docs, matches, min_words, percent))
-    runs = reliable(_left(matches, found, min_words, percent, min_words - SEED + 1))
-    new = reliable(_passages(docs, _by_document(runs.drop("source_id").join(_first_holders(runs), "seed")), min_words, percent))
-    found = found.union(new)
-    new = found
-    while True:
-        left = reliable(_left(matches, new, min_words, percent))
-        # All that is left of a seed was joined with the same document, so the next one is the same for all as well.
-        tried = left.groupBy("seed").agg(F.max("source_id").alias("tried"))
-        sources = (holders.select("doc_id", F.explode("matches").alias("match")).where("match.first")
-                   .select("doc_id", "match.seed", "match.place").join(tried, "seed").where("doc_id > tried")
-                   .groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place")))
-        matches = reliable(_by_document(left.drop("source_id").join(sources, "seed")))
-        new = reliable(_passages(docs, matches, min_words, percent))
-        if new.isEmpty():
-            return found
-        found = found.union(new)
+    links = reliable(_linked(docs.mapInArrow(_seeded, _SEEDS)))
+    found = reliable(_passages(docs, links, min_words, percent, _fewest_seeds(min_words, percent)))
+    rest = reliable(_uncovered(links, found, min_words, percent))
+    keys = docs.join(rest, "doc_id").mapInArrow(_specific(min_words), _SEEDS)
+    return found.union(_passages(docs, reliable(_linked(keys)), min_words, percent, 1))
+
 
+def _fewest_seeds(min_words: int, percent: int) -> int:
+    """Seeds that the shortest passage has in common at least: each edit takes SEED of them at most."""
+    return max(1, min_words - SEED + 1 - SEED * (min_words * (100 - percent) // 100))
 
-def _passages(docs: DataFrame, matches: DataFrame, min_words: int, percent: int) -> DataFrame:
-    """The passages around the chains of the given matches."""
-    chains = reliable(matches.mapInArrow(
-        _chained(min_words, percent), "doc_id bigint, start int, end int, at int, source_id bigint, source_start int, source_end int, source_at int")
+
+def _passages(docs: DataFrame, links: DataFrame, min_words: int, percent: int, least: int) -> DataFrame:
+    """The passages around the chains of the given links, where ``least`` of them stand within ``min_words``."""
+    chains = reliable(links.mapInArrow(
+        _chained(min_words, percent, least), "doc_id bigint, start int, end int, at int, source_id bigint, source_start int, source_end int, source_at int")
         .withColumn("chain", F.monotonically_increasing_id()))
     sides = (chains.select("chain", F.lit(0).alias("side"), "doc_id", "start", "end", "at")
              .union(chains.select("chain", F.lit(1), "source_id", "source_start", "source_end", "source_at")))
@@ -104,106 +99,146 @@ def _passages(docs: DataFrame, matches: DataFrame, min_words: int, percent: int)
             .select("doc_id", "start", "end", "source_id", "source_start", "source_end", "matched").distinct())
 
 
-def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The seeds of texts: hash, number of the text, place (word) and whether the text has it there first."""
-    words, cuts = word_hashes(*text_buffers(texts))
-    runs = np.zeros(max(0, len(words) - SEED + 1), dtype=np.uint64)
-    for j in range(SEED):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[j : j + len(runs)]
-    runs = mix(runs)
-    lengths = np.maximum(np.diff(cuts) - SEED + 1, 0)
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    runs = runs[cuts[owner] + place]
-    order = np.lexsort((place, runs, owner))
-    first = np.ones(len(runs), dtype=bool)
-    first[order[1:]] = (runs[order[1:]] != runs[order[:-1]]) | (owner[order[1:]] != owner[order[:-1]])
-    return runs, owner, place, first
-
-
-def _matches(docs: DataFrame) -> DataFrame:
-    """Each document's seeds that a document of a smaller id has as well: ``doc_id`` and a list of places."""
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release()
-        for part in text_parts(batches):
-            runs, owner, place, first = seeds(part.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(runs.astype(np.int64)), part.column(0).take(pa.array(owner)), pa.array(place, pa.int32()), pa.array(first)],
-                names=["seed", "doc_id", "place", "first"])
+_SEEDS = "seed bigint, doc_id bigint, place int, open boolean"
 
-    found = docs.mapInArrow(seed, "seed bigint, doc_id bigint, place int, first boolean")
-    # Written first, so that the join below reads both sides from plain shuffles: Spark can then split a popular seed's rows.
-    sources = reliable(_first_holders(found))
-    return _by_document(found.withColumns({"low": F.lit(None).cast("int"), "high": F.lit(None).cast("int")}).join(sources, "seed"))
 
+def _runs_of(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` successive words."""
+    runs = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
+    for j in range(size):
+        runs = runs * _FACTOR + words[j : j + len(runs)]
+    return mix(runs) & _BITS
+
+
+def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every seed of every text, with its place."""
+    release()
+    for part in text_parts(batches):
+        words, cuts = word_hashes(*text_buffers(part.column(1)))
+        runs = _runs_of(words, SEED)
+        lengths = np.maximum(np.diff(cuts) - SEED + 1, 0)
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(runs[cuts[owner] + place].astype(np.int64)), part.column(0).take(pa.array(owner)), pa.array(place, pa.int32()),
+             pa.array(np.ones(len(owner), dtype=bool))], names=["seed", "doc_id", "place", "open"])
 
-def _first_holders(found: DataFrame) -> DataFrame:
-    """The smallest document with each seed that others have as well."""
-    return (found.where("first").groupBy("seed")
-            .agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place"), F.max("doc_id").alias("last"))
-            .where("source_id < last").drop("last"))
 
+def _linked(seeds: DataFrame) -> DataFrame:
+    """Each document's links with the first document that has a seed as well, in runs of successive places."""
+    links = (seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "place")
+             .mapInArrow(_to_first, "doc_id bigint, place int, source_id bigint, source_place int"))
+    # A document has each of its places a few times at most, so its lists are bounded by its length.
+    lists = links.groupBy("doc_id").agg(*[F.collect_list(name).alias(name) for name in ("place", "source_id", "source_place")])
+    return lists.mapInArrow(_packed, "doc_id bigint, place array<int>, source_id array<bigint>, source_place array<int>, length array<int>")
 
-def _by_document(linked: DataFrame) -> DataFrame:
-    # A document has each of its places once, so its list is bounded by its length.
-    return (linked.where("doc_id > source_id").groupBy("doc_id")
-            .agg(F.collect_list(F.struct("seed", "place", "first", "low", "high", "source_id", "source_place").cast(_MATCH)).alias("matches")))
 
+def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the rows of each seed, which arrive in the order of documents, with the first of them.
 
-def _columns(matches: pa.Scalar, min_words: int, percent: int) -> dict[str, np.ndarray]:
-    """A document's matches by place, where seeds stand near enough for a passage; ``low`` to ``high`` is how far they go on."""
-    own = {field.name: matches.values.field(field.name).to_numpy(zero_copy_only=False) for field in matches.values.type}
+    However many rows a seed has, only its first one is held.
+    """
+    held = np.zeros((3, 0), dtype=np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.stack([batch.column(k).to_numpy().astype(np.int64) for k in range(3)])
+        rows = np.concatenate((held, rows), axis=1)
+        wanted = np.concatenate((np.zeros(held.shape[1], dtype=bool), batch.column(3).to_numpy(zero_copy_only=False)))
+        new = np.ones(rows.shape[1], dtype=bool)
+        new[1:] = rows[0, 1:] != rows[0, :-1]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+        held = rows[:, first[-1] :][:, :1]
+        at = np.flatnonzero(wanted & (rows[1] != rows[1, first]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(rows[1, at]), pa.array(rows[2, at], pa.int32()), pa.array(rows[1, first[at]]), pa.array(rows[2, first[at]], pa.int32())],
+            names=["doc_id", "place", "source_id", "source_place"])
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for lists in zip(*[batch.column(k) for k in (1, 2, 3)]):
+            x, source, y = (column.values.to_numpy() for column in lists)
+            order = np.lexsort((x, x - y, source))
+            x, source, y = x[order], source[order], y[order]
+            starts = np.flatnonzero(np.concatenate(([True], (np.diff(x) != 1) | (np.diff(y) != 1) | (np.diff(source) != 0))))
+            rows.append((x[starts], source[starts], y[starts], np.diff(np.append(starts, len(x)))))
+        kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32()]
+        columns = list(zip(*rows)) if rows else [()] * 4
+        yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(column, pa.list_(kind)) for column, kind in zip(columns, kinds)]],
+                                         names=["doc_id", "place", "source_id", "source_place", "length"])
+
+
+def _columns(runs: tuple[pa.Scalar, ...], min_words: int, least: int) -> dict[str, np.ndarray]:
+    """A document's links by place, where ``least`` of them stand near enough for a passage.
+
+    ``low`` to ``high`` is how far they go on.
+    """
+    x, source, y, length = (column.values.to_numpy() for column in runs)
+    step = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    own = {"place": np.repeat(x, length) + step, "source_id": np.repeat(source, length), "source_place": np.repeat(y, length) + step}
     order = np.argsort(own["place"], kind="stable")
     own = {name: column[order] for name, column in own.items()}
-    if matches.values.field("low").null_count:
-        place = own["place"].astype(np.int64)
-        # Each edit takes SEED seeds from a passage at most, so the shortest one still has this many.
-        least = max(1, min_words - SEED + 1 - SEED * (min_words * (100 - percent) // 100))
-        dense = np.flatnonzero(place[least - 1 :] - place[: max(0, len(place) - least + 1)] + SEED <= min_words)
-        ends = np.zeros(len(place) + 1, dtype=np.int64)
-        ends[dense] += 1
-        ends[dense + least] -= 1
-        near = np.cumsum(ends[:-1]) > 0
-        own, place = {name: column[near] for name, column in own.items()}, place[near]
-        if not len(place):
-            return own
+    place = own["place"] = own["place"].astype(np.int64)
+    dense = np.flatnonzero(place[least - 1 :] - place[: max(0, len(place) - least + 1)] + SEED <= min_words)
+    ends = np.zeros(len(place) + 1, dtype=np.int64)
+    ends[dense] += 1
+    ends[dense + least] -= 1
+    near = np.cumsum(ends[:-1]) > 0
+    own, place = {name: column[near] for name, column in own.items()}, place[near]
+    if len(place):
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(place) > SEED + min_words // 2) + 1, [len(place)]))
-        own["low"] = np.repeat(place[cuts[:-1]], np.diff(cuts))
-        own["high"] = np.repeat(place[cuts[1:] - 1] + SEED, np.diff(cuts))
+        # A single link says little about where its passage ends.
+        margin = 2 * min_words if least == 1 else 0
+        own["low"] = np.repeat(np.maximum(place[cuts[:-1]] - margin, 0), np.diff(cuts))
+        own["high"] = np.repeat(place[cuts[1:] - 1] + SEED + margin, np.diff(cuts))
     return own
 
 
-def _left(matches: DataFrame, passages: DataFrame, min_words: int, percent: int, run: int = 1) -> DataFrame:
-    """The matches that no passage covers, one row each; or every ``run`` successive ones of them as one longer seed."""
-    names = ["seed", "doc_id", "place", "first", "low", "high", "source_id"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.int32(), pa.int64()]
+def _uncovered(links: DataFrame, passages: DataFrame, min_words: int, percent: int) -> DataFrame:
+    """Where documents have links enough for a passage but none was found: ``doc_id`` and a list of such places."""
+    least = _fewest_seeds(min_words, percent)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, found, covered in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                own = _columns(found, min_words, percent)
-                free = np.ones(len(own["place"]), dtype=bool)
+            rows = []
+            for doc, *runs, covered in zip(batch.column(0).to_pylist(), *batch.columns[1:5], batch.column(5).to_pylist()):
+                place = np.unique(_columns(tuple(runs), min_words, least)["place"])
+                free = np.ones(len(place), dtype=bool)
                 for span in covered or ():
-                    free[np.searchsorted(own["place"], span["start"]) : np.searchsorted(own["place"], span["end"])] = False
-                if run > 1:
-                    n = max(0, len(free) - run + 1)
-                    seeds = np.zeros(n, dtype=np.uint64)
-                    for j in range(run if n else 0):
-                        seeds = mix(seeds + own["seed"][j : j + n].astype(np.uint64))
-                    # A run counts as long as a part of it is not covered.
-                    before = np.concatenate(([0], np.cumsum(free)))
-                    free = (before[len(before) - n :] > before[:n]) & (own["place"][len(free) - n :] - own["place"][:n] == run - 1)
-                    own = {name: column[:n] for name, column in own.items()} | {"seed": seeds.astype(np.int64)}
-                own = {name: column[free] for name, column in own.items()}
-                if run > 1:
-                    own["first"] = np.isin(np.arange(len(own["seed"])), np.unique(own["seed"], return_index=True)[1])
-                own["doc_id"] = np.full(len(own["seed"]), doc)
-                if len(own["seed"]):
-                    yield pa.RecordBatch.from_arrays([pa.array(own[name], kind) for name, kind in zip(names, kinds)], names=names)
+                    free[np.searchsorted(place, span["start"]) : np.searchsorted(place, span["end"])] = False
+                if free.sum() >= least:
+                    rows.append((doc, place[free]))
+            docs, places = zip(*rows) if rows else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.list_(pa.int32()))], names=["doc_id", "places"])
 
     covered = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
-    return matches.join(covered, "doc_id", "left").mapInArrow(
-        keep, "seed bigint, doc_id bigint, place int, first boolean, low int, high int, source_id bigint")
+    return links.join(covered, "doc_id", "left").mapInArrow(keep, "doc_id bigint, places array<int>")
+
+
+def _specific(min_words: int):
+    """Runs of ``min_words`` and pairs of seeds, around the given places of texts; ``open`` if one of these is in them."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_parts(batches):
+            words, cuts = word_hashes(*text_buffers(part.column(1)))
+            for doc, start, end, places in zip(part.column(0).to_pylist(), cuts[:-1], cuts[1:], part.column(2)):
+                seeds = _runs_of(words[start:end], SEED)
+                free = np.zeros(len(seeds) + 1, dtype=np.int64)
+                free[places.values.to_numpy() + 1] = 1
+                free = np.cumsum(free)
+                # What a source has beyond these places belongs to the passage as well.
+                around = np.arange(len(seeds))
+                around = free[np.minimum(around + 2 * min_words, len(seeds))] > free[np.maximum(around - min_words, 0)]
+                found = [(_runs_of(words[start:end], min_words), min_words - SEED)]
+                found += [(mix(seeds[: max(0, len(seeds) - apart)] * _FACTOR + seeds[apart:] + np.uint64(apart)) & _BITS, apart) for apart in APART]
+                for keys, span in found:
+                    at = np.flatnonzero(around[: len(keys)])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[at].astype(np.int64)), pa.array(np.full(len(at), doc)), pa.array(at, pa.int32()),
+                         pa.array(free[at + span + 1] > free[at])], names=["seed", "doc_id", "place", "open"])
+
+    return find
 
 
 def best_chains(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -250,7 +285,7 @@ def best_chains(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chains
 
 
-def _chained(min_words: int, percent: int):
+def _chained(min_words: int, percent: int, least: int):
     """Chains, with the room around them where a passage could go on, and where to align from."""
     def chains_of(own: dict[str, np.ndarray]) -> Iterator[tuple[int, ...]]:
         x, y, source = own["place"].astype(np.int64), own["source_place"].astype(np.int64), own["source_id"]
@@ -285,8 +320,8 @@ def _chained(min_words: int, percent: int):
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, matches in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = _columns(matches, min_words, percent)
+            for doc, *runs in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                own = _columns(tuple(runs), min_words, least)
                 if len(own["place"]):
                     rows += [(doc, *row) for row in chains_of(own)]
             columns = zip(*rows) if rows else [()] * 8
