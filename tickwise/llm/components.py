@@ -7,10 +7,27 @@ from pyspark.sql import DataFrame, functions as F
 from tickwise.session import ensure_checkpoint_dir
 
 
-def reliable(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared checkpoint folder, so that no lost executor makes it run again."""
-    ensure_checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
+#: Setting under which Spark removes a query's shuffle files when the query is done.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def reliable(frame: DataFrame, tidy: bool = False) -> DataFrame:
+    """Write a frame to the shared checkpoint folder, so that no lost executor makes it run again.
+
+    With ``tidy``, the shuffle files behind it go at once instead of when the
+    driver happens to collect its garbage; nothing reads them any more.
+    """
+    spark = frame.sparkSession
+    ensure_checkpoint_dir(spark)
+    if not tidy:
+        return frame.checkpoint()
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        # The setting holds for frames that are made under it.
+        return frame.select("*").checkpoint()
+    finally:
+        spark.conf.set(_CLEANUP, before)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

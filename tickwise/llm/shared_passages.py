@@ -67,11 +67,11 @@ def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) ->
     one document, which is not compared with itself.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    links = reliable(_linked(docs.mapInArrow(_seeded, _SEEDS)))
-    found = reliable(_passages(docs, links, min_words, percent, _fewest_seeds(min_words, percent)))
-    rest = reliable(_uncovered(links, found, min_words, percent))
+    links = reliable(_linked(docs.mapInArrow(_seeded, _SEEDS)), tidy=True)
+    found = reliable(_passages(docs, links, min_words, percent, _fewest_seeds(min_words, percent)), tidy=True)
+    rest = reliable(_uncovered(links, found, min_words, percent), tidy=True)
     keys = docs.join(rest, "doc_id").mapInArrow(_specific(min_words), _SEEDS)
-    return found.union(_passages(docs, reliable(_linked(keys)), min_words, percent, 1))
+    return found.union(_passages(docs, reliable(_linked(keys), tidy=True), min_words, percent, 1))
 
 
 def _fewest_seeds(min_words: int, percent: int) -> int:
@@ -83,7 +83,7 @@ def _passages(docs: DataFrame, links: DataFrame, min_words: int, percent: int, l
     """The passages around the chains of the given links, where ``least`` of them stand within ``min_words``."""
     chains = reliable(links.mapInArrow(
         _chained(min_words, percent, least), "doc_id bigint, start int, end int, at int, source_id bigint, source_start int, source_end int, source_at int")
-        .withColumn("chain", F.monotonically_increasing_id()))
+        .withColumn("chain", F.monotonically_increasing_id()), tidy=True)
     sides = (chains.select("chain", F.lit(0).alias("side"), "doc_id", "start", "end", "at")
              .union(chains.select("chain", F.lit(1), "source_id", "source_start", "source_end", "source_at")))
     # Few documents are the source of so many passages; a small table of them joins without moving the sides.
@@ -170,6 +170,15 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "place", "source_id", "source_place", "length"])
 
 
+def _dense(place: np.ndarray, min_words: int, least: int) -> np.ndarray:
+    """Which places, in rising order, stand with ``least`` of them within ``min_words``."""
+    first = np.flatnonzero(place[least - 1 :] - place[: max(0, len(place) - least + 1)] + SEED <= min_words)
+    ends = np.zeros(len(place) + 1, dtype=np.int64)
+    ends[first] += 1
+    ends[first + least] -= 1
+    return np.cumsum(ends[:-1]) > 0
+
+
 def _columns(runs: tuple[pa.Scalar, ...], min_words: int, least: int) -> dict[str, np.ndarray]:
     """A document's links by place, where ``least`` of them stand near enough for a passage.
 
@@ -181,11 +190,7 @@ def _columns(runs: tuple[pa.Scalar, ...], min_words: int, least: int) -> dict[st
     order = np.argsort(own["place"], kind="stable")
     own = {name: column[order] for name, column in own.items()}
     place = own["place"] = own["place"].astype(np.int64)
-    dense = np.flatnonzero(place[least - 1 :] - place[: max(0, len(place) - least + 1)] + SEED <= min_words)
-    ends = np.zeros(len(place) + 1, dtype=np.int64)
-    ends[dense] += 1
-    ends[dense + least] -= 1
-    near = np.cumsum(ends[:-1]) > 0
+    near = _dense(place, min_words, least)
     own, place = {name: column[near] for name, column in own.items()}, place[near]
     if len(place):
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(place) > SEED + min_words // 2) + 1, [len(place)]))
@@ -208,8 +213,10 @@ def _uncovered(links: DataFrame, passages: DataFrame, min_words: int, percent: i
                 free = np.ones(len(place), dtype=bool)
                 for span in covered or ():
                     free[np.searchsorted(place, span["start"]) : np.searchsorted(place, span["end"])] = False
-                if free.sum() >= least:
-                    rows.append((doc, place[free]))
+                place = place[free]
+                place = place[_dense(place, min_words, least)]
+                if len(place):
+                    rows.append((doc, place))
             docs, places = zip(*rows) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.list_(pa.int32()))], names=["doc_id", "places"])
 
@@ -303,7 +310,9 @@ def _chained(min_words: int, percent: int, least: int):
             places = np.sort(x[i:k])
             for (a, b), (c, d) in best_chains(list(zip(x[i:k][thin[i:k]].tolist(), y[i:k][thin[i:k]].tolist()))):
                 n = int(np.searchsorted(places, c, side="right") - np.searchsorted(places, a))
-                chains.append((-n, int(source[i]), a, b, c + SEED, d + SEED))
+                # A source that is linked with less than this has a part only, or is found by the second search.
+                if n >= least:
+                    chains.append((-n, int(source[i]), a, b, c + SEED, d + SEED))
         covered: list[tuple[int, int]] = []
         for n, other, a, b, c, d in sorted(chains):
             if any(first <= a and c <= end for first, end in covered):
