@@ -48,6 +48,8 @@ CUTS_AT_ONCE = 1000
 #: Words from the start of one seed to that of the other, for pairs of seeds.
 APART = (16, 30, 45)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Rows of one seed that a task holds.
+HELD = 500_000
 #: Bits of a seed's hash; alignment tells apart what they do not.
 _BITS = np.uint64((1 << 48) - 1)
 
@@ -99,7 +101,16 @@ def _passages(docs: DataFrame, links: DataFrame, min_words: int, percent: int, l
             .select("doc_id", "start", "end", "source_id", "source_start", "source_end", "matched").distinct())
 
 
-_SEEDS = "seed bigint, doc_id bigint, place int, open boolean"
+#: An occurrence of a seed: 48 bits of its hash and 16 of its place in one number, which nothing can compress, and what
+#: hardly ever changes from row to row: the document, and the place's other bits with a last bit for ``open``.
+_SEEDS = "seed bigint, doc_id bigint, rest int"
+
+
+def _occurrences(seeds: np.ndarray, docs: pa.Array, places: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
+    places = places.astype(np.uint64)
+    packed = (seeds << np.uint64(16)) | (places & np.uint64(0xFFFF))
+    rest = ((places >> np.uint64(16)) * np.uint64(2) + wanted).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(packed.view(np.int64)), docs, pa.array(rest)], names=["seed", "doc_id", "rest"])
 
 
 def _runs_of(words: np.ndarray, size: int) -> np.ndarray:
@@ -119,55 +130,83 @@ def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.maximum(np.diff(cuts) - SEED + 1, 0)
         owner = np.repeat(np.arange(len(lengths)), lengths)
         place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(runs[cuts[owner] + place].astype(np.int64)), part.column(0).take(pa.array(owner)), pa.array(place, pa.int32()),
-             pa.array(np.ones(len(owner), dtype=bool))], names=["seed", "doc_id", "place", "open"])
+        yield _occurrences(runs[cuts[owner] + place], part.column(0).take(pa.array(owner)), place, np.ones(len(owner), dtype=bool))
 
 
 def _linked(seeds: DataFrame) -> DataFrame:
     """Each document's links with the first document that has a seed as well, in runs of successive places."""
-    links = (seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "place")
+    seed = F.shiftrightunsigned("seed", 16)
+    links = (seeds.repartition(seed).sortWithinPartitions("seed")
              .mapInArrow(_to_first, "doc_id bigint, place int, source_id bigint, source_place int"))
-    # A document has each of its places a few times at most, so its lists are bounded by its length.
-    lists = links.groupBy("doc_id").agg(*[F.collect_list(name).alias(name) for name in ("place", "source_id", "source_place")])
-    return lists.mapInArrow(_packed, "doc_id bigint, place array<int>, source_id array<bigint>, source_place array<int>, length array<int>")
+    return links.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(_packed, "doc_id bigint, place array<int>, source_id array<bigint>, source_place array<int>, length array<int>")
 
 
 def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the rows of each seed, which arrive in the order of documents, with the first of them.
+    """Link the rows of each seed, which arrive together, with the smallest document among them.
 
-    However many rows a seed has, only its first one is held.
+    A seed with more than ``HELD`` rows is linked in parts, each with the smallest
+    document so far, so a task's memory does not grow with the most common phrase.
     """
-    held = np.zeros((3, 0), dtype=np.int64)
+    held = np.zeros((4, 0), dtype=np.int64)
     for batch in batches:
-        if not batch.num_rows:
+        packed, doc, rest = (column.to_numpy() for column in batch.columns)
+        packed, rest = packed.view(np.uint64), rest.astype(np.int64)
+        place = (packed & np.uint64(0xFFFF)).astype(np.int64) + (rest >> 1 << 16)
+        rows = np.concatenate((held, np.stack(((packed >> np.uint64(16)).astype(np.int64), doc, place, rest & 1))), axis=1)
+        if not rows.shape[1]:
             continue
-        rows = np.stack([batch.column(k).to_numpy().astype(np.int64) for k in range(3)])
-        rows = np.concatenate((held, rows), axis=1)
-        wanted = np.concatenate((np.zeros(held.shape[1], dtype=bool), batch.column(3).to_numpy(zero_copy_only=False)))
-        new = np.ones(rows.shape[1], dtype=bool)
-        new[1:] = rows[0, 1:] != rows[0, :-1]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        held = rows[:, first[-1] :][:, :1]
-        at = np.flatnonzero(wanted & (rows[1] != rows[1, first]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rows[1, at]), pa.array(rows[2, at], pa.int32()), pa.array(rows[1, first[at]]), pa.array(rows[2, first[at]], pa.int32())],
-            names=["doc_id", "place", "source_id", "source_place"])
+        last = int(np.flatnonzero(rows[0] != rows[0, -1])[-1]) + 1 if rows[0, 0] != rows[0, -1] else 0
+        if rows.shape[1] - last > HELD:
+            yield _links_of(rows)
+            held = rows[:, last + np.argmin(rows[1, last:])][:, None]
+        else:
+            yield _links_of(rows[:, :last])
+            held = rows[:, last:]
+    yield _links_of(held)
+
+
+def _links_of(rows: np.ndarray) -> pa.RecordBatch:
+    seed, doc, place, wanted = rows
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(seed)), dtype=bool), seed[1:] != seed[:-1])))
+    run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(seed))))
+    least = np.minimum.reduceat(doc, starts)[run] if len(seed) else doc
+    # Of several places in the smallest document the first one counts.
+    own = np.flatnonzero(doc == least)
+    own = own[np.lexsort((place[own], run[own]))]
+    source = own[np.searchsorted(run[own], np.arange(len(starts)))][run]
+    at = np.flatnonzero((wanted == 1) & (doc != least))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc[at]), pa.array(place[at], pa.int32()), pa.array(doc[source[at]]), pa.array(place[source[at]], pa.int32())],
+        names=["doc_id", "place", "source_id", "source_place"])
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document, whose links arrive together; they are bounded by its length."""
+    def rows_of(links: np.ndarray) -> pa.RecordBatch:
+        doc, x, source, y = links[:, np.lexsort((links[1], links[1] - links[3], links[2], links[0]))]
+        new = np.ones(len(doc), dtype=bool)
+        new[1:] = (np.diff(x) != 1) | (np.diff(y) != 1) | (np.diff(source) != 0) | (np.diff(doc) != 0)
+        starts = np.flatnonzero(new)
+        docs, cuts = np.unique(doc[starts], return_index=True)
+        cuts = pa.array(np.append(cuts, len(starts)), pa.int32())
+        columns = [(x[starts], pa.int32()), (source[starts], pa.int64()), (y[starts], pa.int32()), (np.diff(np.append(starts, len(doc))), pa.int32())]
+        return pa.RecordBatch.from_arrays([pa.array(docs), *[pa.ListArray.from_arrays(cuts, pa.array(column, kind)) for column, kind in columns]],
+                                          names=["doc_id", "place", "source_id", "source_place", "length"])
+
+    held: list[np.ndarray] = []
     for batch in batches:
-        rows = []
-        for lists in zip(*[batch.column(k) for k in (1, 2, 3)]):
-            x, source, y = (column.values.to_numpy() for column in lists)
-            order = np.lexsort((x, x - y, source))
-            x, source, y = x[order], source[order], y[order]
-            starts = np.flatnonzero(np.concatenate(([True], (np.diff(x) != 1) | (np.diff(y) != 1) | (np.diff(source) != 0))))
-            rows.append((x[starts], source[starts], y[starts], np.diff(np.append(starts, len(x)))))
-        kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32()]
-        columns = list(zip(*rows)) if rows else [()] * 4
-        yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(column, pa.list_(kind)) for column, kind in zip(columns, kinds)]],
-                                         names=["doc_id", "place", "source_id", "source_place", "length"])
+        if not batch.num_rows:
+            continue
+        links = np.stack([column.to_numpy().astype(np.int64) for column in batch.columns])
+        last = int(np.searchsorted(links[0], links[0, -1]))
+        if held and (last or held[0][0, 0] != links[0, 0]):
+            yield rows_of(np.concatenate((*held, links[:, :last]), axis=1))
+            held = []
+        elif last:
+            yield rows_of(links[:, :last])
+        held.append(links[:, last:])
+    if held:
+        yield rows_of(np.concatenate(held, axis=1))
 
 
 def _dense(place: np.ndarray, min_words: int, least: int) -> np.ndarray:
@@ -241,9 +280,7 @@ def _specific(min_words: int):
                 found += [(mix(seeds[: max(0, len(seeds) - apart)] * _FACTOR + seeds[apart:] + np.uint64(apart)) & _BITS, apart) for apart in APART]
                 for keys, span in found:
                     at = np.flatnonzero(around[: len(keys)])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[at].astype(np.int64)), pa.array(np.full(len(at), doc)), pa.array(at, pa.int32()),
-                         pa.array(free[at + span + 1] > free[at])], names=["seed", "doc_id", "place", "open"])
+                    yield _occurrences(keys[at], pa.array(np.full(len(at), doc)), at, free[at + span + 1] > free[at])
 
     return find
 
@@ -362,25 +399,34 @@ def equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
     """
     if len(a) == len(b) >= SEED and (a == b).all():
         return [(0, 0, len(a))]
-    left, right = a.tobytes(), b.tobytes()
-    at: dict[bytes, list[int]] = {}
-    for j in range(len(b) - SEED + 1):
-        at.setdefault(right[4 * j : 4 * (j + SEED)], []).append(j)
+    xs, ys = a.tolist(), b.tolist()
     found, i, j = [], 0, 0
+    if len(xs) >= SEED and xs[:SEED] == ys[:SEED]:
+        while i < len(xs) and i < len(ys) and xs[i] == ys[i]:
+            i += 1
+        found, j = [(0, 0, i)], i
+    left, right = _runs_of(a[i:].astype(np.uint64), SEED), _runs_of(b[j:].astype(np.uint64), SEED)
+    shared = np.flatnonzero(np.isin(left, right))
+    if not len(shared):
+        return found
+    starts, keys = (shared + i).tolist(), left[shared].tolist()
+    at: dict[int, list[int]] = {key: [] for key in keys}
+    for y in np.flatnonzero(np.isin(right, left)).tolist():
+        at[int(right[y])].append(y + j)
     while True:
         best = (REACH, 0, 0)
-        for x in range(i, len(a) - SEED + 1):
+        for k in range(bisect_left(starts, i), len(starts)):
+            x, places = starts[k], at[keys[k]]
             if x - i >= best[0]:
                 break
-            places = at.get(left[4 * x : 4 * (x + SEED)])
-            if places and places[-1] >= j:
+            if places[-1] >= j:
                 y = places[bisect_left(places, j)]
                 best = min(best, (x - i + y - j, x, y))
         distance, x, y = best
         if distance == REACH:
             return found
         i, j = x + SEED, y + SEED
-        while i < len(a) and j < len(b) and a[i] == b[j]:
+        while i < len(xs) and j < len(ys) and xs[i] == ys[j]:
             i, j = i + 1, j + 1
         found.append((x, y, i - x))
 
