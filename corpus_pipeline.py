@@ -8,7 +8,7 @@ again, so no stage runs twice when an executor is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.llm.exact_duplicates import without_exact_duplicates
 from tickwise.llm.language_id import UNKNOWN, fit_language_model, identify_languages
@@ -25,8 +25,11 @@ LEAST_SCORE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents written in a language that the labelled ones teach; texts without letters go."""
     model = fit_language_model(docs.where(~held_out()))
-    found = identify_languages(docs, model)
-    return found.where((found.lang_pred != UNKNOWN) & (found.score >= LEAST_SCORE)).select(*docs.columns)
+    # Columns that documents bring under the names of the prediction step aside for it.
+    own = {name: f"own {name}" for name in ("lang_pred", "score")}
+    found = identify_languages(docs.withColumnsRenamed(own), model)
+    kept = found.where((found.lang_pred != UNKNOWN) & (found.score >= LEAST_SCORE))
+    return kept.select(*[F.col(own[name.lower()]).alias(name) if name.lower() in own else name for name in docs.columns])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
