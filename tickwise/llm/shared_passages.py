@@ -17,7 +17,8 @@
 5. The first document with a seed may have only a part of the passage.  So where
    enough links are left that no passage covers, documents are linked once more,
    by what such parts cannot hold: whole runs of ``min_words``, and pairs of seeds
-   that stand ``APART``.
+   that stand ``APART``.  Only those of which every seed is in several documents
+   can be, and the first search has told which seeds are.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) ->
     one document, which is not compared with itself.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    links = reliable(_linked(docs.mapInArrow(_seeded, _SEEDS)), tidy=True)
+    links = reliable(_linked(docs.mapInArrow(_seeded, _SEEDS), own=True), tidy=True)
     found = reliable(_passages(docs, links, min_words, percent, _fewest_seeds(min_words, percent)), tidy=True)
     rest = reliable(_uncovered(links, found, min_words, percent), tidy=True)
     keys = docs.join(rest, "doc_id").mapInArrow(_specific(min_words), _SEEDS)
@@ -133,11 +134,16 @@ def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _occurrences(runs[cuts[owner] + place], part.column(0).take(pa.array(owner)), place, np.ones(len(owner), dtype=bool))
 
 
-def _linked(seeds: DataFrame) -> DataFrame:
-    """Each document's links with the first document that has a seed as well, in runs of successive places."""
+def _linked(seeds: DataFrame, own: bool = False) -> DataFrame:
+    """Each document's links with the first document that has a seed as well, in runs of successive places.
+
+    With ``own``, that first document is linked with itself, which tells the seeds that it shares.
+    """
     seed = F.shiftrightunsigned("seed", 16)
     links = (seeds.repartition(seed).sortWithinPartitions("seed")
              .mapInArrow(_to_first, "doc_id bigint, place int, source_id bigint, source_place int"))
+    if not own:
+        links = links.where("doc_id <> source_id")
     return links.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(_packed, "doc_id bigint, place array<int>, source_id array<bigint>, source_place array<int>, length array<int>")
 
 
@@ -157,7 +163,7 @@ def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         last = int(np.flatnonzero(rows[0] != rows[0, -1])[-1]) + 1 if rows[0, 0] != rows[0, -1] else 0
         if rows.shape[1] - last > HELD:
-            yield _links_of(rows)
+            yield _links_of(rows, more=True)
             held = rows[:, last + np.argmin(rows[1, last:])][:, None]
         else:
             yield _links_of(rows[:, :last])
@@ -165,7 +171,8 @@ def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _links_of(held)
 
 
-def _links_of(rows: np.ndarray) -> pa.RecordBatch:
+def _links_of(rows: np.ndarray, more: bool = False) -> pa.RecordBatch:
+    """The links of whole seeds; with ``more``, the last one has further rows, maybe of other documents."""
     seed, doc, place, wanted = rows
     starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(seed)), dtype=bool), seed[1:] != seed[:-1])))
     run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(seed))))
@@ -174,9 +181,12 @@ def _links_of(rows: np.ndarray) -> pa.RecordBatch:
     own = np.flatnonzero(doc == least)
     own = own[np.lexsort((place[own], run[own]))]
     source = own[np.searchsorted(run[own], np.arange(len(starts)))][run]
-    at = np.flatnonzero((wanted == 1) & (doc != least))
+    shared = np.maximum.reduceat(doc, starts) > doc[source[starts]] if len(seed) else np.zeros(0, dtype=bool)
+    shared[len(shared) - more :] = True
+    at = np.flatnonzero((wanted == 1) & shared[run])
+    source_place = np.where(doc == least, place, place[source])
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc[at]), pa.array(place[at], pa.int32()), pa.array(doc[source[at]]), pa.array(place[source[at]], pa.int32())],
+        [pa.array(doc[at]), pa.array(place[at], pa.int32()), pa.array(least[at]), pa.array(source_place[at], pa.int32())],
         names=["doc_id", "place", "source_id", "source_place"])
 
 
@@ -218,12 +228,20 @@ def _dense(place: np.ndarray, min_words: int, least: int) -> np.ndarray:
     return np.cumsum(ends[:-1]) > 0
 
 
-def _columns(runs: tuple[pa.Scalar, ...], min_words: int, least: int) -> dict[str, np.ndarray]:
-    """A document's links by place, where ``least`` of them stand near enough for a passage.
+def _shared_places(runs: tuple[pa.Scalar, ...]) -> np.ndarray:
+    """The places of all seeds that a document shares, those that it is first to have included."""
+    x, _, _, length = (column.values.to_numpy() for column in runs)
+    return np.unique(np.arange(length.sum()) + np.repeat(x - np.cumsum(length) + length, length))
+
+
+def _columns(doc: int, runs: tuple[pa.Scalar, ...], min_words: int, least: int) -> dict[str, np.ndarray]:
+    """A document's links with others by place, where ``least`` of them stand near enough for a passage.
 
     ``low`` to ``high`` is how far they go on.
     """
     x, source, y, length = (column.values.to_numpy() for column in runs)
+    others = source != doc
+    x, source, y, length = x[others], source[others], y[others], length[others]
     step = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
     own = {"place": np.repeat(x, length) + step, "source_id": np.repeat(source, length), "source_place": np.repeat(y, length) + step}
     order = np.argsort(own["place"], kind="stable")
@@ -240,47 +258,81 @@ def _columns(runs: tuple[pa.Scalar, ...], min_words: int, least: int) -> dict[st
     return own
 
 
+def _without_repeats(own: dict[str, np.ndarray], min_words: int) -> dict[str, np.ndarray]:
+    """A document's links, without most of those from a phrase that it repeats over and over.
+
+    All repeats are linked with one place in the source.  Passages around links
+    that stand half of ``min_words`` apart overlap, so such links are enough,
+    and none of these passages needs to go on far.
+    """
+    order = np.lexsort((own["place"], own["source_place"], own["source_id"]))
+    own = {name: column[order] for name, column in own.items()}
+    place, every = own["place"], min_words // 2
+    new = np.ones(len(place), dtype=bool)
+    new[1:] = (np.diff(own["source_id"]) != 0) | (np.diff(own["source_place"]) != 0) | (np.diff(place) > every)
+    starts = np.flatnonzero(new)
+    lengths = np.diff(np.append(starts, len(place)))
+    first, last = np.repeat(place[starts], lengths), np.repeat(place[starts + lengths - 1], lengths)
+    heads = new.copy()
+    heads[1:] |= np.diff((place - first) // every) != 0
+    keep = (place == place[heads][np.cumsum(heads) - 1]) | (place == last)
+    repeated = first < last
+    own["low"] = np.where(repeated, np.maximum(own["low"], place - 2 * min_words), own["low"])
+    own["high"] = np.where(repeated, np.minimum(own["high"], place + 2 * min_words), own["high"])
+    return {name: column[keep] for name, column in own.items()}
+
+
 def _uncovered(links: DataFrame, passages: DataFrame, min_words: int, percent: int) -> DataFrame:
-    """Where documents have links enough for a passage but none was found: ``doc_id`` and a list of such places."""
+    """Where documents have links enough for a passage but none was found: ``doc_id`` and a list of such ``places``.
+
+    ``shared`` are the places around them of seeds that other documents have as well.
+    """
     least = _fewest_seeds(min_words, percent)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, *runs, covered in zip(batch.column(0).to_pylist(), *batch.columns[1:5], batch.column(5).to_pylist()):
-                place = np.unique(_columns(tuple(runs), min_words, least)["place"])
+                place = np.unique(_columns(doc, tuple(runs), min_words, least)["place"])
                 free = np.ones(len(place), dtype=bool)
                 for span in covered or ():
                     free[np.searchsorted(place, span["start"]) : np.searchsorted(place, span["end"])] = False
                 place = place[free]
                 place = place[_dense(place, min_words, least)]
                 if len(place):
-                    rows.append((doc, place))
-            docs, places = zip(*rows) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.list_(pa.int32()))], names=["doc_id", "places"])
+                    # What a source has beyond these places belongs to the passage as well.
+                    shared = _shared_places(tuple(runs))
+                    around = np.searchsorted(place, shared + 3 * min_words) > np.searchsorted(place, shared - 3 * min_words)
+                    rows.append((doc, place, shared[around]))
+            docs, *places = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), *[pa.array(column, pa.list_(pa.int32())) for column in places]],
+                                             names=["doc_id", "places", "shared"])
 
     covered = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
-    return links.join(covered, "doc_id", "left").mapInArrow(keep, "doc_id bigint, places array<int>")
+    return links.join(covered, "doc_id", "left").mapInArrow(keep, "doc_id bigint, places array<int>, shared array<int>")
 
 
 def _specific(min_words: int):
-    """Runs of ``min_words`` and pairs of seeds, around the given places of texts; ``open`` if one of these is in them."""
+    """Runs of ``min_words`` and pairs of seeds that several documents can share; wanted if one of the given places is in them."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_parts(batches):
             words, cuts = word_hashes(*text_buffers(part.column(1)))
-            for doc, start, end, places in zip(part.column(0).to_pylist(), cuts[:-1], cuts[1:], part.column(2)):
+            for doc, start, end, places, common in zip(part.column(0).to_pylist(), cuts[:-1], cuts[1:], part.column(2), part.column(3)):
                 seeds = _runs_of(words[start:end], SEED)
-                free = np.zeros(len(seeds) + 1, dtype=np.int64)
-                free[places.values.to_numpy() + 1] = 1
-                free = np.cumsum(free)
-                # What a source has beyond these places belongs to the passage as well.
-                around = np.arange(len(seeds))
-                around = free[np.minimum(around + 2 * min_words, len(seeds))] > free[np.maximum(around - min_words, 0)]
-                found = [(_runs_of(words[start:end], min_words), min_words - SEED)]
-                found += [(mix(seeds[: max(0, len(seeds) - apart)] * _FACTOR + seeds[apart:] + np.uint64(apart)) & _BITS, apart) for apart in APART]
-                for keys, span in found:
-                    at = np.flatnonzero(around[: len(keys)])
-                    yield _occurrences(keys[at], pa.array(np.full(len(at), doc)), at, free[at + span + 1] > free[at])
+                free, shared = (np.zeros(len(seeds) + 1, dtype=np.int64) for _ in range(2))
+                # Another row of the same id may have a longer text.
+                for marks, at in ((free, places.values.to_numpy()), (shared, common.values.to_numpy())):
+                    marks[at[at < len(seeds)] + 1] = 1
+                free, before = np.cumsum(free), np.cumsum(shared)
+                shared = shared[1:] == 1
+                span = min_words - SEED
+                whole = np.flatnonzero(before[span + 1 :] - before[: max(0, len(seeds) - span)] == span + 1)
+                found = [(whole, _runs_of(words[start:end], min_words)[whole], span)]
+                for apart in APART:
+                    at = np.flatnonzero(shared[: max(0, len(seeds) - apart)] & shared[apart:])
+                    found.append((at, mix(seeds[at] * _FACTOR + seeds[at + apart] + np.uint64(apart)) & _BITS, apart))
+                for at, keys, span in found:
+                    yield _occurrences(keys, pa.array(np.full(len(at), doc)), at, free[at + span + 1] > free[at])
 
     return find
 
@@ -332,6 +384,8 @@ def best_chains(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _chained(min_words: int, percent: int, least: int):
     """Chains, with the room around them where a passage could go on, and where to align from."""
     def chains_of(own: dict[str, np.ndarray]) -> Iterator[tuple[int, ...]]:
+        if least == 1:
+            own = _without_repeats(own, min_words)
         x, y, source = own["place"].astype(np.int64), own["source_place"].astype(np.int64), own["source_id"]
         order = np.lexsort((x, x - y, source))
         x, y, source, low, high = x[order], y[order], source[order], own["low"][order], own["high"][order]
@@ -340,7 +394,7 @@ def _chained(min_words: int, percent: int, least: int):
         starts = np.flatnonzero(new)
         since = np.arange(len(x)) - np.repeat(starts[:-1], np.diff(starts))
         thin = (since % STEP == 0) | new[1:]
-        room = dict(zip(x.tolist(), zip(low.tolist(), high.tolist())))
+        room = dict(zip(zip(source.tolist(), x.tolist(), y.tolist()), zip(low.tolist(), high.tolist())))
         chains = []
         edges = [0, *(np.flatnonzero(np.diff(source)) + 1).tolist(), len(x)]
         for i, k in zip(edges, edges[1:]):
@@ -354,7 +408,7 @@ def _chained(min_words: int, percent: int, least: int):
         for n, other, a, b, c, d in sorted(chains):
             if any(first <= a and c <= end for first, end in covered):
                 continue
-            start, end = room[a][0], room[c - SEED][1]
+            start, end = room[other, a, b][0], room[other, c - SEED, d - SEED][1]
             # Into what is a passage already, no further than a passage needs.
             start = min(a, max([start, *[last - min_words for _, last in covered if last <= a + SEED]]))
             end = max(c, min([end, *[first + min_words for first, _ in covered if first >= c - SEED]]))
@@ -367,7 +421,7 @@ def _chained(min_words: int, percent: int, least: int):
         for batch in batches:
             rows = []
             for doc, *runs in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
-                own = _columns(tuple(runs), min_words, least)
+                own = _columns(doc, tuple(runs), min_words, least)
                 if len(own["place"]):
                     rows += [(doc, *row) for row in chains_of(own)]
             columns = zip(*rows) if rows else [()] * 8
