@@ -263,7 +263,8 @@ def _without_repeats(own: dict[str, np.ndarray], min_words: int) -> dict[str, np
 
     All repeats are linked with one place in the source.  Passages around links
     that stand half of ``min_words`` apart overlap, so such links are enough,
-    and none of these passages needs to go on far.
+    and none of these passages needs to go on far.  They are marked as
+    ``repeated``: what is left of them says nothing about longer chains.
     """
     order = np.lexsort((own["place"], own["source_place"], own["source_id"]))
     own = {name: column[order] for name, column in own.items()}
@@ -279,6 +280,7 @@ def _without_repeats(own: dict[str, np.ndarray], min_words: int) -> dict[str, np
     repeated = first < last
     own["low"] = np.where(repeated, np.maximum(own["low"], place - 2 * min_words), own["low"])
     own["high"] = np.where(repeated, np.minimum(own["high"], place + 2 * min_words), own["high"])
+    own["repeated"] = repeated
     return {name: column[keep] for name, column in own.items()}
 
 
@@ -327,7 +329,10 @@ def _specific(min_words: int):
                 shared = shared[1:] == 1
                 span = min_words - SEED
                 whole = np.flatnonzero(before[span + 1 :] - before[: max(0, len(seeds) - span)] == span + 1)
-                found = [(whole, _runs_of(words[start:end], min_words)[whole], span)]
+                runs = np.zeros(len(whole), dtype=np.uint64)
+                for j in (*range(0, span, SEED), span):
+                    runs = runs * _FACTOR + seeds[whole + j]
+                found = [(whole, mix(runs) & _BITS, span)]
                 for apart in APART:
                     at = np.flatnonzero(shared[: max(0, len(seeds) - apart)] & shared[apart:])
                     found.append((at, mix(seeds[at] * _FACTOR + seeds[at + apart] + np.uint64(apart)) & _BITS, apart))
@@ -384,19 +389,23 @@ def best_chains(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _chained(min_words: int, percent: int, least: int):
     """Chains, with the room around them where a passage could go on, and where to align from."""
     def chains_of(own: dict[str, np.ndarray]) -> Iterator[tuple[int, ...]]:
+        chains = []
         if least == 1:
             own = _without_repeats(own, min_words)
         x, y, source = own["place"].astype(np.int64), own["source_place"].astype(np.int64), own["source_id"]
         order = np.lexsort((x, x - y, source))
         x, y, source, low, high = x[order], y[order], source[order], own["low"][order], own["high"][order]
+        room = dict(zip(zip(source.tolist(), x.tolist(), y.tolist()), zip(low.tolist(), high.tolist())))
+        if least == 1:
+            alone = own["repeated"][order]
+            chains = [(-1, other, a, b, a + SEED, b + SEED) for other, a, b in set(zip(source[alone].tolist(), x[alone].tolist(), y[alone].tolist()))]
+            x, y, source = x[~alone], y[~alone], source[~alone]
         new = np.ones(len(x) + 1, dtype=bool)
         new[1:-1] = (np.diff(x) != 1) | (np.diff(y) != 1) | (np.diff(source) != 0)
         starts = np.flatnonzero(new)
         since = np.arange(len(x)) - np.repeat(starts[:-1], np.diff(starts))
         thin = (since % STEP == 0) | new[1:]
-        room = dict(zip(zip(source.tolist(), x.tolist(), y.tolist()), zip(low.tolist(), high.tolist())))
-        chains = []
-        edges = [0, *(np.flatnonzero(np.diff(source)) + 1).tolist(), len(x)]
+        edges = [0, *(np.flatnonzero(np.diff(source)) + 1).tolist(), len(x)] if len(x) else []
         for i, k in zip(edges, edges[1:]):
             places = np.sort(x[i:k])
             for (a, b), (c, d) in best_chains(list(zip(x[i:k][thin[i:k]].tolist(), y[i:k][thin[i:k]].tolist()))):
