@@ -9,6 +9,9 @@ digest and the whole text, so no step relies on the digest alone:
    repeat is spread over ``salts`` tasks;
 3. the salts' winners, at most ``salts`` per text, are combined for good.
 
+The rows then learn their text's winner from one of its copies: there is one
+for each part into which the ids of that text fall, so these rows are spread too.
+
 Everything is built-in expressions.
 """
 
@@ -17,6 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 
+#: Into so many parts the rows of one text are spread when they learn its winner; 63 at most.
+PARTS = 32
+
+
 def normalised(text: Column | str) -> Column:
     """The text with every run of ASCII white space as one space; null counts as empty."""
     # A single space stays as it is, so only other runs are rewritten.
@@ -38,15 +45,19 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
     Should two different texts ever share a SHA-256 digest, the job stops
     rather than merge them.
     """
-    rows = docs.select("doc_id", normalised("text").alias("content")).withColumn("digest", F.sha2("content", 256))
-    salted = (rows.withColumn("salt", F.spark_partition_id() % salts)
-              .groupBy("digest", "content", "salt").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("size")))
+    rows = (docs.select("doc_id", normalised("text").alias("content"))
+            .withColumns({"digest": F.sha2("content", 256), "part": F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")}))
+    # The parts in which a text has rows, as the bits of a number.
+    salted = (rows.withColumn("salt", F.spark_partition_id() % salts).groupBy("digest", "content", "salt")
+              .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("size"), F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")))
     texts = (salted.groupBy("digest", "content")
-             .agg(F.min("keep_id").alias("keep_id"), F.sum("size").alias("group_size")))
+             .agg(F.min("keep_id").alias("keep_id"), F.sum("size").alias("group_size"), F.bit_or("parts").alias("parts")))
     one_text = F.when(F.count("*") == 1, F.min("keep_id")).otherwise(
         F.raise_error(F.lit("two different texts share a SHA-256 digest")).cast("bigint"))
-    winners = texts.groupBy("digest").agg(one_text.alias("keep_id"), F.sum("group_size").alias("group_size"))
-    return (rows.select("doc_id", "digest").join(winners, "digest")
+    winners = (texts.groupBy("digest").agg(one_text.alias("keep_id"), F.sum("group_size").alias("group_size"), F.bit_or("parts").alias("parts"))
+               .withColumn("part", F.explode(F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.getbit("parts", part) == 1)))
+               .drop("parts"))
+    return (rows.select("doc_id", "digest", "part").join(winners, ["digest", "part"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.col("digest").alias("text_sha256")))
 
