@@ -262,13 +262,13 @@ def _without_repeats(own: dict[str, np.ndarray], min_words: int) -> dict[str, np
     """A document's links, without most of those from a phrase that it repeats over and over.
 
     All repeats are linked with one place in the source.  Passages around links
-    that stand half of ``min_words`` apart overlap, so such links are enough,
+    that stand an eighth of ``min_words`` apart overlap, so such links are enough,
     and none of these passages needs to go on far.  They are marked as
     ``repeated``: what is left of them says nothing about longer chains.
     """
     order = np.lexsort((own["place"], own["source_place"], own["source_id"]))
     own = {name: column[order] for name, column in own.items()}
-    place, every = own["place"], min_words // 2
+    place, every = own["place"], max(1, min_words // 8)
     new = np.ones(len(place), dtype=bool)
     new[1:] = (np.diff(own["source_id"]) != 0) | (np.diff(own["source_place"]) != 0) | (np.diff(place) > every)
     starts = np.flatnonzero(new)
