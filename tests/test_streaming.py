@@ -1,5 +1,6 @@
 """Streams over several landed files, stopped and restarted from their checkpoints."""
 
+import datetime
 import os
 import tempfile
 
@@ -93,6 +94,30 @@ def test_revision_alerts_match_brute_force(spark):
     assert got == expected
 
 
+def test_a_replayed_batch_of_releases_keeps_its_alerts(spark):
+    root = work_dir(spark, "test_revisions")
+    schema = "series_id string, date date, value double, extract_id bigint, extracted_at timestamp"
+
+    def take(batch_id, *releases):
+        rows = [("S", datetime.date(2020, 1, 1), value, number, datetime.datetime(2020, 2, number)) for value, number in releases]
+        macro_streams.record_revisions(spark, spark.createDataFrame(rows, schema), f"{root}/seen", f"{root}/alerts", batch_id)
+
+    take(0, (1.0, 1), (None, 2))
+    for _ in range(2):
+        take(1, (None, 3), (2.0, 4))
+    take(2, (2.0, 5))
+    got = spark.read.schema(macro_streams.ALERT_SCHEMA).parquet(f"{root}/alerts/*")
+    assert sorted((r.extract_id, r.old_value, r.new_value) for r in got.collect()) == [(2, 1.0, None), (4, None, 2.0)]
+
+
+def test_revision_alerts_call_no_python_per_observation(spark, monkeypatch):
+    """A function call for each observation takes hours over millions of them."""
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", None)
+    data = sf_dir("sf0.001")
+    alerts = macro_streams.stream_indicator_revision_alerts_job(spark, data)
+    assert alerts.count() == len(brute_force_revisions(pd.read_parquet(os.path.join(data, "macro_indicators.parquet"))))
+
+
 def test_payload_stream_exactly_once(spark):
     data = sf_dir("odd")
     landing = Landing(data, "price_payloads", 3)

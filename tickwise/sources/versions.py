@@ -60,9 +60,11 @@ def current(spark: SparkSession, path: str) -> str | None:
     return current_folders(spark, path)[0].get(WHOLE)
 
 
-def replace_parts(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def replace_parts(spark: SparkSession, rows: DataFrame, path: str, number: int | None = None) -> None:
     """Replace those parts of a Parquet table that ``rows`` has rows of, as named in its column ``part`` (string)."""
-    number, folder = current_folders(spark, path)[1] + 1, uuid.uuid4().hex
+    if number is None:
+        number = current_folders(spark, path)[1] + 1
+    folder = uuid.uuid4().hex
     # One task writes a part, or a few if it is large, so files do not multiply with the number of tasks.
     rows.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{path}/data/{folder}")
     written = spark.read.schema(rows.schema).parquet(f"{path}/data/{folder}").select(PART).distinct()

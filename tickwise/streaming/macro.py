@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from tickwise.plans import macro
 from tickwise.schemas import MACRO_INDICATORS
@@ -17,8 +13,9 @@ from tickwise.streaming.common import run_available, stream_table, write_batch_p
 
 SUMMARY_SCHEMA = "indicator_name string, latest_value double, latest_date date"
 ALERT_SCHEMA = "series_id string, date date, old_value double, new_value double, extract_id bigint"
-#: Last value seen for one observation; ``is_null`` marks a NULL value.
-SEEN_STATE_SCHEMA = "value double, is_null boolean"
+#: The release last seen of each observation.
+SEEN_SCHEMA = T.StructType([field for field in MACRO_INDICATORS.fields
+                            if field.name in ("series_id", "date", "value", "extract_id", "extracted_at")])
 
 
 def refresh_macro_latest(spark: SparkSession, batch: DataFrame, observations_path: str, summary_path: str,
@@ -50,41 +47,44 @@ def stream_macro_latest(spark: SparkSession, source: DataFrame, root: str) -> st
     return summary
 
 
-def revision_alerts(releases: DataFrame) -> DataFrame:
-    """Alerts for releases that change an already seen observation's value (NULLs compare equal).
+def _observation_year():
+    return F.coalesce(F.year("date"), F.lit(0)).cast("string")
 
-    State per (series_id, date) is the last value seen; within a micro-batch a
-    key's rows are taken in release order (extracted_at, then extract_id).
-    """
 
-    def per_observation(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames)).sort_values(["extracted_at", "extract_id"], kind="stable")
-        seen = state.exists
-        last = None
-        if seen:
-            value, is_null = state.get
-            last = None if is_null else value
-        out = []
-        for value, extract_id in zip(rows["value"], rows["extract_id"]):
-            value = None if pd.isna(value) else float(value)
-            if seen and value != last:
-                out.append((key[0], key[1], last, value, int(extract_id)))
-            seen, last = True, value
-        state.update((0.0 if last is None else last, last is None))
-        yield pd.DataFrame(out, columns=["series_id", "date", "old_value", "new_value", "extract_id"])
-
-    return (releases.select("series_id", "date", "value", "extract_id", "extracted_at")
-            .groupBy("series_id", "date")
-            .applyInPandasWithState(per_observation, ALERT_SCHEMA, SEEN_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+def record_revisions(spark: SparkSession, batch: DataFrame, seen_path: str, alerts_path: str, batch_id: int) -> None:
+    """Write the alerts of a micro-batch: its releases that change an already seen observation's value (NULLs compare equal).
+
+    The value last seen per (series_id, date) is kept in a table divided by year.
+    Within a micro-batch a key's rows are taken in release order (extracted_at,
+    then extract_id).  Alerts go to the batch's own folder before the table moves
+    on, so a batch replayed after a restart either finds the table as it was or
+    has nothing left to do.
+    """
+    stored, applied = versions.current_folders(spark, seen_path)
+    if applied > batch_id:
+        return
+    value = F.when(~F.isnan("value"), F.col("value")).alias("value")
+    releases = batch.select("series_id", "date", value, "extract_id", "extracted_at", F.lit(False).alias("seen"))
+    if stored:
+        # Years are bounded by the calendar, not by the data.
+        years = [row[0] for row in releases.select(_observation_year()).distinct().collect()]
+        releases = releases.unionByName(versions.read_parts(spark, seen_path, SEEN_SCHEMA, years).withColumn("seen", F.lit(True)))
+    in_order = Window.partitionBy("series_id", "date").orderBy(F.desc("seen"), "extracted_at", "extract_id", "value")
+    judged = releases.withColumns({"old": F.lag(F.struct("value")).over(in_order),
+                                   "newer": F.lead("extract_id").over(in_order).isNotNull()})
+    (judged.where(~F.col("seen") & F.col("old").isNotNull() & ~F.col("old.value").eqNullSafe(F.col("value")))
+     .select("series_id", "date", F.col("old.value").alias("old_value"), F.col("value").alias("new_value"), "extract_id")
+     .write.mode("overwrite").parquet(f"{alerts_path}/{batch_id}"))
+    versions.replace_parts(spark, judged.where(~F.col("newer")).select(*SEEN_SCHEMA.fieldNames())
+                           .withColumn(versions.PART, _observation_year()), seen_path, batch_id + 1)
 
 
 def stream_indicator_revision_alerts(spark: SparkSession, source: DataFrame, root: str) -> str:
-    """Append revision alerts to an exactly-once Parquet sink; returns its path."""
-    sink = f"{root}/alerts"
-    writer = revision_alerts(source).writeStream.format("parquet").option("path", sink).outputMode("append")
+    """Write revision alerts exactly once, a folder of Parquet files per micro-batch; returns the path of them all."""
+    seen, alerts = f"{root}/seen", f"{root}/alerts"
+    writer = source.writeStream.foreachBatch(lambda df, batch_id: record_revisions(spark, df, seen, alerts, batch_id))
     run_available(writer, f"{root}/checkpoint")
-    return sink
+    return f"{alerts}/*"
 
 
 # ---------------------------------------------------------------- jobs
