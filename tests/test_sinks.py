@@ -114,3 +114,9 @@ def test_a_stopped_write_changes_nothing(spark, tmp_path):
     with pytest.raises(Exception):
         csv_extracts.write_csv_extract(spark.range(5).selectExpr("if(id = 4, raise_error('stopped'), id) as id"), path)
     assert csv_extracts.read_csv_extract(spark, path, spark.range(0).schema).count() == 3
+
+
+def test_long_extracts_are_written_as_several_files(spark):
+    path = f"{work_dir(spark, 'test_csv')}/long"
+    csv_extracts.write_csv_extract(spark.range(0, 1_200_000, 1, 1), path)
+    assert len(csv_extracts.read_csv_extract(spark, path, spark.range(1).schema).inputFiles()) == 3

@@ -22,6 +22,8 @@ CSV_OPTIONS = {
     "escape": "\"",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # Texts may hold line breaks, so one task reads a whole file; short files keep its share small.
+    "maxRecordsPerFile": "500000",
 }
 
 #: Types that a load detects, in order of preference: how a text is read as one, and written again.
