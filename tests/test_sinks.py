@@ -120,3 +120,23 @@ def test_long_extracts_are_written_as_several_files(spark):
     path = f"{work_dir(spark, 'test_csv')}/long"
     csv_extracts.write_csv_extract(spark.range(0, 1_200_000, 1, 1), path)
     assert len(csv_extracts.read_csv_extract(spark, path, spark.range(1).schema).inputFiles()) == 3
+
+
+def test_every_written_value_is_recognised_as_its_type(spark):
+    rows = spark.sql("""select * from values
+        (-9223372036854775808, double('NaN'), date'9999-12-31', timestamp'1999-12-31 23:59:59.999999'),
+        (0, double('-Infinity'), date'0001-01-01', timestamp'2024-02-29 00:00:00'),
+        (7, 4.9E-324D, date'2024-02-29', timestamp'2024-02-29 12:00:00.5'), (null, -1.5E300D, null, null) as t(whole, number, day, moment)""")
+    path = f"{work_dir(spark, 'test_csv')}/types"
+    csv_extracts.write_csv_extract(rows, path)
+    loaded = csv_extracts.load_csv_inferred(spark, path)
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "date", "timestamp"] and same(loaded, rows)
+
+
+def test_words_are_never_converted_to_numbers_or_dates(spark, monkeypatch):
+    """A conversion that fails costs far more than a look at the text."""
+    tried = []
+    monkeypatch.setattr(type(F.col("x")), "try_cast", lambda text, kind: tried.append(kind) or F.raise_error(F.lit("tried")).cast(kind))
+    path = f"{work_dir(spark, 'test_csv')}/words"
+    csv_extracts.write_csv_extract(spark.createDataFrame([("word",), ("12 May",)], "text string"), path)
+    assert csv_extracts.load_csv_inferred(spark, path).dtypes == [("text", "string")] and tried

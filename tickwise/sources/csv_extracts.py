@@ -7,7 +7,7 @@ trip is exact; doubles are written in their shortest round-tripping form.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tickwise.sources import versions
 
@@ -26,16 +26,26 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "500000",
 }
 
-#: Types that a load detects, in order of preference: how a text is read as one, and written again.
+#: Types that a load detects, in order of preference, and what each value of the type looks like when it is written.
+#: Other texts are not tried as one: a failed attempt costs far more than this look.
 DETECTED = {
-    "bigint": (lambda text: text.try_cast("bigint"), lambda text: text.try_cast("bigint").cast("string")),
-    "double": (lambda text: text.try_cast("double"), lambda text: text.try_cast("double").cast("string")),
-    "date": (lambda text: text.try_cast("date"), lambda text: text.try_cast("date").cast("string")),
-    "timestamp": (lambda text: F.try_to_timestamp(text, F.lit(CSV_OPTIONS["timestampFormat"])),
-                  lambda text: F.date_format(F.try_to_timestamp(text, F.lit(CSV_OPTIONS["timestampFormat"])), CSV_OPTIONS["timestampFormat"])),
+    "bigint": r"^-?[0-9]{1,19}$",
+    "double": r"^-?([0-9]+[.][0-9]+(E-?[0-9]+)?|Infinity)$|^NaN$",
+    "date": r"^[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}$",
+    "timestamp": r"^[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{6}",
 }
 
 
+def _read_as(text: Column, kind: str) -> Column:
+    stamp = F.lit(CSV_OPTIONS["timestampFormat"])
+    return F.when(text.rlike(DETECTED[kind]), F.try_to_timestamp(text, stamp) if kind == "timestamp" else text.try_cast(kind))
+
+
+def _read_and_written(text: Column, kind: str) -> Column:
+    value = _read_as(text, kind)
+    return F.date_format(value, CSV_OPTIONS["timestampFormat"]) if kind == "timestamp" else value.cast("string")
+
+
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV parts with a header, and make them the extract at ``path`` in place of the previous one.
 
@@ -68,9 +78,11 @@ def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """
     texts = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(extract_folder(spark, path))
     names = [F.col(f"`{name}`") for name in texts.columns]
-    kept = [(F.count(name) > 0) & F.coalesce(F.bool_and(back(name).eqNullSafe(name)), F.lit(False))
-            for name in names for _, back in DETECTED.values()]
-    found = texts.agg(F.array(*kept)).first()[0] if names else []
-    kinds = [dict(zip(DETECTED, found[i:])) for i in range(0, len(found), len(DETECTED))]
-    typed = [next((DETECTED[kind][0](name) for kind, same in own.items() if same), name) for name, own in zip(names, kinds)]
+    # One row per text, so the checks are written once and not for each column.
+    text = F.col("text")
+    kept = [F.bool_and(_read_and_written(text, kind).eqNullSafe(text)).alias(kind) for kind in DETECTED]
+    found = {row.place: row for row in texts.select(F.posexplode(F.array(*names)).alias("place", "text")).where("text is not null")
+             .groupBy("place").agg(*kept).collect()} if names else {}
+    typed = [next((_read_as(name, kind) for kind in DETECTED if place in found and found[place][kind]), name)
+             for place, name in enumerate(names)]
     return texts.select(*[value.alias(name) for value, name in zip(typed, texts.columns)])
