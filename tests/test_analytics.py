@@ -365,3 +365,8 @@ def test_watchlist_daily_index(spark, daily, returns_pd, data_name):
         g = got[key]
         assert g.symbols == row.symbols
         assert close(g.mean_return_pct, row.mean, 1e-9) and close(g.index_level, row.level)
+
+
+def test_rolling_beta_to_index_has_no_sliding_window(daily):
+    """A frame that slides is added up again for every bar."""
+    assert "RowFrame, -59, currentrow" not in analytics.rolling_beta_to_index(daily)._jdf.queryExecution().optimizedPlan().toString()
