@@ -370,3 +370,8 @@ def test_watchlist_daily_index(spark, daily, returns_pd, data_name):
 def test_rolling_beta_to_index_has_no_sliding_window(daily):
     """A frame that slides is added up again for every bar."""
     assert "RowFrame, -59, currentrow" not in analytics.rolling_beta_to_index(daily)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rolling_correlation_to_index_has_no_sliding_window(daily):
+    """A frame that slides is added up again for every bar."""
+    assert "RowFrame, -29, currentrow" not in analytics.rolling_correlation_to_index(daily)._jdf.queryExecution().optimizedPlan().toString()
