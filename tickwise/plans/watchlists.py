@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickwise.functions.numeric import correlation
 from tickwise.operators.series import ordered, running
 from tickwise.operators.watchlist import select_symbols, watchlist_select, watchlist_symbols
 from tickwise.plans import equities
@@ -35,65 +38,95 @@ def watchlist_daily_index(selection: DataFrame, returns: DataFrame) -> DataFrame
     return days.withColumn("index_level", growth * 100)
 
 
-#: Most members of one watchlist a single task pairs up; larger lists are split
-#: into hash buckets and every pair of buckets becomes its own task.
+#: Most pairs of symbols that are formed together.  Members of a longer list are
+#: split into hash buckets, and every two buckets meet on their own.
+PAIRS_PER_TASK = 250_000
 MEMBERS_PER_BUCKET = 500
-#: Most pairs one task joins with a symbol's returns; a symbol in more pairs
-#: (the index sits on every list) has its pairs spread over several tasks.
-PAIRS_PER_TASK = 2000
 
 
-def watchlist_pairs(selection: DataFrame, members_per_bucket: int = MEMBERS_PER_BUCKET) -> DataFrame:
-    """Distinct unordered symbol pairs (symbol_a < symbol_b) that share at least one valid watchlist.
+def meeting_members(selection: DataFrame, members_per_bucket: int = MEMBERS_PER_BUCKET) -> DataFrame:
+    """Valid members of each watchlist, once for every two buckets (``low``, ``high``) of the list that they meet in.
 
-    The pairs are the result's own grain.  A list is split into
-    ``ceil(size / members_per_bucket)`` hash buckets of its symbols and the
-    self-join runs on (list, bucket pair), so no task forms more than
-    ``members_per_bucket^2`` pairs however long one list is.
+    A list is split into ``ceil(size / members_per_bucket)`` buckets by a hash of
+    the symbol, ``bucket``, so a meeting stays small however long the list is.
     """
     members = selection.where(F.col("valid")).select("watchlist_id", "symbol").distinct()
     sizes = members.groupBy("watchlist_id").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(members_per_bucket)).cast("int").alias("_buckets"))
-    bucketed = (members.join(sizes, "watchlist_id")
-                .withColumn("_bucket", F.pmod(F.xxhash64("symbol"), F.col("_buckets")).cast("int")))
-    # Each member meets every bucket of its list once as the left side.
-    left = bucketed.select("watchlist_id", F.col("symbol").alias("symbol_a"), F.col("_bucket").alias("_ba"),
-                           F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_bb"))
-    right = bucketed.select("watchlist_id", F.col("symbol").alias("symbol_b"), F.col("_bucket").alias("_bb"),
-                            F.col("_bucket").alias("_own"))
-    pairs = (left.join(right, ["watchlist_id", "_bb"])
-             .where((F.col("_own") == F.col("_bb")) & (F.col("symbol_a") < F.col("symbol_b"))))
+    return (members.join(sizes, "watchlist_id")
+            .withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.col("_buckets")).cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
+            .select("watchlist_id", F.least("bucket", "_other").alias("low"), F.greatest("bucket", "_other").alias("high"),
+                    "bucket", "symbol"))
+
+
+def watchlist_pairs(selection: DataFrame, members_per_bucket: int = MEMBERS_PER_BUCKET) -> DataFrame:
+    """Distinct unordered symbol pairs (symbol_a < symbol_b) that share at least one valid watchlist."""
+    members = meeting_members(selection, members_per_bucket)
+    meeting = ["watchlist_id", "low", "high"]
+    a = members.select(*meeting, F.col("bucket").alias("_a"), F.col("symbol").alias("symbol_a"))
+    b = members.select(*meeting, F.col("bucket").alias("_b"), F.col("symbol").alias("symbol_b"))
+    pairs = a.join(b, meeting).where((F.col("symbol_a") < F.col("symbol_b"))
+                                     & ((F.col("low") == F.col("high")) | (F.col("_a") != F.col("_b"))))
     return pairs.select("symbol_a", "symbol_b").distinct()
 
 
+def _correlate(x: np.ndarray, y: np.ndarray) -> float | None:
+    """Correlation of two series over the same dates; None when one never varies."""
+    if x.min() == x.max() or y.min() == y.max():
+        return None
+    x, y = x - x.mean(), y - y.mean()
+    return float((x @ y) / np.sqrt((x @ x) * (y @ y)))
+
+
+def _meeting_correlations(members: pa.Table) -> pa.Table:
+    """Shared dates and correlation of the pairs of one meeting, by products of its (symbol, date) matrices."""
+    symbols = np.array(members["symbol"].to_pylist(), dtype=object)
+    buckets = members["bucket"].to_numpy()
+    days = [np.asarray(row.values) for row in members["days"].combine_chunks()]
+    all_days = np.unique(np.concatenate(days))
+    known, values = np.zeros((2, len(symbols), len(all_days)))
+    for row, (own, returns) in enumerate(zip(days, members["returns"].combine_chunks())):
+        places = np.searchsorted(all_days, own)
+        known[row, places], values[row, places] = 1.0, np.asarray(returns.values)
+    # Correlation does not change when a series is shifted, and small numbers lose less.
+    with np.errstate(all="ignore"):
+        centred = (values - values.sum(axis=1, keepdims=True) / known.sum(axis=1, keepdims=True)) * known
+        squares = centred ** 2
+        n, covariance = known @ known.T, centred @ centred.T
+        total, square = centred @ known.T, squares @ known.T
+        variance = square - total ** 2 / n
+        correlation = (covariance - total * total.T / n) / np.sqrt(variance * variance.T)
+        # Where little varies on the shared dates, or a value is not finite, a pair is looked at by itself.
+        exact = ~((variance > 1e-6 * square) & (variance.T > 1e-6 * square.T))
+    across = (buckets[:, None] != buckets[None, :]) | (len(set(buckets.tolist())) == 1)
+    a, b = np.nonzero((symbols[:, None] < symbols[None, :]) & across & (n > 0))
+    found = correlation[a, b].astype(object)
+    for place in np.nonzero(exact[a, b])[0]:
+        both = (known[a[place]] > 0) & (known[b[place]] > 0)
+        with np.errstate(all="ignore"):
+            found[place] = _correlate(values[a[place]][both], values[b[place]][both])
+    return pa.table({"symbol_a": pa.array(symbols[a], pa.string()), "symbol_b": pa.array(symbols[b], pa.string()),
+                     "pairs": pa.array(n[a, b].astype("int64")), "correlation": pa.array(found.tolist(), pa.float64())})
+
+
 def watchlist_pair_correlations(selection: DataFrame, returns: DataFrame, min_pairs: int = 20,
                                 pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Per unordered pair of symbols sharing a watchlist: shared return dates and their correlation.
 
-    Each pair meets its first symbol's returns on (symbol_a, salt): a symbol
-    in many pairs gets ``ceil(pairs / pairs_per_task)`` salts, its pairs are
-    spread over them by a hash of the partner symbol, and only that symbol's
-    returns are copied once per salt.  The second symbol's returns then join
-    on (symbol_b, date), a key spread by date.
+    Each symbol's returns, one per date, move as one row to the meetings of its
+    watchlists, where all pairs are formed in place.  So what moves grows with
+    the members of the lists, not with their pairs and dates.
     """
-    pairs = watchlist_pairs(selection)
-    fanout = pairs.groupBy("symbol_a").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(pairs_per_task)).cast("int").alias("_salts"))
-    salted_pairs = (pairs.join(fanout, "symbol_a")
-                    .withColumn("_salt", F.pmod(F.xxhash64("symbol_b"), F.col("_salts")).cast("int"))
-                    .drop("_salts"))
-    r = returns.where(F.col("daily_return_pct").isNotNull()).select("symbol", "date", "daily_return_pct")
-    ra = (r.select(F.col("symbol").alias("symbol_a"), "date", F.col("daily_return_pct").alias("ra"))
-          .join(fanout, "symbol_a")
-          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts"))
-    rb = r.select(F.col("symbol").alias("symbol_b"), "date", F.col("daily_return_pct").alias("rb"))
-    joined = salted_pairs.join(ra, ["symbol_a", "_salt"]).join(rb, ["symbol_b", "date"])
-    stats = joined.groupBy("symbol_a", "symbol_b").agg(
-        F.count(F.lit(1)).alias("pairs"), correlation("ra", "rb").alias("_c"),
-        F.var_samp("ra").alias("_va"), F.var_samp("rb").alias("_vb"))
-    return (stats.where(F.col("pairs") >= min_pairs)
-            .select("symbol_a", "symbol_b", "pairs",
-                    F.when((F.col("_va") != 0) & (F.col("_vb") != 0), F.col("_c")).alias("correlation")))
+    series = (returns.where(F.col("daily_return_pct").isNotNull()).groupBy("symbol")
+              .agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return_pct")).alias("_series"))
+              .select("symbol", F.col("_series.day").alias("days"), F.col("_series.daily_return_pct").alias("returns")))
+    pairs = (meeting_members(selection, max(1, math.isqrt(pairs_per_task))).join(series, "symbol")
+             .groupBy("watchlist_id", "low", "high")
+             .applyInArrow(_meeting_correlations, "symbol_a string, symbol_b string, pairs bigint, correlation double"))
+    # A pair on several lists was found on each.
+    return (pairs.where(F.col("pairs") >= min_pairs).groupBy("symbol_a", "symbol_b")
+            .agg(F.max("pairs").alias("pairs"), F.max("correlation").alias("correlation")))
 
 
 # ---------------------------------------------------------------- jobs
