@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.oracle import sf_dir
-from tickwise.plans import analytics, audits, equities, indicators, macro, summary
+from tickwise.plans import analytics, audits, equities, indicators, macro, summary, total_returns
 
 
 def plan_of(df) -> str:
@@ -71,3 +71,8 @@ def test_calendar_bounded_sides_are_broadcast(spark, data, job):
 def test_scans_push_key_filters(spark, data):
     plan = plan_of(equities.portfolio_performance_job(spark, data))
     assert "PushedFilters: [IsNotNull(symbol), IsNotNull(date)]" in plan
+
+
+@pytest.mark.parametrize("job", [total_returns.total_return_history_job])
+def test_memory_of_a_task_is_not_left_to_the_size_of_compressed_rows(spark, data, job):
+    assert "REPARTITION_BY_NUM" in plan_of(job(spark, data))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tickwise.operators.series import spread
 from tickwise.plans import equities
 from tickwise.sources import tables
 
@@ -28,6 +29,7 @@ def total_return_history(bars: DataFrame, actions: DataFrame) -> DataFrame:
     no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     rows = (bars.where("close > 0").select("symbol", "date", "close", no_text.alias("kind"), no_number.alias("value"))
             .union(valid_actions(actions).select("symbol", "ex_date", no_number, "kind", "value")))
+    rows = spread(rows, "symbol")
     # A bar stands before the actions of its own day, so each action follows the bar that it counts on.
     newest_first = Window.partitionBy("symbol").orderBy(F.col("date").desc(), F.col("close").isNull())
     bar_date = F.last(F.when(F.col("close").isNotNull(), F.col("date")), ignorenulls=True).over(newest_first)
