@@ -73,6 +73,7 @@ def test_scans_push_key_filters(spark, data):
     assert "PushedFilters: [IsNotNull(symbol), IsNotNull(date)]" in plan
 
 
-@pytest.mark.parametrize("job", [total_returns.total_return_history_job, analytics.ewma_volatility_job])
+@pytest.mark.parametrize("job", [total_returns.total_return_history_job, analytics.ewma_volatility_job,
+                                 audits.repeated_extract_rows_job])
 def test_memory_of_a_task_is_not_left_to_the_size_of_compressed_rows(spark, data, job):
     assert "REPARTITION_BY_NUM" in plan_of(job(spark, data))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickwise.functions.numeric import utc_date
-from tickwise.operators.series import ordered
+from tickwise.operators.series import ordered, spread
 from tickwise.plans import equities
 from tickwise.plans.equities import TIE_BREAK
 from tickwise.session import work_dir
@@ -77,7 +77,10 @@ def bar_restatements(prices: DataFrame) -> DataFrame:
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
     """Per extract: extra copies of rows identical in every column (NULLs equal)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    # Hardly a row repeats, so grouping before rows have moved would only fill memory.  Fractions are left out of the
+    # deal, as some that are equal differ in their bits.
+    dealt = spread(df, *[name for name, kind in df.dtypes if kind not in ("float", "double")])
+    groups = dealt.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
     return (groups.groupBy("extract_id").agg(F.sum(F.col("_copies") - 1).alias("repeated_rows"))
             .select(F.lit(table_name).alias("table_name"), "extract_id", "repeated_rows"))
 
