@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.oracle import sf_dir
-from tickwise.plans import analytics, audits, equities, indicators, macro, summary, total_returns
+from tickwise.plans import analytics, audits, equities, indicators, macro, summary, total_returns, watchlists
 
 
 def plan_of(df) -> str:
@@ -77,3 +77,19 @@ def test_scans_push_key_filters(spark, data):
                                  audits.repeated_extract_rows_job])
 def test_memory_of_a_task_is_not_left_to_the_size_of_compressed_rows(spark, data, job):
     assert "REPARTITION_BY_NUM" in plan_of(job(spark, data))
+
+
+def test_returns_move_to_their_watchlists_before_they_are_grouped(spark):
+    selection = spark.createDataFrame([(1, "AAAAA", True), (2, "AAAAA", True)], "watchlist_id bigint, symbol string, valid boolean")
+    returns = spark.createDataFrame([("AAAAA", None, 1.5)], "symbol string, date date, daily_return_pct double")
+    plan = plan_of(watchlists.watchlist_daily_index(selection, returns))
+    assert re.search(r"hashpartitioning\(watchlist_id[^,]*, date[^,]*, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_mean_return_of_a_watchlist_does_not_depend_on_the_order_of_its_symbols(spark):
+    values = [0.1, 0.2, 0.3, 1.1, 2.2, 3.3, 0.7, 0.0577]
+    selection = spark.createDataFrame([(1, f"S{i}", True) for i in range(8)], "watchlist_id bigint, symbol string, valid boolean")
+    for day in (values, values[::-1]):
+        returns = spark.createDataFrame([(f"S{i}", value) for i, value in enumerate(day)], "symbol string, daily_return_pct double")
+        found = watchlists.watchlist_daily_index(selection, returns.selectExpr("symbol", "date'2024-01-02' as date", "daily_return_pct")).first()
+        assert found.mean_return_pct == 79577 / 80000

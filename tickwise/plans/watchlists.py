@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickwise.operators.series import ordered, running
+from tickwise.functions.numeric import UNITS_4, units4
+from tickwise.operators.series import ordered, running, spread
 from tickwise.operators.watchlist import select_symbols, watchlist_select, watchlist_symbols
 from tickwise.plans import equities
 from tickwise.sources import tables
@@ -32,8 +33,14 @@ def watchlist_performance(selection: DataFrame, performance: DataFrame) -> DataF
 def watchlist_daily_index(selection: DataFrame, returns: DataFrame) -> DataFrame:
     """Per watchlist and trading day: the mean return of its symbols, and the index level this compounds to from 100."""
     members = selection.where(F.col("valid")).select("watchlist_id", "symbol").distinct()
-    days = (returns.where(F.col("daily_return_pct").isNotNull()).join(members, "symbol").groupBy("watchlist_id", "date")
-            .agg(F.count(F.lit(1)).alias("symbols"), F.avg("daily_return_pct").alias("mean_return_pct")))
+    # A symbol on every list has a row for each list and day, too many to be grouped in the task that joins them.
+    joined = returns.where(F.col("daily_return_pct").isNotNull()).join(members, "symbol")
+    # Whole units add up to the same in any order; values that are not finite have none.
+    units = units4("daily_return_pct")
+    mean = (F.when(F.count(units) == F.count(F.lit(1)), F.sum(units) / (F.count(units) * F.lit(float(UNITS_4))))
+            .otherwise(F.avg("daily_return_pct")))
+    days = (spread(joined.select("watchlist_id", "date", "daily_return_pct"), "watchlist_id", "date").groupBy("watchlist_id", "date")
+            .agg(F.count(F.lit(1)).alias("symbols"), mean.alias("mean_return_pct")))
     growth = F.product(1 + F.col("mean_return_pct") / 100).over(running(ordered("watchlist_id", "date")))
     return days.withColumn("index_level", growth * 100)
 
