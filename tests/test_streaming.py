@@ -1,6 +1,7 @@
 """Streams over several landed files, stopped and restarted from their checkpoints."""
 
 import datetime
+import glob
 import os
 import tempfile
 
@@ -65,6 +66,15 @@ def test_equity_returns_stream_revises_rows(spark, sf):
     assert same(bars.read_equity_returns(spark, path), equities.equity_returns_from(spark, data))
 
 
+def test_revised_returns_are_written_once(spark):
+    rows = [("AAAAA", datetime.date(2024, 1, day), 1.0, 1.0, 1.0, float(day), 5, 1, datetime.datetime(2024, 2, 1)) for day in (2, 3)]
+    root, checkpoints = work_dir(spark, "test_written_once"), spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = glob.glob(f"{checkpoints}/rdd-*")
+    bars.refresh_returns(spark, spark.createDataFrame(rows, tables.TABLE_SCHEMAS["equity_prices"]), f"{root}/bars", f"{root}/returns")
+    assert glob.glob(f"{checkpoints}/rdd-*") == before
+    assert [row.daily_return_pct for row in bars.read_equity_returns(spark, f"{root}/returns").orderBy("date").collect()] == [None, 50.0]
+
+
 def test_macro_latest_stream(spark):
     data = sf_dir("sf0.001")
     folder = Landing(data, "macro_indicators", 3).land()

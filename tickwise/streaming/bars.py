@@ -81,19 +81,16 @@ def refresh_returns(spark: SparkSession, batch: DataFrame, bars_path: str, retur
     stored = [part for part in versions.current_folders(spark, bars_path)[0] if int(part) // 10_000 in set(touched)]
     history = (versions.read_parts(spark, bars_path, EQUITY_PRICES, stored)
                .join(since.select("symbol"), "symbol", "left_semi"))
-    revised = (equities.equity_returns(history).drop("recency_rank")
-               .join(since, "symbol")
-               .where(F.year("date") >= F.col("_from_year")).drop("_from_year")
-               .withColumn("part", bucket_year(buckets).cast("string")))
-    revised = revised.checkpoint(eager=True)
+    stale = F.year("date") >= F.col("_from_year")
+    revised = equities.equity_returns(history).drop("recency_rank").join(since, "symbol").where(stale).drop("_from_year")
     # Partitions to rewrite are (bucket, year) pairs: bounded by the layout,
-    # not by the data, so they can be listed on the driver for pruning.
-    parts = [r[0] for r in revised.select("part").distinct().collect()]
-    if not parts:
-        return
-    stored = versions.read_parts(spark, returns_path, STORED_RETURNS, parts).withColumn("part", bucket_year(buckets).cast("string"))
-    kept = stored.join(revised.select("symbol", "part").distinct(), ["symbol", "part"], "left_anti")
-    versions.replace_parts(spark, revised.unionByName(kept), returns_path)
+    # not by the data, so they can be listed on the driver for pruning.  The
+    # bars tell which they are, so the returns are computed only once.
+    parts = [r[0] for r in history.join(since, "symbol").where(stale).select(bucket_year(buckets).cast("string")).distinct().collect()]
+    kept = (versions.read_parts(spark, returns_path, STORED_RETURNS, parts).join(since, "symbol", "left")
+            .where(F.col("_from_year").isNull() | ~stale).drop("_from_year"))
+    rows = revised.unionByName(kept).withColumn("part", bucket_year(buckets).cast("string"))
+    versions.replace_parts(spark, rows, returns_path)
 
 
 def stream_equity_returns(spark: SparkSession, source: DataFrame, root: str, buckets: int = SYMBOL_BUCKETS) -> str:
