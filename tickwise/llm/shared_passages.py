@@ -4,8 +4,8 @@
    was replaced still has one seed between any two of them.
 2. All occurrences of a seed meet, in the order of their documents, and each is
    linked with the first.  A passage that a million documents repeat thus gives a
-   million links, not all pairs of them.  Seeds move once, and only links go on:
-   those of a document are packed into runs of successive places.
+   million links, not all pairs of them.  Seeds move once, in bundles, and only
+   links go on: those of a document are packed into runs of successive places.
 3. A document's links with a source are chained: in both texts they must go
    forward, and gaps cost.  A Fenwick tree over the places in the source gives
    the best chain that a link can continue.  However long a chain is, it
@@ -31,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tickwise.llm import bundles
 from tickwise.llm.batches import text_parts
 from tickwise.llm.components import reliable
 from tickwise.llm.shingles import mix, text_buffers, word_hashes, word_places
@@ -51,8 +52,8 @@ APART = (16, 30, 45)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Rows of one seed that a task holds.
 HELD = 500_000
-#: Bits of a seed's hash; alignment tells apart what they do not.
-_BITS = np.uint64((1 << 48) - 1)
+#: Links that are looked at together.
+LINKS = 200_000
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -> DataFrame:
@@ -70,10 +71,10 @@ def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) ->
     one document, which is not compared with itself.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    links = reliable(_linked(docs.mapInArrow(_seeded, _SEEDS), own=True), tidy=True)
+    links = reliable(_linked(docs.mapInArrow(_seeded, bundles.schema(_SEED_KINDS)), own=True), tidy=True)
     found = reliable(_passages(docs, links, min_words, percent, _fewest_seeds(min_words, percent)), tidy=True)
     rest = reliable(_uncovered(links, found, min_words, percent), tidy=True)
-    keys = docs.join(rest, "doc_id").mapInArrow(_specific(min_words), _SEEDS)
+    keys = docs.join(rest, "doc_id").mapInArrow(_specific(min_words), bundles.schema(_SEED_KINDS))
     return found.union(_passages(docs, reliable(_linked(keys), tidy=True), min_words, percent, 1))
 
 
@@ -102,16 +103,18 @@ def _passages(docs: DataFrame, links: DataFrame, min_words: int, percent: int, l
             .select("doc_id", "start", "end", "source_id", "source_start", "source_end", "matched").distinct())
 
 
-#: An occurrence of a seed: 48 bits of its hash and 16 of its place in one number, which nothing can compress, and what
-#: hardly ever changes from row to row: the document, and the place's other bits with a last bit for ``open``.
-_SEEDS = "seed bigint, doc_id bigint, rest int"
+#: An occurrence of a seed: 32 bits of its hash beside those of its bucket (alignment tells apart what they do not), the
+#: document and the place in halves, the latter with a last bit that says whether its links are wanted.
+_SEED_KINDS = ("u4", "u2", "i8", "u2", "i4")
+#: A link: the document and the place in it, and how far those of the source are from them, in halves.
+_LINK_KINDS = ("u2", "i8", "u2", "i4", "u2", "i8", "u2", "i4")
 
 
-def _occurrences(seeds: np.ndarray, docs: pa.Array, places: np.ndarray, wanted: np.ndarray) -> pa.RecordBatch:
-    places = places.astype(np.uint64)
-    packed = (seeds << np.uint64(16)) | (places & np.uint64(0xFFFF))
-    rest = ((places >> np.uint64(16)) * np.uint64(2) + wanted).astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(packed.view(np.int64)), docs, pa.array(rest)], names=["seed", "doc_id", "rest"])
+def _occurrences(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Bundle seeds, given with their documents, places and whether they are wanted."""
+    for seeds, docs, places, wanted in bundles.filled(parts):
+        columns = [seeds >> np.uint64(32 - bundles.BITS) & np.uint64(0xFFFFFFFF), *bundles.halves(docs), *bundles.halves(places * 2 + wanted)]
+        yield bundles.bundled(seeds >> np.uint64(64 - bundles.BITS), columns, _SEED_KINDS)
 
 
 def _runs_of(words: np.ndarray, size: int) -> np.ndarray:
@@ -119,19 +122,34 @@ def _runs_of(words: np.ndarray, size: int) -> np.ndarray:
     runs = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
     for j in range(size):
         runs = runs * _FACTOR + words[j : j + len(runs)]
-    return mix(runs) & _BITS
+    return mix(runs)
+
+
+def _seeds_of(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All hashed runs of words in a row, where those of each text start, how many it has, and which text each is from.
+
+    Runs that go on into the next text are among them, and belong to no text: -1.
+    """
+    words, cuts = word_hashes(*text_buffers(part.column(1)))
+    seeds = _runs_of(words, SEED)
+    lengths = np.maximum(np.diff(cuts) - SEED + 1, 0)
+    owner = np.repeat(np.arange(len(lengths)), np.diff(cuts))[: len(seeds)]
+    owner[np.arange(len(seeds)) - cuts[owner] >= lengths[owner]] = -1
+    return seeds, cuts[:-1], lengths, owner
 
 
 def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every seed of every text, with its place."""
     release()
-    for part in text_parts(batches):
-        words, cuts = word_hashes(*text_buffers(part.column(1)))
-        runs = _runs_of(words, SEED)
-        lengths = np.maximum(np.diff(cuts) - SEED + 1, 0)
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        yield _occurrences(runs[cuts[owner] + place], part.column(0).take(pa.array(owner)), place, np.ones(len(owner), dtype=bool))
+
+    def parts() -> Iterator[tuple[np.ndarray, ...]]:
+        for part in text_parts(batches):
+            seeds, starts, _, owner = _seeds_of(part)
+            at = np.flatnonzero(owner >= 0)
+            owner = owner[at]
+            yield seeds[at], part.column(0).to_numpy()[owner], at - starts[owner], np.ones(len(at), dtype=np.int64)
+
+    return _occurrences(parts())
 
 
 def _linked(seeds: DataFrame, own: bool = False) -> DataFrame:
@@ -139,61 +157,78 @@ def _linked(seeds: DataFrame, own: bool = False) -> DataFrame:
 
     With ``own``, that first document is linked with itself, which tells the seeds that it shares.
     """
-    seed = F.shiftrightunsigned("seed", 16)
-    links = (seeds.repartition(seed).sortWithinPartitions("seed")
-             .mapInArrow(_to_first, "doc_id bigint, place int, source_id bigint, source_place int"))
-    if not own:
-        links = links.where("doc_id <> source_id")
-    return links.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(_packed, "doc_id bigint, place array<int>, source_id array<bigint>, source_place array<int>, length array<int>")
+    links = bundles.together(seeds).mapInArrow(_to_first(own), bundles.schema(_LINK_KINDS))
+    return bundles.together(links).mapInArrow(_packed, "doc_id bigint, place array<int>, source_id array<bigint>, source_place array<int>, length array<int>")
 
 
-def _to_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link the rows of each seed, which arrive together, with the smallest document among them.
+def _to_first(own: bool):
+    """Link the rows of each seed, which arrive together, with the smallest document among them."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, place, source, source_place in bundles.filled(_links(batches, own)):
+            # Sorted, so that documents compress.
+            order = np.argsort(doc)
+            doc, place, source, source_place = doc[order], place[order], source[order], source_place[order]
+            columns = [half for column in (doc, place, source - doc, source_place - place) for half in bundles.halves(column)]
+            yield bundles.bundled(mix(doc.view(np.uint64)) >> np.uint64(64 - bundles.BITS), columns, _LINK_KINDS)
+
+    return link
+
+
+def _links(batches: Iterator[pa.RecordBatch], own: bool) -> Iterator[tuple[np.ndarray, ...]]:
+    """The links of all seeds.
 
     A seed with more than ``HELD`` rows is linked in parts, each with the smallest
     document so far, so a task's memory does not grow with the most common phrase.
     """
-    held = np.zeros((4, 0), dtype=np.int64)
-    for batch in batches:
-        packed, doc, rest = (column.to_numpy() for column in batch.columns)
-        packed, rest = packed.view(np.uint64), rest.astype(np.int64)
-        place = (packed & np.uint64(0xFFFF)).astype(np.int64) + (rest >> 1 << 16)
-        rows = np.concatenate((held, np.stack(((packed >> np.uint64(16)).astype(np.int64), doc, place, rest & 1))), axis=1)
-        if not rows.shape[1]:
+    held: list[np.ndarray] = []
+    count, most = 0, 2 * HELD
+    for bucket, seed, low, high, place, rest in bundles.unbundled(batches, _SEED_KINDS):
+        if not len(bucket):
             continue
-        last = int(np.flatnonzero(rows[0] != rows[0, -1])[-1]) + 1 if rows[0, 0] != rows[0, -1] else 0
-        if rows.shape[1] - last > HELD:
-            yield _links_of(rows, more=True)
-            held = rows[:, last + np.argmin(rows[1, last:])][:, None]
-        else:
-            yield _links_of(rows[:, :last])
-            held = rows[:, last:]
-    yield _links_of(held)
-
-
-def _links_of(rows: np.ndarray, more: bool = False) -> pa.RecordBatch:
-    """The links of whole seeds; with ``more``, the last one has further rows, maybe of other documents."""
-    seed, doc, place, wanted = rows
-    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(seed)), dtype=bool), seed[1:] != seed[:-1])))
-    run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(seed))))
-    least = np.minimum.reduceat(doc, starts)[run] if len(seed) else doc
+        rest = bundles.whole(place, rest)
+        rows = np.stack((bucket.astype(np.int64) << 32 | seed, bundles.whole(low, high), rest >> 1, rest & 1))
+        last = int(np.searchsorted(bucket, bucket[-1]))
+        if last or held and held[0][0, 0] >> 32 != bucket[0]:
+            yield _links_of(np.concatenate((*held, rows[:, :last]), axis=1), own)
+            held, count, most = [], 0, 2 * HELD
+        held.append(rows[:, last:])
+        count += rows.shape[1] - last
+        if count > most:
+            rows = np.concatenate(held, axis=1)
+            _, run, lengths = np.unique(rows[0], return_inverse=True, return_counts=True)
+            common = lengths[run] > HELD
+            if common.any():
+                yield _links_of(rows[:, common], own, more=True)
+            order = np.flatnonzero(common)[np.lexsort(rows[:3, common][::-1])]
+            first = order[np.flatnonzero(np.diff(rows[0, order], prepend=-1))]
+            held = [np.concatenate((rows[:, ~common], rows[:, first]), axis=1)]
+            count = held[0].shape[1]
+            most = max(2 * HELD, 2 * count)
+    if held:
+        yield _links_of(np.concatenate(held, axis=1), own)
+
+
+def _links_of(rows: np.ndarray, own: bool, more: bool = False) -> tuple[np.ndarray, ...]:
+    """The links of whole seeds; with ``more``, each has further rows, maybe of other documents."""
+    order = np.argsort(rows[0])
+    new = np.diff(rows[0, order], prepend=-1, append=-1) != 0
+    # Most seeds stand in one place only.
+    rows = rows[:, order[~(new[:-1] & new[1:])]]
+    seed, doc, place, wanted = rows[:, np.lexsort(rows[:3][::-1])]
+    starts = np.flatnonzero(np.diff(seed, prepend=-1))
+    lengths = np.diff(np.append(starts, len(seed)))
     # Of several places in the smallest document the first one counts.
-    own = np.flatnonzero(doc == least)
-    own = own[np.lexsort((place[own], run[own]))]
-    source = own[np.searchsorted(run[own], np.arange(len(starts)))][run]
-    shared = np.maximum.reduceat(doc, starts) > doc[source[starts]] if len(seed) else np.zeros(0, dtype=bool)
-    shared[len(shared) - more :] = True
-    at = np.flatnonzero((wanted == 1) & shared[run])
-    source_place = np.where(doc == least, place, place[source])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc[at]), pa.array(place[at], pa.int32()), pa.array(least[at]), pa.array(source_place[at], pa.int32())],
-        names=["doc_id", "place", "source_id", "source_place"])
+    source, source_place = np.repeat(doc[starts], lengths), np.repeat(place[starts], lengths)
+    shared = np.repeat((doc[starts + lengths - 1] > doc[starts]) | more, lengths)
+    first = doc == source
+    at = np.flatnonzero((wanted == 1) & shared & (own | ~first))
+    return doc[at], place[at], source[at], np.where(first, place, source_place)[at]
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document, whose links arrive together; they are bounded by its length."""
     def rows_of(links: np.ndarray) -> pa.RecordBatch:
-        doc, x, source, y = links[:, np.lexsort((links[1], links[1] - links[3], links[2], links[0]))]
+        _, doc, x, source, y = links[:, np.lexsort((links[2], links[2] - links[4], links[3], links[1]))]
         new = np.ones(len(doc), dtype=bool)
         new[1:] = (np.diff(x) != 1) | (np.diff(y) != 1) | (np.diff(source) != 0) | (np.diff(doc) != 0)
         starts = np.flatnonzero(new)
@@ -204,16 +239,15 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           names=["doc_id", "place", "source_id", "source_place", "length"])
 
     held: list[np.ndarray] = []
-    for batch in batches:
-        if not batch.num_rows:
+    for bucket, *columns in bundles.unbundled(batches, _LINK_KINDS):
+        if not len(bucket):
             continue
-        links = np.stack([column.to_numpy().astype(np.int64) for column in batch.columns])
-        last = int(np.searchsorted(links[0], links[0, -1]))
-        if held and (last or held[0][0, 0] != links[0, 0]):
+        doc, place, source, source_place = (bundles.whole(low, high) for low, high in zip(columns[::2], columns[1::2]))
+        links = np.stack((bucket.astype(np.int64), doc, place, source + doc, source_place + place))
+        last = int(np.searchsorted(bucket, bucket[-1]))
+        if last or held and held[0][0, 0] != bucket[0]:
             yield rows_of(np.concatenate((*held, links[:, :last]), axis=1))
             held = []
-        elif last:
-            yield rows_of(links[:, :last])
         held.append(links[:, last:])
     if held:
         yield rows_of(np.concatenate(held, axis=1))
@@ -228,33 +262,48 @@ def _dense(place: np.ndarray, min_words: int, least: int) -> np.ndarray:
     return np.cumsum(ends[:-1]) > 0
 
 
-def _shared_places(runs: tuple[pa.Scalar, ...]) -> np.ndarray:
-    """The places of all seeds that a document shares, those that it is first to have included."""
-    x, _, _, length = (column.values.to_numpy() for column in runs)
-    return np.unique(np.arange(length.sum()) + np.repeat(x - np.cumsum(length) + length, length))
+def _link_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents with ``LINKS`` links at most; one that has more comes alone."""
+    for batch in batches:
+        lengths = np.concatenate(([0], np.cumsum(batch.column(4).flatten().to_numpy(), dtype=np.int64)))
+        ends = lengths[np.cumsum(batch.column(4).value_lengths().to_numpy())]
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + LINKS, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
 
 
-def _columns(doc: int, runs: tuple[pa.Scalar, ...], min_words: int, least: int) -> dict[str, np.ndarray]:
-    """A document's links with others by place, where ``least`` of them stand near enough for a passage.
+def _expanded(part: pa.RecordBatch, others: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All places with links, the source and the place there; with ``others``, without a document's links with itself.
 
-    ``low`` to ``high`` is how far they go on.
+    The number of the document in ``part`` is in the upper 32 bits of a place, so places of two documents are far apart.
     """
-    x, source, y, length = (column.values.to_numpy() for column in runs)
-    others = source != doc
-    x, source, y, length = x[others], source[others], y[others], length[others]
+    x, source, y, length = (column.flatten().to_numpy() for column in part.columns[1:5])
+    row = np.repeat(np.arange(part.num_rows), part.column(1).value_lengths().to_numpy())
+    if others:
+        kept = source != part.column(0).to_numpy()[row]
+        x, source, y, length, row = x[kept], source[kept], y[kept], length[kept], row[kept]
     step = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    own = {"place": np.repeat(x, length) + step, "source_id": np.repeat(source, length), "source_place": np.repeat(y, length) + step}
-    order = np.argsort(own["place"], kind="stable")
-    own = {name: column[order] for name, column in own.items()}
-    place = own["place"] = own["place"].astype(np.int64)
-    near = _dense(place, min_words, least)
-    own, place = {name: column[near] for name, column in own.items()}, place[near]
+    return np.repeat(row << 32 | x, length) + step, np.repeat(source, length), np.repeat(y, length) + step
+
+
+def _columns(part: pa.RecordBatch, min_words: int, least: int) -> dict[str, np.ndarray]:
+    """The documents' links with others by place, where ``least`` of them stand near enough for a passage.
+
+    ``row`` is the number of the document in ``part``, and ``low`` to ``high`` is how far the links go on.
+    """
+    place, source, source_place = _expanded(part, others=True)
+    order = np.argsort(place, kind="stable")
+    order = order[_dense(place[order], min_words, least)]
+    place = place[order]
+    own = {"row": place >> 32, "place": place & 0xFFFFFFFF, "source_id": source[order], "source_place": source_place[order]}
     if len(place):
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(place) > SEED + min_words // 2) + 1, [len(place)]))
         # A single link says little about where its passage ends.
         margin = 2 * min_words if least == 1 else 0
-        own["low"] = np.repeat(np.maximum(place[cuts[:-1]] - margin, 0), np.diff(cuts))
-        own["high"] = np.repeat(place[cuts[1:] - 1] + SEED + margin, np.diff(cuts))
+        own["low"] = np.repeat(np.maximum(own["place"][cuts[:-1]] - margin, 0), np.diff(cuts))
+        own["high"] = np.repeat(own["place"][cuts[1:] - 1] + SEED + margin, np.diff(cuts))
     return own
 
 
@@ -292,23 +341,26 @@ def _uncovered(links: DataFrame, passages: DataFrame, min_words: int, percent: i
     least = _fewest_seeds(min_words, percent)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, *runs, covered in zip(batch.column(0).to_pylist(), *batch.columns[1:5], batch.column(5).to_pylist()):
-                place = np.unique(_columns(doc, tuple(runs), min_words, least)["place"])
-                free = np.ones(len(place), dtype=bool)
-                for span in covered or ():
-                    free[np.searchsorted(place, span["start"]) : np.searchsorted(place, span["end"])] = False
-                place = place[free]
-                place = place[_dense(place, min_words, least)]
-                if len(place):
-                    # What a source has beyond these places belongs to the passage as well.
-                    shared = _shared_places(tuple(runs))
-                    around = np.searchsorted(place, shared + 3 * min_words) > np.searchsorted(place, shared - 3 * min_words)
-                    rows.append((doc, place, shared[around]))
-            docs, *places = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), *[pa.array(column, pa.list_(pa.int32())) for column in places]],
-                                             names=["doc_id", "places", "shared"])
+        for part in _link_parts(batches):
+            place, _, _ = _expanded(part, others=True)
+            place = np.sort(place)
+            place = np.unique(place[_dense(place, min_words, least)])
+            spans = part.column(5)
+            row = np.repeat(np.arange(part.num_rows), spans.value_lengths().fill_null(0).to_numpy())
+            covers = np.zeros(len(place) + 1, dtype=np.int64)
+            for name, change in (("start", 1), ("end", -1)):
+                edges = spans.flatten().field(name).to_numpy()
+                np.add.at(covers, np.searchsorted(place, row << 32 | edges), change)
+            place = place[np.cumsum(covers[:-1]) == 0]
+            place = place[_dense(place, min_words, least)]
+            rows = np.unique(place >> 32)
+            # What a source has beyond these places belongs to the passage as well.
+            shared = np.unique(_expanded(part.take(pa.array(rows)), others=False)[0])
+            shared = rows[shared >> 32] << 32 | shared & 0xFFFFFFFF
+            shared = shared[np.searchsorted(place, shared + 3 * min_words) > np.searchsorted(place, shared - 3 * min_words)]
+            lists = [pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(column >> 32, rows), len(column)), pa.int32()),
+                                              pa.array(column & 0xFFFFFFFF, pa.int32())) for column in (place, shared)]
+            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *lists], names=["doc_id", "places", "shared"])
 
     covered = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
     return links.join(covered, "doc_id", "left").mapInArrow(keep, "doc_id bigint, places array<int>, shared array<int>")
@@ -316,28 +368,32 @@ def _uncovered(links: DataFrame, passages: DataFrame, min_words: int, percent: i
 
 def _specific(min_words: int):
     """Runs of ``min_words`` and pairs of seeds that several documents can share; wanted if one of the given places is in them."""
+    def found(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        seeds, starts, lengths, owner = _seeds_of(part)
+        docs = part.column(0).to_numpy()
+        free, shared = (np.zeros(len(seeds) + 1, dtype=np.int64) for _ in range(2))
+        for marks, places in ((free, part.column(2)), (shared, part.column(3))):
+            row, at = np.repeat(np.arange(part.num_rows), places.value_lengths().to_numpy()), places.flatten().to_numpy()
+            # Another row of the same id may have a longer text.
+            inside = at < lengths[row]
+            marks[(starts[row] + at)[inside] + 1] = 1
+        free, before, shared = np.cumsum(free), np.cumsum(shared), shared[1:] == 1
+        span = min_words - SEED
+        # No seed between two texts is shared, so these runs are each in one text.
+        whole = np.flatnonzero(before[span + 1 :] - before[: max(0, len(seeds) - span)] == span + 1)
+        runs = np.zeros(len(whole), dtype=np.uint64)
+        for j in (*range(0, span, SEED), span):
+            runs = runs * _FACTOR + seeds[whole + j]
+        keys = [(whole, mix(runs), span)]
+        for apart in APART:
+            at = np.flatnonzero(shared[: max(0, len(seeds) - apart)] & shared[apart:])
+            at = at[owner[at] == owner[at + apart]]
+            keys.append((at, mix(seeds[at] * _FACTOR + seeds[at + apart] + np.uint64(apart)), apart))
+        for at, key, span in keys:
+            yield key, docs[owner[at]], at - starts[owner[at]], (free[at + span + 1] > free[at]).astype(np.int64)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_parts(batches):
-            words, cuts = word_hashes(*text_buffers(part.column(1)))
-            for doc, start, end, places, common in zip(part.column(0).to_pylist(), cuts[:-1], cuts[1:], part.column(2), part.column(3)):
-                seeds = _runs_of(words[start:end], SEED)
-                free, shared = (np.zeros(len(seeds) + 1, dtype=np.int64) for _ in range(2))
-                # Another row of the same id may have a longer text.
-                for marks, at in ((free, places.values.to_numpy()), (shared, common.values.to_numpy())):
-                    marks[at[at < len(seeds)] + 1] = 1
-                free, before = np.cumsum(free), np.cumsum(shared)
-                shared = shared[1:] == 1
-                span = min_words - SEED
-                whole = np.flatnonzero(before[span + 1 :] - before[: max(0, len(seeds) - span)] == span + 1)
-                runs = np.zeros(len(whole), dtype=np.uint64)
-                for j in (*range(0, span, SEED), span):
-                    runs = runs * _FACTOR + seeds[whole + j]
-                found = [(whole, mix(runs) & _BITS, span)]
-                for apart in APART:
-                    at = np.flatnonzero(shared[: max(0, len(seeds) - apart)] & shared[apart:])
-                    found.append((at, mix(seeds[at] * _FACTOR + seeds[at + apart] + np.uint64(apart)) & _BITS, apart))
-                for at, keys, span in found:
-                    yield _occurrences(keys, pa.array(np.full(len(at), doc)), at, free[at + span + 1] > free[at])
+        return _occurrences(keys for part in text_parts(batches) for keys in found(part))
 
     return find
 
@@ -395,8 +451,8 @@ def _chained(min_words: int, percent: int, least: int):
         x, y, source = own["place"].astype(np.int64), own["source_place"].astype(np.int64), own["source_id"]
         order = np.lexsort((x, x - y, source))
         x, y, source, low, high = x[order], y[order], source[order], own["low"][order], own["high"][order]
-        room = dict(zip(zip(source.tolist(), x.tolist(), y.tolist()), zip(low.tolist(), high.tolist())))
         if least == 1:
+            room = dict(zip(zip(source.tolist(), x.tolist(), y.tolist()), zip(low.tolist(), high.tolist())))
             alone = own["repeated"][order]
             chains = [(-1, other, a, b, a + SEED, b + SEED) for other, a, b in set(zip(source[alone].tolist(), x[alone].tolist(), y[alone].tolist()))]
             x, y, source = x[~alone], y[~alone], source[~alone]
@@ -407,17 +463,25 @@ def _chained(min_words: int, percent: int, least: int):
         thin = (since % STEP == 0) | new[1:]
         edges = [0, *(np.flatnonzero(np.diff(source)) + 1).tolist(), len(x)] if len(x) else []
         for i, k in zip(edges, edges[1:]):
+            # A source that is linked with less than this has a part only, or is found by the second search.
+            if k - i < least:
+                continue
+            if not new[i + 1 : k].any():
+                chains.append((i - k, int(source[i]), int(x[i]), int(y[i]), int(x[k - 1]) + SEED, int(y[k - 1]) + SEED))
+                continue
             places = np.sort(x[i:k])
             for (a, b), (c, d) in best_chains(list(zip(x[i:k][thin[i:k]].tolist(), y[i:k][thin[i:k]].tolist()))):
                 n = int(np.searchsorted(places, c, side="right") - np.searchsorted(places, a))
-                # A source that is linked with less than this has a part only, or is found by the second search.
                 if n >= least:
                     chains.append((-n, int(source[i]), a, b, c + SEED, d + SEED))
         covered: list[tuple[int, int]] = []
         for n, other, a, b, c, d in sorted(chains):
             if any(first <= a and c <= end for first, end in covered):
                 continue
-            start, end = room[other, a, b][0], room[other, c - SEED, d - SEED][1]
+            if least == 1:
+                start, end = room[other, a, b][0], room[other, c - SEED, d - SEED][1]
+            else:
+                start, end = (int(own[name][np.searchsorted(own["place"], at)]) for name, at in (("low", a), ("high", c - SEED)))
             # Into what is a passage already, no further than a passage needs.
             start = min(a, max([start, *[last - min_words for _, last in covered if last <= a + SEED]]))
             end = max(c, min([end, *[first + min_words for first, _ in covered if first >= c - SEED]]))
@@ -427,12 +491,13 @@ def _chained(min_words: int, percent: int, least: int):
                 covered.append((a, c))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in _link_parts(batches):
             rows = []
-            for doc, *runs in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
-                own = _columns(doc, tuple(runs), min_words, least)
-                if len(own["place"]):
-                    rows += [(doc, *row) for row in chains_of(own)]
+            own = _columns(part, min_words, least)
+            edges = np.flatnonzero(np.diff(own["row"], prepend=-1, append=-1)).tolist()
+            for i, k in zip(edges, edges[1:]):
+                doc = part.column(0)[int(own["row"][i])].as_py()
+                rows += [(doc, *row) for row in chains_of({name: column[i:k] for name, column in own.items()})]
             columns = zip(*rows) if rows else [()] * 8
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()] * 2
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)],
@@ -455,35 +520,46 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["chain", "side", "first", "at", "words"])
 
 
-def equal_runs(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+def _equal_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words are equal from the start of both on."""
+    n = min(len(a), len(b))
+    other = a[:n] != b[:n]
+    return int(other.argmax()) if other.any() else n
+
+
+def equal_runs(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int, int]]:
     """Runs of ``SEED`` or more equal words, forward in both texts: place in each, and length.
 
-    After each run the next one is that with the fewest words in between, up to ``REACH``.
+    ``left`` and ``right`` have a hash for each ``SEED`` successive words.  After each
+    run the next one is that with the fewest words in between, up to ``REACH``.
     """
-    if len(a) == len(b) >= SEED and (a == b).all():
-        return [(0, 0, len(a))]
-    xs, ys = a.tolist(), b.tolist()
-    found, i, j = [], 0, 0
-    if len(xs) >= SEED and xs[:SEED] == ys[:SEED]:
-        while i < len(xs) and i < len(ys) and xs[i] == ys[i]:
-            i += 1
-        found, j = [(0, 0, i)], i
-    left, right = _runs_of(a[i:].astype(np.uint64), SEED), _runs_of(b[j:].astype(np.uint64), SEED)
-    shared = np.flatnonzero(np.isin(left, right))
+    found, i = [], _equal_words(a, b)
+    if i >= SEED:
+        found = [(0, 0, i)]
+    else:
+        i = 0
+    j = i
+    left, right = left[i:], right[j:]
+    if not len(left) or not len(right):
+        return found
+    order = np.argsort(right, kind="stable")
+    right = right[order]
+    low = np.searchsorted(right, left)
+    shared = np.flatnonzero(right[np.minimum(low, len(right) - 1)] == left)
     if not len(shared):
         return found
-    starts, keys = (shared + i).tolist(), left[shared].tolist()
-    at: dict[int, list[int]] = {key: [] for key in keys}
-    for y in np.flatnonzero(np.isin(right, left)).tolist():
-        at[int(right[y])].append(y + j)
+    starts, lows, highs = (shared + i).tolist(), low[shared].tolist(), np.searchsorted(right, left[shared], side="right").tolist()
+    # The places of each hash in the other text lie together, in rising order.
+    at = (order + j).tolist()
+    xs, ys = a.tolist(), b.tolist()
     while True:
         best = (REACH, 0, 0)
         for k in range(bisect_left(starts, i), len(starts)):
-            x, places = starts[k], at[keys[k]]
+            x = starts[k]
             if x - i >= best[0]:
                 break
-            if places[-1] >= j:
-                y = places[bisect_left(places, j)]
+            if at[highs[k] - 1] >= j:
+                y = at[bisect_left(at, j, lows[k], highs[k])]
                 best = min(best, (x - i + y - j, x, y))
         distance, x, y = best
         if distance == REACH:
@@ -507,7 +583,8 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def common_passages(a: np.ndarray, b: np.ndarray, at: tuple[int, int], min_words: int, percent: int) -> list[tuple[int, int, int, int, int]]:
+def common_passages(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray, at: tuple[int, int],
+                    min_words: int, percent: int) -> list[tuple[int, int, int, int, int]]:
     """The common passages of two texts, aligned from a place in each: start and end in both, and the words in common order.
 
     Each starts and ends with ``SEED`` equal words.  More words without a match
@@ -515,10 +592,11 @@ def common_passages(a: np.ndarray, b: np.ndarray, at: tuple[int, int], min_words
     in one; only parts that are no passage by themselves are joined over them.
     """
     i, j = at
-    while i and j and a[i - 1] == b[j - 1]:
-        i, j = i - 1, j - 1
-    runs = [(i - x - n, j - y - n, n) for x, y, n in reversed(equal_runs(a[:i][::-1], b[:j][::-1]))]
-    runs += [(i + x, j + y, n) for x, y, n in equal_runs(a[i:], b[j:])]
+    back = _equal_words(a[:i][::-1], b[:j][::-1])
+    i, j = i - back, j - back
+    runs = [(i - x - n, j - y - n, n) for x, y, n in reversed(equal_runs(
+        a[:i][::-1], b[:j][::-1], left[: max(0, i - SEED + 1)][::-1], right[: max(0, j - SEED + 1)][::-1]))]
+    runs += [(i + x, j + y, n) for x, y, n in equal_runs(a[i:], b[j:], left[i:], right[j:])]
     if not runs:
         return []
     x, y, n = np.array(runs).T
@@ -552,12 +630,16 @@ def common_passages(a: np.ndarray, b: np.ndarray, at: tuple[int, int], min_words
 
 def _aligned(min_words: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(start, 1000) for batch in batches for start in range(0, batch.num_rows, 1000)):
             rows = []
-            for chain, first, at, words, source_first, source_at, source_words in zip(*[column.to_pylist() for column in batch.columns]):
-                a, b = np.frombuffer(words or b"", np.uint32), np.frombuffer(source_words or b"", np.uint32)
+            sides = []
+            for column in (batch.column(3), batch.column(6)):
+                words, cuts = bundles.binary_values(column, "u4")
+                sides.append([(words[i:k], runs[i : max(i, k - SEED + 1)]) for runs in [_runs_of(words, SEED)] for i, k in zip(cuts.tolist(), cuts[1:].tolist())])
+            places = [batch.column(k).to_pylist() for k in (0, 1, 2, 4, 5)]
+            for chain, first, at, source_first, source_at, (a, left), (b, right) in zip(*places, *sides):
                 rows += [(chain, first + start, first + end, source_first + source_start, source_first + source_end, matched)
-                         for start, end, source_start, source_end, matched in common_passages(a, b, (at, source_at), min_words, percent)]
+                         for start, end, source_start, source_end, matched in common_passages(a, b, left, right, (at, source_at), min_words, percent)]
             kinds = [pa.int64()] + [pa.int32()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)],
                                              names=["chain", "start", "end", "source_start", "source_end", "matched"])
