@@ -34,3 +34,19 @@ def test_a_seed_with_more_rows_than_a_task_holds_links_all_its_documents(monkeyp
         [(seeds[i : i + 6], docs[i : i + 6], np.full(len(docs[i : i + 6]), 4), np.ones(len(docs[i : i + 6]), dtype=np.int64))])]
     links = {(int(doc), int(source)) for part in shared_passages._links(iter(batches), own=False) for doc, _, source, _ in zip(*part)}
     assert links == {(doc, 1) for doc in range(2, 101)} | {(8, 7)}
+
+
+def test_links_move_in_full_bundles_however_many_tasks_make_them():
+    """A phrase that 5000 documents share, and 50 tasks with some of its seeds each."""
+    docs, bits = np.arange(5000), bundles.bits_for(5000 * 60)
+    made = []
+    for task in range(50):
+        seeds = np.full(len(docs), task + 1, dtype=np.uint64) << np.uint64(52)
+        found = shared_passages._occurrences([(seeds, docs, np.full(len(docs), task), np.ones(len(docs), dtype=np.int64))])
+        made += shared_passages._to_first(bits, own=False)(found)
+    assert sum(len(rows[0]) for rows in bundles.unbundled(made, shared_passages._LINK_KINDS)) == 50 * 4999
+    assert sum(batch.num_rows for batch in made) <= 50 * 256
+
+
+def test_buckets_grow_in_number_with_the_text():
+    assert [bundles.bits_for(size) for size in (0, 1 << 20, 1 << 30, 1 << 33, 1 << 50)] == [8, 8, 11, 14, 16]

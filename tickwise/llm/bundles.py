@@ -17,6 +17,18 @@ from pyspark.sql import DataFrame
 BITS = 12
 #: Small rows that are bundled at once, and bundles that are read at once.
 ROWS, BUNDLES = 500_000, 2_000
+#: Bytes of text whose small rows share a bucket, where the number of buckets follows the input.
+BUCKET_BYTES = 1 << 20
+
+
+def bits_for(size: int) -> int:
+    """Bits of a bucket's number for the rows of ``size`` bytes of text.
+
+    Each task makes a bundle for every bucket it has rows of.  With more buckets
+    than the input needs, many tasks would move many bundles of hardly any rows;
+    with fewer, a bucket would outgrow a task.
+    """
+    return min(16, max(8, (size // BUCKET_BYTES).bit_length()))
 
 
 def schema(kinds: Sequence[str]) -> str:

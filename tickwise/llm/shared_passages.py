@@ -71,11 +71,12 @@ def shared_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) ->
     one document, which is not compared with itself.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    links = reliable(_linked(docs.mapInArrow(_seeded, bundles.schema(_SEED_KINDS)), own=True), tidy=True)
+    bits = bundles.bits_for(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    links = reliable(_linked(docs.mapInArrow(_seeded, bundles.schema(_SEED_KINDS)), bits, own=True), tidy=True)
     found = reliable(_passages(docs, links, min_words, percent, _fewest_seeds(min_words, percent)), tidy=True)
     rest = reliable(_uncovered(links, found, min_words, percent), tidy=True)
     keys = docs.join(rest, "doc_id").mapInArrow(_specific(min_words), bundles.schema(_SEED_KINDS))
-    return found.union(_passages(docs, reliable(_linked(keys), tidy=True), min_words, percent, 1))
+    return found.union(_passages(docs, reliable(_linked(keys, bits), tidy=True), min_words, percent, 1))
 
 
 def _fewest_seeds(min_words: int, percent: int) -> int:
@@ -91,11 +92,13 @@ def _passages(docs: DataFrame, links: DataFrame, min_words: int, percent: int, l
     sides = (chains.select("chain", F.lit(0).alias("side"), "doc_id", "start", "end", "at")
              .union(chains.select("chain", F.lit(1), "source_id", "source_start", "source_end", "source_at")))
     # Few documents are the source of so many passages; a small table of them joins without moving the sides.
-    parts = reliable(sides.groupBy("doc_id").agg(F.ceil(F.count("*") / CUTS_AT_ONCE).alias("parts")).where("parts > 1"))
-    part = F.pmod(F.xxhash64("chain", "side"), F.coalesce("parts", F.lit(1)))
-    cuts = (sides.join(parts, "doc_id", "left").groupBy("doc_id", part.alias("part"))
-            .agg(F.collect_list(F.struct("chain", "side", "start", "end", "at")).alias("cuts")).drop("part"))
-    words = docs.join(cuts, "doc_id").mapInArrow(_cut, "chain bigint, side int, first int, at int, words binary")
+    parts = F.broadcast(reliable(sides.groupBy("doc_id").agg(F.ceil(F.count("*") / CUTS_AT_ONCE).alias("parts")).where("parts > 1")))
+    count = F.coalesce("parts", F.lit(1))
+    cuts = (sides.join(parts, "doc_id", "left").groupBy("doc_id", F.pmod(F.xxhash64("chain", "side"), count).alias("part"))
+            .agg(F.collect_list(F.struct("chain", "side", "start", "end", "at")).alias("cuts")))
+    # Each part of the sides meets a copy of the text, so that no task has all of them.
+    copies = docs.join(parts, "doc_id", "left").select("doc_id", "text", F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)).alias("part"))
+    words = copies.join(cuts, ["doc_id", "part"]).select("doc_id", "text", "cuts").mapInArrow(_cut, "chain bigint, side int, first int, at int, words binary")
     pairs = words.groupBy("chain").agg(*[
         F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{name}_{side}") for side in (0, 1) for name in ("first", "at", "words")])
     aligned = pairs.mapInArrow(_aligned(min_words, percent), "chain bigint, start int, end int, source_start int, source_end int, matched int")
@@ -152,16 +155,17 @@ def _seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _occurrences(parts())
 
 
-def _linked(seeds: DataFrame, own: bool = False) -> DataFrame:
+def _linked(seeds: DataFrame, bits: int, own: bool = False) -> DataFrame:
     """Each document's links with the first document that has a seed as well, in runs of successive places.
 
+    The links are moved in buckets whose numbers have ``bits`` bits.
     With ``own``, that first document is linked with itself, which tells the seeds that it shares.
     """
-    links = bundles.together(seeds).mapInArrow(_to_first(own), bundles.schema(_LINK_KINDS))
+    links = bundles.together(seeds).mapInArrow(_to_first(bits, own), bundles.schema(_LINK_KINDS))
     return bundles.together(links).mapInArrow(_packed, "doc_id bigint, place array<int>, source_id array<bigint>, source_place array<int>, length array<int>")
 
 
-def _to_first(own: bool):
+def _to_first(bits: int, own: bool):
     """Link the rows of each seed, which arrive together, with the smallest document among them."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, place, source, source_place in bundles.filled(_links(batches, own)):
@@ -169,7 +173,7 @@ def _to_first(own: bool):
             order = np.argsort(doc)
             doc, place, source, source_place = doc[order], place[order], source[order], source_place[order]
             columns = [half for column in (doc, place, source - doc, source_place - place) for half in bundles.halves(column)]
-            yield bundles.bundled(mix(doc.view(np.uint64)) >> np.uint64(64 - bundles.BITS), columns, _LINK_KINDS)
+            yield bundles.bundled(mix(doc.view(np.uint64)) >> np.uint64(64 - bits), columns, _LINK_KINDS)
 
     return link
 
