@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession, functions as F
 
 from tests.oracle import sf_dir
-from tickwise.plans import equities
+from tickwise.plans import equities, monthly_refresh
 from tickwise.plans.monthly_refresh import VALUES, MonthlyRefresh
 from tickwise.session import work_dir
 from tickwise.sources import csv_extracts, tables
@@ -68,3 +68,13 @@ def test_stopped_runs_go_on_from_their_state(spark, prices, monkeypatch):
 def test_nothing_landed_gives_an_empty_log(spark, prices):
     refresh = MonthlyRefresh(spark, work_dir(spark, "test_monthly_refresh"))
     assert refresh.run(prices.where("false")) == 0 and refresh.log().count() == 0 and refresh.bars().count() == 0
+
+
+def test_a_large_month_is_kept_in_files_that_several_tasks_read(spark, prices, monkeypatch):
+    monkeypatch.setattr(monthly_refresh, "FILE_ROWS", 50)
+    state, month = work_dir(spark, "test_monthly_refresh"), prices.where("extracted_at < '2021-04-01'")
+    refresh = MonthlyRefresh(spark, state)
+    assert refresh.run(month) == 1 and logged(refresh) == replayed(month)
+    for path in ("landed/*/run_month=*", "bars/*"):
+        files = spark.read.parquet(f"{state}/{path}").groupBy(F.input_file_name()).count().collect()
+        assert len(files) > 1 and max(row["count"] for row in files) <= 50

@@ -28,6 +28,8 @@ LOG_SCHEMA = ("run_month date, extracts bigint, rows_landed bigint, bars_added b
               "first_date date, last_date date, folder string")
 LOG_COLUMNS = ["run_month", "extracts", "rows_landed", "bars_added", "bars_changed", "bars_total"]
 VALUES = ["open", "high", "low", "close", "volume"]
+#: Rows in a file.  One task reads a file of Parquet, so a large month needs several to be read by all cores.
+FILE_ROWS = 200_000
 
 
 class MonthlyRefresh:
@@ -68,7 +70,7 @@ class MonthlyRefresh:
             waiting = waiting.where(F.col("run_month") > F.lit(max(row.run_month for row in done)))
         # Dealt out by month once, so that no run reads more than its own rows.
         staged = f"{self.state_dir}/landed/{uuid.uuid4().hex}"
-        waiting.hint("rebalance", "run_month").write.partitionBy("run_month").parquet(staged)
+        waiting.hint("rebalance", "run_month").write.option("maxRecordsPerFile", FILE_ROWS).partitionBy("run_month").parquet(staged)
         schema = T.StructType(EQUITY_PRICES.fields + [T.StructField("run_month", T.DateType())])
         date = F.when(F.col("symbol").isNotNull(), F.col("date"))
         months = (self.spark.read.schema(schema).parquet(staged).groupBy("run_month")
@@ -92,7 +94,7 @@ class MonthlyRefresh:
         same = reduce(lambda a, b: a & b, [F.col(name).eqNullSafe(F.col(f"before.{name}")) for name in VALUES])
         folder = uuid.uuid4().hex
         (new.withColumns({"added": F.col("before").isNull(), "changed": F.col("before").isNotNull() & ~same}).drop("before")
-         .write.parquet(f"{self.state_dir}/bars/{folder}"))
+         .write.option("maxRecordsPerFile", FILE_ROWS).parquet(f"{self.state_dir}/bars/{folder}"))
         # Counted in what was written, so that a task that ran twice counts once.
         counts = self.spark.read.schema("added boolean, changed boolean").parquet(f"{self.state_dir}/bars/{folder}").agg(
             F.count_if("added").alias("bars_added"), F.count_if("changed").alias("bars_changed")).first()
