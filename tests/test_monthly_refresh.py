@@ -78,3 +78,21 @@ def test_a_large_month_is_kept_in_files_that_several_tasks_read(spark, prices, m
     for path in ("landed/*/run_month=*", "bars/*"):
         files = spark.read.parquet(f"{state}/{path}").groupBy(F.input_file_name()).count().collect()
         assert len(files) > 1 and max(row["count"] for row in files) <= 50
+
+
+def test_waiting_months_are_merged_in_one_pass(spark, prices, monkeypatch):
+    merges, plain = [], equities.current_bars
+    monkeypatch.setattr(equities, "current_bars", lambda *args: merges.append(args) or plain(*args))
+    refresh = MonthlyRefresh(spark, work_dir(spark, "test_monthly_refresh"))
+    assert refresh.run(prices) == 6 and len(merges) == 1
+    assert logged(refresh) == replayed(prices)
+
+
+def test_a_month_without_symbols_is_logged_and_adds_no_bars(spark, prices):
+    nameless = F.when(F.col("extracted_at") >= "2021-04-01", F.col("symbol"))
+    landed = prices.where("extracted_at < '2021-06-01'").withColumn("symbol", nameless)
+    refresh = MonthlyRefresh(spark, work_dir(spark, "test_monthly_refresh"))
+    assert refresh.run(landed, max_runs=1) == 1 and refresh.bars().count() == 0
+    assert refresh.run(landed) == 2
+    assert logged(refresh) == replayed(landed) and logged(refresh)[0][3:] == (0, 0, 0)
+    assert refresh.bars().exceptAll(equities.current_bars(landed)).count() == 0
