@@ -75,6 +75,29 @@ def test_revised_returns_are_written_once(spark):
     assert [row.daily_return_pct for row in bars.read_equity_returns(spark, f"{root}/returns").orderBy("date").collect()] == [None, 50.0]
 
 
+def test_returns_read_a_batch_once_for_the_bars_and_once_for_its_symbols(spark):
+    """Also when a late bar revises a symbol that ended before others of its bucket."""
+    def rows(symbol, year, days, landed):
+        return [(symbol, datetime.date(year, 1, day), 1.0, 1.0, 1.0, float(day), 5, landed, datetime.datetime(2024, 2, landed)) for day in days]
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema, root = tables.TABLE_SCHEMAS["equity_prices"], work_dir(spark, "test_batch_reads")
+    first = rows("ENDED", 2020, (2, 6), 1) + rows("GOING", 2020, (2, 3), 1) + rows("GOING", 2023, (4, 5), 1)
+    late = rows("ENDED", 2020, (3,), 2) + [(None, *row[1:]) for row in rows("", 2020, (4,), 2)]
+    for batch in (first, late):
+        before = read.value
+        bars.refresh_returns(spark, spark.createDataFrame(batch, schema).mapInArrow(counted, schema), f"{root}/bars", f"{root}/returns", 1)
+        assert read.value - before == 2 * len(batch)
+    wanted = equities.equity_returns(equities.current_bars(spark.createDataFrame(first + late, schema)))
+    assert wanted.count() == 7 and same(bars.read_equity_returns(spark, f"{root}/returns"), wanted)
+
+
 def test_macro_latest_stream(spark):
     data = sf_dir("sf0.001")
     folder = Landing(data, "macro_indicators", 3).land()

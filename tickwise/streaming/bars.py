@@ -65,32 +65,31 @@ def refresh_returns(spark: SparkSession, batch: DataFrame, bars_path: str, retur
     cumulative return) changes only when D is S's first date, in which case
     every row is dated D or later anyway.  So for each touched symbol the rows
     from the year of its earliest delivered date onward are recomputed from
-    its full history, and only the (bucket, year) partitions holding them are
-    rewritten; rows of other symbols in those partitions are carried over
-    unchanged.  The recency rank, which every new bar changes, is not stored
+    its full history, and only its bucket's partitions from the earliest such
+    year onward are rewritten; rows of other symbols in those partitions are
+    carried over unchanged.  The recency rank, which every new bar changes, is not stored
     but derived when the table is read.
     """
     keyed = _keyed(batch)
     upsert_latest(spark, keyed, bars_path, BAR_KEY, DELIVERY_ORDER, bucket_year(buckets))
-    since = keyed.groupBy("symbol").agg(F.year(F.min("date")).alias("_from_year"))
-    # Touched buckets are bounded by the bucket count; filtering on them prunes
-    # the history scan to those buckets' partitions.
-    touched = [r[0] for r in keyed.select(symbol_bucket(buckets).alias("b")).distinct().collect()]
-    if not touched:
-        return
-    stored = [part for part in versions.current_folders(spark, bars_path)[0] if int(part) // 10_000 in set(touched)]
-    history = (versions.read_parts(spark, bars_path, EQUITY_PRICES, stored)
-               .join(since.select("symbol"), "symbol", "left_semi"))
-    stale = F.year("date") >= F.col("_from_year")
-    revised = equities.equity_returns(history).drop("recency_rank").join(since, "symbol").where(stale).drop("_from_year")
-    # Partitions to rewrite are (bucket, year) pairs: bounded by the layout,
-    # not by the data, so they can be listed on the driver for pruning.  The
-    # bars tell which they are, so the returns are computed only once.
-    parts = [r[0] for r in history.join(since, "symbol").where(stale).select(bucket_year(buckets).cast("string")).distinct().collect()]
-    kept = (versions.read_parts(spark, returns_path, STORED_RETURNS, parts).join(since, "symbol", "left")
-            .where(F.col("_from_year").isNull() | ~stale).drop("_from_year"))
-    rows = revised.unionByName(kept).withColumn("part", bucket_year(buckets).cast("string"))
-    versions.replace_parts(spark, rows, returns_path)
+    # One row per touched symbol.  Kept, as each use would read the whole batch again.
+    since = keyed.groupBy("symbol").agg(F.year(F.min("date")).alias("_from_year")).persist()
+    # Touched buckets are bounded by the bucket count; choosing parts by them
+    # limits the history scan to those buckets.
+    first_years = {row.bucket: row.year for row in since.groupBy(symbol_bucket(buckets).alias("bucket"))
+                   .agg(F.min("_from_year").alias("year")).collect()}
+    if first_years:
+        stored = [part for part in versions.current_folders(spark, bars_path)[0] if int(part) // 10_000 in first_years]
+        history = versions.read_parts(spark, bars_path, EQUITY_PRICES, stored).join(since, "symbol", "left_semi")
+        stale = F.year("date") >= F.col("_from_year")
+        revised = equities.equity_returns(history).drop("recency_rank").join(since, "symbol").where(stale).drop("_from_year")
+        # The names of the parts tell which ones can hold revised rows, without a look at the bars.
+        parts = [part for part in stored if int(part) % 10_000 >= first_years[int(part) // 10_000]]
+        kept = (versions.read_parts(spark, returns_path, STORED_RETURNS, parts).join(since, "symbol", "left")
+                .where(F.col("_from_year").isNull() | ~stale).drop("_from_year"))
+        rows = revised.unionByName(kept).withColumn("part", bucket_year(buckets).cast("string"))
+        versions.replace_parts(spark, rows, returns_path)
+    since.unpersist()
 
 
 def stream_equity_returns(spark: SparkSession, source: DataFrame, root: str, buckets: int = SYMBOL_BUCKETS) -> str:
