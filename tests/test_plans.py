@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.oracle import sf_dir
-from tickwise.plans import analytics, audits, equities, indicators, macro, summary, total_returns, watchlists
+from tickwise.plans import analytics, audits, equities, history, indicators, macro, summary, total_returns, watchlists
 
 
 def plan_of(df) -> str:
@@ -68,6 +68,17 @@ def test_calendar_bounded_sides_are_broadcast(spark, data, job):
     assert "BroadcastExchange" in plan_of(job(spark, data))
 
 
+def test_past_summaries_do_not_move_to_the_headlines_of_their_month(spark, data):
+    # Tables are too large to be broadcast by their estimated size.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        physical = plan_of(history.executive_summary_history_job(spark, data)).split("\n\n")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    after_replay = physical.split("FlatMapGroupsInPandas")[0]
+    assert "BroadcastHashJoin" in after_replay and "Exchange" not in after_replay
+
+
 def test_scans_push_key_filters(spark, data):
     plan = plan_of(equities.portfolio_performance_job(spark, data))
     assert "PushedFilters: [IsNotNull(symbol), IsNotNull(date)]" in plan

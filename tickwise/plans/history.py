@@ -46,7 +46,8 @@ def executive_summary_history(prices: DataFrame, indicators: DataFrame) -> DataF
     month = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
     # A missing volatility crosses from pandas as NaN.
     volatility = F.when(~F.isnan("volatility"), F.col("volatility"))
-    return (stood.withColumn("volatility", volatility).join(known, "month", "left").withColumn("month", month)
+    # One row per month, so the headlines stay small however much lands; the far longer history need not move to them.
+    return (stood.withColumn("volatility", volatility).join(F.broadcast(known), "month", "left").withColumn("month", month)
             .select("month", *SUMMARY_COLUMNS))
 
 
